@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshape.operators import star as star_ops
-from shipshape.plans import summaries, views
+from shipshape.plans import reports, summaries, views
 from shipshape.plans.warehouse import ensure_star, staging_for, star_for
 from shipshape.sources.store import read_star
 
@@ -111,6 +111,81 @@ def register_views(spark: SparkSession, source_dir: str) -> DataFrame:
     return views.view_row_counts(spark, names)
 
 
+# -- dashboard reports -----------------------------------------------------------------
+
+
+def monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.monthly_trend(star_for(spark, source_dir))
+
+
+def delivery_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.delivery_split(star_for(spark, source_dir))
+
+
+def shipping_mode_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.shipping_mode_performance(star_for(spark, source_dir))
+
+
+def late_by_geography(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.late_by_geography(star_for(spark, source_dir))
+
+
+def top_problem_areas(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_problem_areas(star_for(spark, source_dir))
+
+
+def late_rate_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.late_rate_matrix(star_for(spark, source_dir))
+
+
+def delay_severity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.delay_severity(star_for(spark, source_dir))
+
+
+def category_contribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.category_contribution(star_for(spark, source_dir))
+
+
+def department_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.department_concentration(star_for(spark, source_dir))
+
+
+def top_category_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_category_trend(star_for(spark, source_dir))
+
+
+def category_month_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.category_month_matrix(star_for(spark, source_dir))
+
+
+def product_profit_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.product_profit_tiers(star_for(spark, source_dir))
+
+
+def underperforming_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.underperforming_products(star_for(spark, source_dir))
+
+
+def segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.segment_summary(star_for(spark, source_dir))
+
+
+def customer_geography(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_geography(star_for(spark, source_dir))
+
+
+def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_customers(star_for(spark, source_dir))
+
+
+def quarterly_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.quarterly_seasonality(star_for(spark, source_dir))
+
+
+def measures_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.measures_drilldown(star_for(spark, source_dir))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "annotations", "star_ops", "summaries", "views",
+    "DataFrame", "SparkSession", "F", "annotations", "star_ops", "summaries", "views", "reports",
     "ensure_star", "staging_for", "star_for", "read_star"}]

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipshape.session import checkpoint, range_partitions
@@ -25,9 +25,13 @@ _LOCAL = "_local"
 _OFFSET = "_offset"
 
 
-def assign_dense_ids(df: DataFrame, order: Sequence[str], id_col: str,
+def assign_dense_ids(df: DataFrame, order: Sequence[Column | str], id_col: str,
                      partitions: int | None = None) -> DataFrame:
-    """Add ``id_col`` numbering the rows 1..N in ascending ``order`` (which must be unique)."""
+    """Add ``id_col`` numbering the rows 1..N in ``order`` (which must be unique).
+
+    ``order`` holds column names (ascending) or sort expressions such as
+    ``F.desc_nulls_last("x")``.
+    """
     n = partitions or range_partitions(df.sparkSession)
     ranged = (
         df.repartitionByRange(n, *order)
