@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshape.operators import star as star_ops
-from shipshape.plans import reports, summaries, views
+from shipshape.plans import approx, quality, reports, summaries, views
+from shipshape.plans import staging_views as staging_views_mod
+from shipshape.operators import integrity
+from shipshape.sources import export, store
+from shipshape.sources.store import write_star
 from shipshape.plans.warehouse import ensure_star, staging_for, star_for
 from shipshape.sources.store import read_star
 
@@ -186,6 +190,110 @@ def measures_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.measures_drilldown(star_for(spark, source_dir))
 
 
+# -- quality, integrity and approximate answers -----------------------------------------
+
+def constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.constraint_violations(star_for(spark, source_dir))
+
+
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.revenue_reconciliation(star_for(spark, source_dir))
+
+
+def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.load_reconciliation(staging_for(spark, source_dir), star_for(spark, source_dir))
+
+
+def arrival_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.arrival_lateness(staging_for(spark, source_dir))
+
+
+def duplicate_lines_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_lines_report(staging_for(spark, source_dir))
+
+
+def staging_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.staging_quality_report(staging_for(spark, source_dir))
+
+
+def heavy_hitter_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.heavy_hitter_customers(staging_for(spark, source_dir))
+
+
+def approx_unique_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_unique_customers_by_month(star_for(spark, source_dir))
+
+
+def approx_sales_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_sales_quantiles(star_for(spark, source_dir))
+
+
+def sampled_order_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.sampled_order_details(star_for(spark, source_dir))
+
+
+def dedupe_customers_by_email(spark: SparkSession, source_dir: str) -> DataFrame:
+    return integrity.dedupe_customers_by_email(star_for(spark, source_dir).customers)
+
+
+def unique_email_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers under the unique e-mail profile; refused ones are stored with their reason."""
+    target = ensure_star(spark, source_dir)
+    judged = integrity.unique_email_customers(star_for(spark, source_dir).customers)
+    folder = f"{target}/unique_email"
+    judged.write.mode("overwrite").parquet(f"{folder}/candidates")
+    stored = spark.read.parquet(f"{folder}/candidates")
+    stored.where(~F.col("accepted")).withColumn("reason", F.lit("duplicate_email")) \
+        .write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return stored
+
+
+def delete_customers(star: star_ops.Star, customer_ids: DataFrame, target: str) -> DataFrame:
+    """Write a snapshot of ``star`` without the given customers and everything depending on them.
+
+    Returns one row per table with rows before, deleted and after.
+    """
+    after = integrity.cascade_delete_customers(star, customer_ids)
+    write_star(after, target)
+    stored = read_star(star.customers.sparkSession, target)
+    before = summaries.table_counts(star).withColumnRenamed("row_count", "rows_before")
+    now = summaries.table_counts(stored).withColumnRenamed("row_count", "rows_after")
+    return before.join(now, "table_name").select(
+        "table_name", "rows_before", (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted"),
+        "rows_after")
+
+
+def orphans(star: star_ops.Star) -> DataFrame:
+    """Broken references across the star's three foreign keys."""
+    return integrity.find_orphans(star)
+
+
+def create_star_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create the four empty typed tables under the default profile next to the stored star."""
+    target = ensure_star(spark, source_dir)
+    return store.create_star_tables(spark, f"{target}/created", "checked")
+
+
+def export_views_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the seven views as CSV folders next to the stored star; rows written per view."""
+    target = ensure_star(spark, source_dir)
+    star = read_star(spark, target)
+    folders = export.export_views({name: view(star) for name, view in views.VIEWS.items()},
+                                  f"{target}/exports")
+    parts = [export.read_csv_text(spark, folder).agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(name).alias("view_name"), "row_count") for name, folder in folders.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def staging_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The seven views from the staged export alone: rows and revenue of each."""
+    return staging_views_mod.staging_views_summary(staging_for(spark, source_dir))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "annotations", "star_ops", "summaries", "views", "reports",
-    "ensure_star", "staging_for", "star_for", "read_star"}]
+    "ensure_star", "staging_for", "star_for", "read_star", "approx", "quality", "integrity",
+    "export", "store", "write_star", "staging_views_mod"}]

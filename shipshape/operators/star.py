@@ -112,6 +112,7 @@ class Star:
     shipping_details: DataFrame
     rejected_lines: DataFrame
     product_quarantine: DataFrame
+    fact_lines: DataFrame
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -310,6 +311,7 @@ def build_star(staging: DataFrame) -> Star:
         shipping_details=shipping.select(*SHIPPING_SCHEMA.fieldNames()),
         rejected_lines=rejected,
         product_quarantine=product_quarantine,
+        fact_lines=accepted.select("order_id", *LINE_KEY),
     )
 
 

@@ -30,8 +30,13 @@ def input_fingerprint(df: DataFrame) -> str:
     return f"{row['s']}-{row['n']}"
 
 
+# Bumped whenever the stored layout of a star changes, so older builds are not reused.
+STAR_FORMAT = 2
+
+
 def star_location(spark: SparkSession, source_dir: str, fingerprint: str) -> str:
-    key = hashlib.sha256(f"{source_dir.rstrip('/')}|{fingerprint}".encode()).hexdigest()[:16]
+    raw = f"{STAR_FORMAT}|{source_dir.rstrip('/')}|{fingerprint}"
+    key = hashlib.sha256(raw.encode()).hexdigest()[:16]
     return work_dir(spark, "stars", key)
 
 

@@ -21,7 +21,7 @@ from shipshape.operators.star import Star
 from shipshape.schema import PROFILES, TABLE_ORDER, table_schema
 
 _POINTER = "_current"
-_EXTRA = ["rejected_lines", "product_quarantine"]
+_EXTRA = ["rejected_lines", "product_quarantine", "fact_lines"]
 
 
 def new_snapshot_name() -> str:
@@ -54,6 +54,7 @@ def write_star(star: Star, target: str, profile: str = "checked",
         writer.parquet(f"{snap}/{name}")
     star.rejected_lines.write.mode("error").parquet(f"{snap}/rejected_lines")
     star.product_quarantine.write.mode("error").parquet(f"{snap}/product_quarantine")
+    star.fact_lines.write.mode("error").parquet(f"{snap}/fact_lines")
     set_current(star.customers.sparkSession, target, snap)
     return snap
 
