@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshape.operators import star as star_ops
-from shipshape.plans import approx, quality, reports, summaries, views
+from shipshape.plans import approx, classifier, quality, reports, segments, summaries, views
 from shipshape.plans import staging_views as staging_views_mod
 from shipshape.operators import integrity
 from shipshape.sources import export, store
@@ -293,7 +293,35 @@ def staging_views(spark: SparkSession, source_dir: str) -> DataFrame:
     return staging_views_mod.staging_views_summary(staging_for(spark, source_dir))
 
 
+# -- customer segments and risk model ---------------------------------------------------
+
+def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.rfm_scores(star_for(spark, source_dir))
+
+
+def customer_rfm_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """k-means clusters of RFM customers; the centroids and feature statistics are stored."""
+    target = ensure_star(spark, source_dir)
+    assigned, centroids = segments.customer_rfm_clusters(read_star(spark, target))
+    centroids.write.mode("overwrite").parquet(f"{target}/clusters/centroids")
+    assigned.write.mode("overwrite").parquet(f"{target}/clusters/assignments")
+    return spark.read.parquet(f"{target}/clusters/assignments")
+
+
+def late_delivery_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train on orders before the cut-off month, score later ones; model and scores are stored."""
+    target = ensure_star(spark, source_dir)
+    features = classifier.order_features(read_star(spark, target))
+    model = classifier.train_late_risk(features)
+    folder = f"{target}/late_risk"
+    model.write().overwrite().save(f"{folder}/model")
+    spark.createDataFrame([(classifier.CUTOFF,)], "training_cutoff string") \
+        .write.mode("overwrite").parquet(f"{folder}/cutoff")
+    classifier.score_late_risk(model, features).write.mode("overwrite").parquet(f"{folder}/scores")
+    return spark.read.parquet(f"{folder}/scores")
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "annotations", "star_ops", "summaries", "views", "reports",
     "ensure_star", "staging_for", "star_for", "read_star", "approx", "quality", "integrity",
-    "export", "store", "write_star", "staging_views_mod"}]
+    "export", "store", "write_star", "staging_views_mod", "classifier", "segments"}]
