@@ -16,9 +16,9 @@ from shipshape.operators import star as star_ops
 from shipshape.plans import approx, classifier, quality, reports, segments, summaries, views
 from shipshape.plans import staging_views as staging_views_mod
 from shipshape.operators import integrity
-from shipshape.sources import export, store
+from shipshape.sources import drops, export, landing, store
 from shipshape.sources.store import write_star
-from shipshape.plans.warehouse import ensure_star, staging_for, star_for
+from shipshape.plans.warehouse import drops_for, ensure_star, staging_for, star_for, workspace
 from shipshape.sources.store import read_star
 
 
@@ -321,7 +321,27 @@ def late_delivery_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/scores")
 
 
+# -- delivered files ----------------------------------------------------------------------
+
+def read_drop_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    return drops.read_drop_files(drops_for(spark, source_dir))
+
+
+def drop_file_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records with more fields than their header; stored with their raw text."""
+    folder = f"{workspace(spark, source_dir)}/drop_quarantine"
+    drops.drop_file_quarantine(drops_for(spark, source_dir)).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder).select("path", "record_no", "field_count", "header_count")
+
+
+def append_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staged export after appending every delivered file's records (duplicates kept)."""
+    extension = landing.append_staging(spark, drops_for(spark, source_dir),
+                                       f"{workspace(spark, source_dir)}/staging_extension")
+    return staging_for(spark, source_dir).unionByName(extension)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "annotations", "star_ops", "summaries", "views", "reports",
     "ensure_star", "staging_for", "star_for", "read_star", "approx", "quality", "integrity",
-    "export", "store", "write_star", "staging_views_mod", "classifier", "segments"}]
+    "export", "store", "write_star", "staging_views_mod", "classifier", "segments", "drops", "landing", "drops_for", "workspace"}]

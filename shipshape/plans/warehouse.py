@@ -44,11 +44,20 @@ def staging_for(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_staging(spark, table_path(source_dir, "order_lines"))
 
 
+def workspace(spark: SparkSession, source_dir: str) -> str:
+    """This input's folder of stored tables (where its star lives once built)."""
+    return star_location(spark, source_dir, input_fingerprint(
+        spark.read.parquet(table_path(source_dir, "order_lines"))))
+
+
+def drops_for(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(source_dir, "order_drops"))
+
+
 def ensure_star(spark: SparkSession, source_dir: str) -> str:
     """Location of a stored star for ``source_dir``, building and storing it if needed."""
     staging = staging_for(spark, source_dir)
-    target = star_location(spark, source_dir, input_fingerprint(spark.read.parquet(
-        table_path(source_dir, "order_lines"))))
+    target = workspace(spark, source_dir)
     if current_snapshot(spark, target) is None:
         write_star(build_star(staging), target)
     return target
