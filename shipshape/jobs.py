@@ -18,7 +18,16 @@ from shipshape.plans import staging_views as staging_views_mod
 from shipshape.operators import integrity
 from shipshape.sources import drops, export, landing, store
 from shipshape.sources.store import write_star
-from shipshape.plans.warehouse import drops_for, ensure_star, staging_for, star_for, workspace
+from shipshape.plans.warehouse import (
+    drops_for,
+    ensure_star,
+    feed_workspace,
+    staging_for,
+    star_for,
+    workspace,
+)
+from shipshape.sources.staging import table_path
+from shipshape.streaming import feed as feed_stream
 from shipshape.sources.store import read_star
 
 
@@ -341,7 +350,37 @@ def append_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     return staging_for(spark, source_dir).unionByName(extension)
 
 
+# -- carrier feed streams -------------------------------------------------------------------
+
+def shipment_feed_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the feed and append each distinct report once to a stored table."""
+    folder = f"{feed_workspace(spark, source_dir)}/distinct_reports"
+    feed_stream.dedup_reports(
+        feed_stream.read_feed_stream(spark, source_dir, "shipment_updates.parquet"),
+        f"{folder}/table", f"{folder}/checkpoint")
+    return spark.read.parquet(f"{folder}/table")
+
+
+def shipment_status_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the feed and upsert each order line's current shipping state."""
+    folder = f"{feed_workspace(spark, source_dir)}/current_states"
+    feed_stream.current_states(
+        feed_stream.read_feed_stream(spark, source_dir, "shipment_updates.parquet"),
+        f"{folder}/log", f"{folder}/checkpoint")
+    return feed_stream.read_current_states(spark, f"{folder}/log")
+
+
+def late_report_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the feed into daily delivered and late counts per shipping mode."""
+    folder = f"{feed_workspace(spark, source_dir)}/late_windows"
+    feed_stream.late_windows(
+        feed_stream.read_feed_stream(spark, source_dir, "shipment_updates.parquet"),
+        f"{folder}/log", f"{folder}/checkpoint")
+    return feed_stream.read_late_windows(spark, f"{folder}/log")
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "annotations", "star_ops", "summaries", "views", "reports",
     "ensure_star", "staging_for", "star_for", "read_star", "approx", "quality", "integrity",
-    "export", "store", "write_star", "staging_views_mod", "classifier", "segments", "drops", "landing", "drops_for", "workspace"}]
+    "export", "store", "write_star", "staging_views_mod", "classifier", "segments", "drops", "landing", "drops_for", "workspace", "feed_workspace", "table_path",
+    "feed_stream"}]

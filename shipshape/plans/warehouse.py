@@ -50,6 +50,13 @@ def workspace(spark: SparkSession, source_dir: str) -> str:
         spark.read.parquet(table_path(source_dir, "order_lines"))))
 
 
+def feed_workspace(spark: SparkSession, source_dir: str) -> str:
+    """Folder for stream outputs and checkpoints over this input's shipment feed."""
+    path = table_path(source_dir, "shipment_updates")
+    raw = f"{STAR_FORMAT}|{path}|{input_fingerprint(spark.read.parquet(path))}"
+    return work_dir(spark, "feeds", hashlib.sha256(raw.encode()).hexdigest()[:16])
+
+
 def drops_for(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, "order_drops"))
 
