@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshape.operators import star as star_ops
-from shipshape.plans import approx, classifier, quality, reports, segments, summaries, views
+from shipshape.plans import approx, classifier, feed_merge, quality, reports, segments, summaries, views
 from shipshape.plans import staging_views as staging_views_mod
-from shipshape.operators import integrity
+from shipshape.operators import incremental, integrity
 from shipshape.sources import drops, export, landing, store
 from shipshape.sources.store import write_star
 from shipshape.plans.warehouse import (
@@ -28,6 +28,7 @@ from shipshape.plans.warehouse import (
 )
 from shipshape.sources.staging import table_path
 from shipshape.streaming import feed as feed_stream
+from shipshape.streaming import landing as landing_stream
 from shipshape.sources.store import read_star
 
 
@@ -379,8 +380,106 @@ def late_report_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed_stream.read_late_windows(spark, f"{folder}/log")
 
 
+
+def shipping_feed_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge current feed states into the shipping table; the merged table is stored."""
+    states = shipment_status_upsert(spark, source_dir)
+    target = ensure_star(spark, source_dir)
+    merged = feed_merge.merge_feed_states(read_star(spark, target), states)
+    folder = f"{feed_workspace(spark, source_dir)}/merged_shipping"
+    merged.write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+# -- incremental loads ----------------------------------------------------------------------
+
+def load_delivered_files(spark: SparkSession, source_dir: str, target: str,
+                         drop_files: DataFrame | None = None) -> DataFrame:
+    """Load delivered files not loaded before into the star below ``target``.
+
+    The first run starts from the built star of ``source_dir``. Each run stores the
+    new star and the updated load log as one snapshot; returns the load log.
+    """
+    drop_files = drops_for(spark, source_dir) if drop_files is None else drop_files
+    if store.current_snapshot(spark, target) is None:
+        star, log = read_star(spark, ensure_star(spark, source_dir)), None
+    else:
+        star, log = read_star(spark, target), store.read_snapshot_table(spark, target, "load_log")
+    pending = drop_files if log is None else drop_files.join(log.select("path"), "path", "left_anti")
+    if log is None or pending.limit(1).count() > 0:
+        result = incremental.load_files(star, drop_files, log)
+        write_star(result.star, target, extra={"load_log": result.log})
+    return store.read_snapshot_table(spark, target, "load_log")
+
+
+def incremental_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load each delivered file once into a copy of the built star; one row per file."""
+    log = load_delivered_files(spark, source_dir, f"{workspace(spark, source_dir)}/incremental")
+    return log.select("path", "status", "records", "orders_added", "shipping_added",
+                      "customers_added", "products_added")
+
+
+def merged_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    target = f"{workspace(spark, source_dir)}/incremental"
+    load_delivered_files(spark, source_dir, target)
+    return read_star(spark, target).customers
+
+
+def merged_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    target = f"{workspace(spark, source_dir)}/incremental"
+    load_delivered_files(spark, source_dir, target)
+    return read_star(spark, target).products
+
+
+def streaming_monthly_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read the landing folder as a stream and keep the monthly scorecard current."""
+    folder = f"{workspace(spark, source_dir)}/streamed"
+    target = f"{folder}/star"
+
+    def load(batch: DataFrame) -> star_ops.Star:
+        load_delivered_files(spark, source_dir, target, batch)
+        return read_star(spark, target)
+
+    stream = feed_stream.read_feed_stream(spark, source_dir, "order_drops.parquet")
+    landing_stream.scorecard_stream(spark, stream, load, views.executive_kpis,
+                                    f"{folder}/scorecard", f"{folder}/checkpoint")
+    if store.current_snapshot(spark, target) is None:
+        load(drops_for(spark, source_dir).limit(0))
+        views.executive_kpis(read_star(spark, target)).write.mode("overwrite") \
+            .parquet(f"{folder}/scorecard")
+    return spark.read.parquet(f"{folder}/scorecard").orderBy(F.asc_nulls_last("year_month"))
+
+
+def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the star, load delivered files, register and export the views; report totals."""
+    folder = f"{workspace(spark, source_dir)}/nightly"
+    target = f"{folder}/star"
+    write_star(star_ops.build_star(staging_for(spark, source_dir)), target)
+    load_delivered_files(spark, source_dir, target)
+    star = read_star(spark, target)
+    views.register_views(star)
+    export.export_views({name: view(star) for name, view in views.VIEWS.items()}, f"{folder}/exports")
+
+    def section(name: str, df: DataFrame) -> DataFrame:
+        cols = df.columns
+        stacked = df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in cols
+        ])).alias("r"))
+        return stacked.select(F.lit(name).alias("section"), "r.name", "r.value")
+
+    tables = summaries.table_counts(star).select(
+        F.lit("tables").alias("section"), F.col("table_name").alias("name"),
+        F.col("row_count").cast("string").alias("value"))
+    skips = star_ops.skip_summary(star.rejected_lines).select(
+        F.lit("skips").alias("section"), F.concat_ws("/", "table_name", "reason").alias("name"),
+        F.col("row_count").cast("string").alias("value"))
+    return (tables.unionByName(skips)
+            .unionByName(section("business", summaries.business_metrics(star)))
+            .unionByName(section("delivery", summaries.delivery_metrics(star))))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "annotations", "star_ops", "summaries", "views", "reports",
     "ensure_star", "staging_for", "star_for", "read_star", "approx", "quality", "integrity",
     "export", "store", "write_star", "staging_views_mod", "classifier", "segments", "drops", "landing", "drops_for", "workspace", "feed_workspace", "table_path",
-    "feed_stream"}]
+    "feed_stream", "feed_merge", "incremental", "landing_stream"}]

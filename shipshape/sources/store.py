@@ -39,8 +39,13 @@ def stamp(df: DataFrame, at: _dt.datetime) -> DataFrame:
 
 
 def write_star(star: Star, target: str, profile: str = "checked",
-               created_at: _dt.datetime | None = None) -> str:
-    """Write all tables of ``star`` as a new snapshot below ``target`` and make it current."""
+               created_at: _dt.datetime | None = None,
+               extra: dict[str, DataFrame] | None = None) -> str:
+    """Write all tables of ``star`` as a new snapshot below ``target`` and make it current.
+
+    ``extra`` tables (such as a load log) are written into the same snapshot, so they
+    become current together with the star.
+    """
     at = created_at or load_timestamp()
     snap = f"{target.rstrip('/')}/{new_snapshot_name()}"
     stamped = PROFILES[profile].load_timestamp
@@ -55,6 +60,8 @@ def write_star(star: Star, target: str, profile: str = "checked",
     star.rejected_lines.write.mode("error").parquet(f"{snap}/rejected_lines")
     star.product_quarantine.write.mode("error").parquet(f"{snap}/product_quarantine")
     star.fact_lines.write.mode("error").parquet(f"{snap}/fact_lines")
+    for name, df in (extra or {}).items():
+        df.write.mode("error").parquet(f"{snap}/{name}")
     set_current(star.customers.sparkSession, target, snap)
     return snap
 
@@ -90,6 +97,17 @@ def read_star(spark: SparkSession, target: str) -> Star:
     return Star(**{k: (v.drop("created_at") if k in TABLE_ORDER else v) for k, v in tables.items()})
 
 
+def read_snapshot_table(spark: SparkSession, target: str, name: str) -> DataFrame | None:
+    """An extra table of the current snapshot below ``target``, or None when absent."""
+    snap = current_snapshot(spark, target)
+    if snap is None:
+        return None
+    try:
+        return spark.read.parquet(f"{snap}/{name}")
+    except Exception:
+        return None
+
+
 def read_star_stamped(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     """The current star's tables including their created_at column."""
     snap = current_snapshot(spark, target)

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the final results of the feed streams."""
 
-from shipshape.plans.star_sql import pct2
+from shipshape.plans.star_sql import STAR_SQL, pct2
 
 SHIPMENT_FEED_DEDUP_SQL = """
 SELECT DISTINCT update_id, order_item_id, order_id, reported_at, ingested_at, shipping_date, shipping_mode,
@@ -27,3 +27,15 @@ SELECT CAST(window_start AS TIMESTAMP) AS window_start, shipping_mode, count(*)
        {pct2("count(*) FILTER (WHERE late_delivery_risk = 1)", "count(*)")} AS late_rate_pct
 FROM d GROUP BY 1, 2
 """
+
+SHIPPING_FEED_MERGE_SQL = STAR_SQL + f"""
+, st AS ({SHIPMENT_STATUS_UPSERT_SQL})
+SELECT o.order_id,
+       CASE WHEN st.order_item_id IS NOT NULL THEN 'feed' WHEN s.order_id IS NOT NULL THEN 'export' ELSE 'none' END
+         AS source,
+       {", ".join(f"CASE WHEN st.order_item_id IS NOT NULL THEN st.{c} ELSE s.{c} END AS {c}" for c in
+                  ["shipping_date", "shipping_mode", "days_for_shipping_real", "days_for_shipment_scheduled",
+                   "delivery_status", "late_delivery_risk"])}
+FROM fact_orders o LEFT JOIN st ON st.order_item_id = o.order_item_id
+LEFT JOIN shipping_details s ON s.order_id = o.order_id
+"""
