@@ -37,7 +37,7 @@ from shipshape.sources.store import read_star
 def build_star(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild and store the star; one row per table with stored and refused rows."""
     from shipshape.operators.star import build_star as build
-    from shipshape.plans.warehouse import input_fingerprint, star_location
+    from shipshape.plans.warehouse import forget, input_fingerprint, star_location
     from shipshape.sources.staging import table_path
     from shipshape.sources.store import write_star
 
@@ -45,6 +45,7 @@ def build_star(spark: SparkSession, source_dir: str) -> DataFrame:
     target = star_location(spark, source_dir, input_fingerprint(
         spark.read.parquet(table_path(source_dir, "order_lines"))))
     write_star(build(staging), target)
+    forget(spark, source_dir)
     return summaries.build_report(read_star(spark, target))
 
 

@@ -282,23 +282,37 @@ def _rejected(rows: DataFrame, table: str, reason: Column) -> DataFrame:
                        "received_at", *raw)
 
 
+# Raw export fields the fact and shipping tables keep as text.
+_CARRIED_RAW = ["order_date_dateorders", *ORDER_TEXT, "shipping_date_dateorders", "shipping_mode",
+                "days_for_shipping_real", "days_for_shipment_scheduled", "delivery_status",
+                "late_delivery_risk"]
+_PARSED = ["source_customer_id", "customer_id", "product_id", "_item_id", "_order_date",
+           "_quantity", "_sales", "_discount", "_profit"]
+
+
 def build_star(staging: DataFrame) -> Star:
-    """Build the four star tables and the quarantine from the staged export."""
-    customers = checkpoint(build_customers(staging))
+    """Build the four star tables and the quarantine from the staged export.
+
+    Materialized steps: the numbered dimensions, the candidate lines (every
+    distinct line with its keys and reason, read by the fact, the shipping table
+    and the quarantine) and the numbered facts. Numbering carries only the columns
+    the fact and shipping tables keep; quarantined rows take their raw fields from
+    the candidates.
+    """
+    customers = build_customers(staging)
     products, product_quarantine = split_products(checkpoint(product_candidates(staging)))
-    products = checkpoint(products)
 
     candidates = checkpoint(fact_candidates(staging, customers, products))
-    accepted = assign_dense_ids(candidates.where(F.col("reason").isNull()), LINE_KEY, "order_id")
-    accepted = accepted.drop("reason")
+    narrow = candidates.where(F.col("reason").isNull()).select(
+        *LINE_KEY, *_PARSED, *["raw_" + c for c in _CARRIED_RAW])
+    accepted = assign_dense_ids(narrow, LINE_KEY, "order_id")
 
     ship = shipping_candidates(accepted)
     ship_bad = breaks_any(SHIPPING_RULES)
     shipping = assign_dense_ids(ship.where(~ship_bad), ["order_id"], "shipping_id")
 
     refused = candidates.where(F.col("reason").isNotNull())
-    ship_errors = ship.where(ship_bad).join(
-        accepted.select(*LINE_KEY, "received_at", *["raw_" + c for c in EXPORT_COLUMNS]), LINE_KEY)
+    ship_errors = ship.where(ship_bad).select(*LINE_KEY).join(candidates, LINE_KEY)
     rejected = (
         _rejected(refused, "orders", F.col("reason"))
         .unionByName(_rejected(refused, "shipping_details", F.lit("no_order")))

@@ -50,25 +50,42 @@ def total(c: str) -> Column:
     return F.sum(c).cast("decimal(28,2)")
 
 
+def _per_customer(joined: DataFrame, keys: list[str]) -> DataFrame:
+    """Partial sums per (keys, customer). An order belongs to one customer, so distinct
+    orders per customer add up to distinct orders per key; distinct customers are the
+    rows of this aggregate. This avoids Spark's Expand, which copies every fact row
+    once per distinct count before shuffling."""
+    late = F.col("late_delivery_risk")
+    return joined.groupBy(*keys, "customer_id").agg(
+        F.countDistinct("order_id").alias("_orders"),
+        F.sum("order_quantity").alias("_units"),
+        F.sum("sales").alias("_sales"),
+        F.count("sales").alias("_sales_n"),
+        F.sum("profit_per_order").alias("_profit"),
+        count_where(late == 1).alias("_late"),
+        count_where(late == 0).alias("_on_time"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+
+
 def executive_kpis(star: Star) -> DataFrame:
     """Monthly scorecard: orders, customers, units, revenue, profit, average, margin, delivery."""
     facts = dated(star.orders).select("order_id", "customer_id", "year_month", "order_quantity",
                                       "sales", "profit_per_order")
     ship = star.shipping_details.select("order_id", "late_delivery_risk")
-    late = F.col("late_delivery_risk")
+    partial = _per_customer(with_shipping(facts, ship), ["year_month"])
     return (
-        with_shipping(facts, ship)
-        .groupBy("year_month")
+        partial.groupBy("year_month")
         .agg(
-            F.countDistinct("order_id").alias("total_orders"),
-            F.countDistinct("customer_id").alias("unique_customers"),
-            F.sum("order_quantity").cast("bigint").alias("total_units_sold"),
-            total("sales").alias("total_revenue"),
-            total("profit_per_order").alias("total_profit"),
-            ratio2(F.sum("sales"), F.count("sales")).alias("avg_order_value"),
-            pct2(F.sum("profit_per_order"), F.sum("sales")).alias("profit_margin_pct"),
-            count_where(late == 1).alias("late_deliveries"),
-            pct2(count_where(late == 0), F.count(F.lit(1))).alias("on_time_pct"),
+            F.sum("_orders").alias("total_orders"),
+            F.count("customer_id").alias("unique_customers"),
+            F.sum("_units").cast("bigint").alias("total_units_sold"),
+            total("_sales").alias("total_revenue"),
+            total("_profit").alias("total_profit"),
+            ratio2(F.sum("_sales"), F.sum("_sales_n")).alias("avg_order_value"),
+            pct2(F.sum("_profit"), F.sum("_sales")).alias("profit_margin_pct"),
+            F.sum("_late").alias("late_deliveries"),
+            pct2(F.sum("_on_time"), F.sum("_rows")).alias("on_time_pct"),
         )
         .orderBy(F.asc_nulls_last("year_month"))
     )
@@ -135,19 +152,17 @@ def customer_analysis(star: Star) -> DataFrame:
 
 def geographic_sales(star: Star) -> DataFrame:
     """Orders, customers, revenue, profit and on-time rate by the order's geography."""
-    facts = star.orders.select("order_id", "customer_id", "market", "order_region",
-                               "order_country", "order_state", "sales", "profit_per_order")
+    geo = ["market", "order_region", "order_country", "order_state"]
+    facts = star.orders.select("order_id", "customer_id", *geo, "order_quantity", "sales",
+                               "profit_per_order")
     ship = star.shipping_details.select("order_id", "late_delivery_risk")
-    return (
-        with_shipping(facts, ship, "inner")
-        .groupBy("market", "order_region", "order_country", "order_state")
-        .agg(
-            F.countDistinct("order_id").alias("total_orders"),
-            F.countDistinct("customer_id").alias("unique_customers"),
-            total("sales").alias("total_revenue"),
-            total("profit_per_order").alias("total_profit"),
-            pct2(count_where(F.col("late_delivery_risk") == 0), F.count(F.lit(1))).alias("on_time_pct"),
-        )
+    partial = _per_customer(with_shipping(facts, ship, "inner"), geo)
+    return partial.groupBy(*geo).agg(
+        F.sum("_orders").alias("total_orders"),
+        F.count("customer_id").alias("unique_customers"),
+        total("_sales").alias("total_revenue"),
+        total("_profit").alias("total_profit"),
+        pct2(F.sum("_on_time"), F.sum("_rows")).alias("on_time_pct"),
     )
 
 

@@ -70,6 +70,26 @@ def ensure_star(spark: SparkSession, source_dir: str) -> str:
     return target
 
 
+# Stars already opened in this Python process: (application id, source folder, input
+# files) -> (snapshot, star). Reopening a stored star re-reads seven table footers;
+# reusing the DataFrames skips that for every later report of the same session.
+_OPENED: dict[tuple[str, str, tuple[str, ...]], tuple[str, Star]] = {}
+
+
+def forget(spark: SparkSession, source_dir: str) -> None:
+    """Drop this session's opened star of ``source_dir`` (after it was rebuilt)."""
+    app = spark.sparkContext.applicationId
+    for key in [k for k in _OPENED if k[0] == app and k[1] == source_dir.rstrip("/")]:
+        del _OPENED[key]
+
+
 def star_for(spark: SparkSession, source_dir: str) -> Star:
     """The stored star of ``source_dir``'s export, built once and then reused."""
-    return read_star(spark, ensure_star(spark, source_dir))
+    files = tuple(sorted(spark.read.parquet(table_path(source_dir, "order_lines")).inputFiles()))
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), files)
+    if key in _OPENED:
+        return _OPENED[key][1]
+    target = ensure_star(spark, source_dir)
+    star = read_star(spark, target)
+    _OPENED[key] = (target, star)
+    return star
