@@ -32,12 +32,12 @@ from shipshape.operators.star import (
     CUSTOMER_ATTRS,
     CUSTOMER_TEXT,
     PRODUCT_ATTRS,
-    PRODUCT_RULES,
-    SHIPPING_RULES,
     Star,
     _rejected,
     breaks_any,
     customer_lines,
+    product_rules,
+    shipping_rules,
     line_fields,
     order_reason,
     orders_from,
@@ -154,9 +154,10 @@ def _merge_products(products: DataFrame, quarantine: DataFrame,
         *[F.coalesce(F.col(c), F.col(f"_n_{c}")).alias(c) for c in PRODUCT_ATTRS])
     known = products.select("product_name").unionByName(quarantine.select("product_name"))
     fresh = typed.join(known, "product_name", "left_anti")
-    bad = breaks_any(PRODUCT_RULES)
-    reason = F.when(F.coalesce(PRODUCT_RULES[0][1], F.lit(False)), F.lit(PRODUCT_RULES[0][0])) \
-        .otherwise(F.lit(PRODUCT_RULES[1][0]))
+    rules = product_rules()
+    bad = breaks_any(rules)
+    reason = F.when(F.coalesce(rules[0][1], F.lit(False)), F.lit(rules[0][0])) \
+        .otherwise(F.lit(rules[1][0]))
     base = _max_id(products, "product_id")
     listed = assign_dense_ids(fresh.where(~bad), ["first_seq", "product_name"], "_rank") \
         .withColumn("product_id", F.col("_rank") + F.lit(base))
@@ -189,7 +190,7 @@ def load_files(star: Star, drops: DataFrame, log: DataFrame | None) -> LoadResul
         .withColumn("order_id", F.col("_rank") + F.lit(order_base)).drop("_rank", "reason")
     accepted = checkpoint(accepted)
     ship = shipping_candidates(accepted).join(accepted.select(*LINE_KEY, SEQ), LINE_KEY)
-    ship_bad = breaks_any(SHIPPING_RULES)
+    ship_bad = breaks_any(shipping_rules())
     ship_base = _max_id(star.shipping_details, "shipping_id")
     shipping = assign_dense_ids(ship.where(~ship_bad), ["order_id"], "_rank") \
         .withColumn("shipping_id", F.col("_rank") + F.lit(ship_base))

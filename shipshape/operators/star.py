@@ -23,7 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipshape.functions.cleaning import (
+    ident,
+    integer_sql,
+    money_sql,
     present,
+    present_sql,
+    product_key_sql,
     product_key,
     read_decimal,
     read_double,
@@ -64,20 +69,32 @@ SHIPPING_FIELDS = [
 ]
 
 # Value rules per table: (rule name, condition that breaks it). A null value passes.
-CUSTOMER_RULES: list[tuple[str, Column]] = []
-PRODUCT_RULES = [
-    ("price_not_negative", F.col("product_price") < 0),
-    ("status_is_flag", ~F.col("product_status").isin(0, 1)),
-]
-ORDER_RULES = [
-    ("quantity_positive", F.col("order_quantity") <= 0),
-    ("sales_not_negative", F.col("sales") < 0),
-]
-SHIPPING_RULES = [
-    ("real_days_not_negative", F.col("days_for_shipping_real") < 0),
-    ("scheduled_days_not_negative", F.col("days_for_shipment_scheduled") < 0),
-    ("late_flag_is_flag", ~F.col("late_delivery_risk").isin(0, 1)),
-]
+def customer_rules() -> list[tuple[str, Column]]:
+    return []
+
+
+def product_rules() -> list[tuple[str, Column]]:
+    return [
+        ("price_not_negative", F.col("product_price") < 0),
+        ("status_is_flag", ~F.col("product_status").isin(0, 1)),
+    ]
+
+
+def order_rules() -> list[tuple[str, Column]]:
+    return [
+        ("quantity_positive", F.col("order_quantity") <= 0),
+        ("sales_not_negative", F.col("sales") < 0),
+    ]
+
+
+def shipping_rules() -> list[tuple[str, Column]]:
+    return [
+        ("real_days_not_negative", F.col("days_for_shipping_real") < 0),
+        ("scheduled_days_not_negative", F.col("days_for_shipment_scheduled") < 0),
+        ("late_flag_is_flag", ~F.col("late_delivery_risk").isin(0, 1)),
+    ]
+
+
 # Not-null rules per table, by column.
 NOT_NULL_RULES = {
     "customers": [("fname_not_null", "customer_fname"), ("lname_not_null", "customer_lname"),
@@ -87,10 +104,10 @@ NOT_NULL_RULES = {
     "shipping_details": [],
 }
 VALUE_RULES = {
-    "customers": CUSTOMER_RULES,
-    "products": PRODUCT_RULES,
-    "orders": ORDER_RULES,
-    "shipping_details": SHIPPING_RULES,
+    "customers": customer_rules,
+    "products": product_rules,
+    "orders": order_rules,
+    "shipping_details": shipping_rules,
 }
 
 
@@ -192,9 +209,10 @@ def product_candidates(staging: DataFrame) -> DataFrame:
 
 def split_products(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(listed products numbered by name, quarantined candidates with their reason)."""
-    bad = breaks_any(PRODUCT_RULES)
-    reason = F.when(F.coalesce(PRODUCT_RULES[0][1], F.lit(False)), F.lit(PRODUCT_RULES[0][0])) \
-        .otherwise(F.lit(PRODUCT_RULES[1][0]))
+    rules = product_rules()
+    bad = breaks_any(rules)
+    reason = F.when(F.coalesce(rules[0][1], F.lit(False)), F.lit(rules[0][0])) \
+        .otherwise(F.lit(rules[1][0]))
     listed = assign_dense_ids(candidates.where(~bad), ["product_name"], "product_id")
     quarantined = candidates.where(bad).withColumn("reason", reason)
     return listed.select(*PRODUCTS_SCHEMA.fieldNames()), quarantined
@@ -204,18 +222,18 @@ def split_products(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def line_fields(lines: DataFrame) -> DataFrame:
     """Parse the columns the fact and shipping tables need, keeping the raw export fields."""
-    return lines.select(
+    return lines.selectExpr(
         *LINE_KEY,
         "received_at",
-        source_customer_id().alias("source_customer_id"),
-        product_key("product_name").alias("product_key"),
-        read_integer("order_item_id").alias("_item_id"),
-        present("order_date_dateorders").alias("_order_date"),
-        read_integer("order_item_quantity", "int").alias("_quantity"),
-        read_money("sales_per_customer").alias("_sales"),
-        read_money("order_item_discount").alias("_discount"),
-        read_money("order_profit_per_order").alias("_profit"),
-        *[F.col(c).alias("raw_" + c) for c in EXPORT_COLUMNS],
+        f"{integer_sql(ident('customer_id'))} AS source_customer_id",
+        f"{product_key_sql(ident('product_name'))} AS product_key",
+        f"{integer_sql(ident('order_item_id'))} AS _item_id",
+        f"{present_sql(ident('order_date_dateorders'))} AS _order_date",
+        f"{integer_sql(ident('order_item_quantity'), 'INT')} AS _quantity",
+        f"{money_sql(ident('sales_per_customer'))} AS _sales",
+        f"{money_sql(ident('order_item_discount'))} AS _discount",
+        f"{money_sql(ident('order_profit_per_order'))} AS _profit",
+        *[f"{ident(c)} AS raw_{c}" for c in EXPORT_COLUMNS],
     )
 
 
@@ -277,9 +295,10 @@ def shipping_candidates(accepted: DataFrame) -> DataFrame:
 
 
 def _rejected(rows: DataFrame, table: str, reason: Column) -> DataFrame:
-    raw = [F.col("raw_" + c).alias(c) for c in EXPORT_COLUMNS]
-    return rows.select(F.lit(table).alias("table_name"), *LINE_KEY, reason.alias("reason"),
-                       "received_at", *raw)
+    with_reason = rows.withColumn("_reason", reason)
+    return with_reason.selectExpr(
+        f"'{table}' AS table_name", *LINE_KEY, "_reason AS reason", "received_at",
+        *[f"raw_{c} AS {c}" for c in EXPORT_COLUMNS])
 
 
 # Raw export fields the fact and shipping tables keep as text.
@@ -308,7 +327,7 @@ def build_star(staging: DataFrame) -> Star:
     accepted = assign_dense_ids(narrow, LINE_KEY, "order_id")
 
     ship = shipping_candidates(accepted)
-    ship_bad = breaks_any(SHIPPING_RULES)
+    ship_bad = breaks_any(shipping_rules())
     shipping = assign_dense_ids(ship.where(~ship_bad), ["order_id"], "shipping_id")
 
     refused = candidates.where(F.col("reason").isNotNull())

@@ -196,7 +196,7 @@ def constraint_violations(star: Star) -> DataFrame:
     }
     parts = []
     for table in ["customers", "products", "orders", "shipping_details"]:
-        rules = [(name, F.col(col).isNull()) for name, col in NOT_NULL_RULES[table]] + VALUE_RULES[table]
+        rules = [(name, F.col(col).isNull()) for name, col in NOT_NULL_RULES[table]] + VALUE_RULES[table]()
         if not rules:
             continue
         wide = candidates[table].agg(*[

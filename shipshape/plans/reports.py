@@ -27,7 +27,10 @@ SHIPPING_MODES = [
 ]
 
 DELAY_BANDS = ["on time or early", "1 day", "2-3 days", "4+ days", "unknown"]
-LATE = F.col("late_delivery_risk")
+
+
+def _late() -> Column:
+    return F.col("late_delivery_risk")
 
 
 def _month_number(ym: Column) -> Column:
@@ -84,7 +87,7 @@ def shipping_mode_performance(star: Star) -> DataFrame:
         F.count(F.lit(1)).alias("shipments"),
         ratio2(F.sum("days_for_shipping_real"), F.count("days_for_shipping_real")).alias("avg_real_days"),
         ratio2(F.sum("days_for_shipment_scheduled"), F.count("days_for_shipment_scheduled")).alias("avg_scheduled_days"),
-        pct2(count_where(LATE == 1), F.count(F.lit(1))).alias("late_rate_pct"),
+        pct2(count_where(_late() == 1), F.count(F.lit(1))).alias("late_rate_pct"),
     )
     out = _shares(grouped, [("shipments", "volume_share_pct", "_all")])
     return out.select("shipping_mode", "shipments", "volume_share_pct", "avg_real_days",
@@ -105,7 +108,7 @@ def late_by_geography(star: Star) -> DataFrame:
     grouped = shipped.groupingSets([[c] for c in levels], *levels).agg(
         F.grouping_id(*levels).alias("_gid"),
         F.count(F.lit(1)).alias("shipments"),
-        count_where(LATE == 1).alias("late"),
+        count_where(_late() == 1).alias("late"),
         F.sum("sales").alias("_sales"),
     )
     level = F.when(F.col("_gid") == 3, "market").when(F.col("_gid") == 5, "order_region") \
@@ -125,7 +128,7 @@ def late_by_geography(star: Star) -> DataFrame:
 
 def _region_mode(star: Star) -> DataFrame:
     return _shipped(star, "order_region").groupBy("order_region", "shipping_mode").agg(
-        count_where(LATE == 1).alias("late_deliveries"), F.count(F.lit(1)).alias("shipments"))
+        count_where(_late() == 1).alias("late_deliveries"), F.count(F.lit(1)).alias("shipments"))
 
 
 def top_problem_areas(star: Star, k: int = 10) -> DataFrame:
@@ -146,7 +149,7 @@ def late_rate_matrix(star: Star) -> DataFrame:
     shipped = _shipped(star, "order_region")
     mode = F.col("shipping_mode")
     cells = [
-        pct2(count_where((mode == value) & (LATE == 1)), count_where(mode == value)).alias(name)
+        pct2(count_where((mode == value) & (_late() == 1)), count_where(mode == value)).alias(name)
         for name, value in SHIPPING_MODES
     ]
     return shipped.groupBy("order_region").agg(*cells)
@@ -308,7 +311,7 @@ def quarterly_seasonality(star: Star) -> DataFrame:
         F.substring(ym, 1, 4).cast("int").alias("order_year"),
         ((F.substring(ym, 6, 2).cast("int") - 1) / 3 + 1).cast("int").alias("quarter"),
     ).agg(total("sales").alias("revenue"),
-          pct2(count_where(LATE == 1), F.count(F.lit(1))).alias("late_rate_pct"))
+          pct2(count_where(_late() == 1), F.count(F.lit(1))).alias("late_rate_pct"))
     # At most four rows per year.
     year = Window.partitionBy("order_year")
     k = F.count("revenue").over(year)
@@ -332,8 +335,8 @@ def measures_drilldown(star: Star) -> DataFrame:
         F.countDistinct("order_id").alias("orders"),
         F.countDistinct("customer_id").alias("customers"),
         pct2(F.sum("profit_per_order"), F.sum("sales")).alias("margin_pct"),
-        pct2(count_where(LATE == 0), rows).alias("on_time_pct"),
-        pct2(count_where(LATE == 1), rows).alias("late_pct"),
+        pct2(count_where(_late() == 0), rows).alias("on_time_pct"),
+        pct2(count_where(_late() == 1), rows).alias("late_pct"),
         ratio2(F.sum("days_for_shipping_real"), F.count("days_for_shipping_real")).alias("avg_delivery_days"),
     )
     level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2)

@@ -28,19 +28,22 @@ SHIPPING_FIELDS = ["shipping_date", "shipping_mode", "days_for_shipping_real",
                    "days_for_shipment_scheduled", "delivery_status", "late_delivery_risk"]
 FEED_COLUMNS = ["update_id", "order_item_id", "order_id", "reported_at", "ingested_at", *SHIPPING_FIELDS]
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def event_time(c: Column | str) -> Column:
     """A TIMESTAMP_NTZ wall-clock value as an instant on the UTC clock (for watermarks)."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.timestamp_seconds(F.timestamp_diff("SECOND", _EPOCH, col))
+    return F.timestamp_seconds(F.timestamp_diff("SECOND", _epoch(), col))
 
 
 def wall_clock(c: Column | str) -> Column:
     """Inverse of ``event_time``: the instant's UTC wall clock as TIMESTAMP_NTZ."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.timestamp_add("SECOND", F.unix_seconds(col), _EPOCH)
+    return F.timestamp_add("SECOND", F.unix_seconds(col), _epoch())
 
 
 def read_feed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
