@@ -17,10 +17,10 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = (SparkSession.builder.master("local[4]").appName("shipshape-tests")
+    session = (SparkSession.builder.master("local[8]").appName("shipshape-tests")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.sql.shuffle.partitions", "4")
+               .config("spark.sql.shuffle.partitions", "8")
                .config("spark.driver.memory", "6g")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
