@@ -403,13 +403,13 @@ def load_delivered_files(spark: SparkSession, source_dir: str, target: str,
     """
     drop_files = drops_for(spark, source_dir) if drop_files is None else drop_files
     if store.current_snapshot(spark, target) is None:
-        star, log = read_star(spark, ensure_star(spark, source_dir)), None
-    else:
-        star, log = read_star(spark, target), store.read_snapshot_table(spark, target, "load_log")
+        store.adopt(spark, ensure_star(spark, source_dir), target)
+    star = read_star(spark, target)
+    log = store.read_snapshot_table(spark, target, "load_log")
     pending = drop_files if log is None else drop_files.join(log.select("path"), "path", "left_anti")
     if log is None or pending.limit(1).count() > 0:
         result = incremental.load_files(star, drop_files, log)
-        write_star(result.star, target, extra={"load_log": result.log})
+        store.append_star(spark, target, result.appended, result.replaced)
     return store.read_snapshot_table(spark, target, "load_log")
 
 

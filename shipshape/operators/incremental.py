@@ -13,8 +13,9 @@ as applying them one by one:
   rules of the full build apply, and new order and shipping ids continue after
   the current maxima in file order and order-id order.
 
-The caller stores the resulting star together with the updated load log as one
-snapshot, so a rerun or a restart after a stop never loads a file twice.
+The caller commits the new rows, the merged dimensions and the updated load log
+as one snapshot, so a rerun or a restart after a stop never loads a file twice,
+and a load writes only what it adds plus the two dimensions.
 """
 
 from __future__ import annotations
@@ -55,8 +56,15 @@ SEQ = "_seq"
 
 @dataclass
 class LoadResult:
-    star: Star
-    log: DataFrame
+    """What one load adds to the star and what it replaces.
+
+    ``appended`` holds the new rows of the fact, shipping, quarantine and line-map
+    tables; ``replaced`` holds the two dimensions and the product quarantine after
+    the merge, and the updated load log.
+    """
+
+    appended: dict[str, DataFrame]
+    replaced: dict[str, DataFrame]
 
 
 def _max_id(df: DataFrame, col: str) -> int:
@@ -214,15 +222,17 @@ def load_files(star: Star, drops: DataFrame, log: DataFrame | None) -> LoadResul
         *[F.when(F.col("status") == "loaded", F.coalesce(F.col(c), F.lit(0))).otherwise(F.lit(0))
           .cast("bigint").alias(c) for c in counts])
     new_log = report if log is None else log.select(*LOG_COLUMNS).unionByName(report.select(*LOG_COLUMNS))
-
-    new_star = Star(
-        customers=customers,
-        products=products,
-        orders=star.orders.unionByName(orders_from(accepted)),
-        shipping_details=star.shipping_details.unionByName(
-            shipping.select(*SHIPPING_SCHEMA.fieldNames())),
-        rejected_lines=star.rejected_lines.unionByName(rejected),
-        product_quarantine=quarantine,
-        fact_lines=star.fact_lines.unionByName(accepted.select("order_id", *LINE_KEY)),
+    return LoadResult(
+        appended={
+            "orders": orders_from(accepted),
+            "shipping_details": shipping.select(*SHIPPING_SCHEMA.fieldNames()),
+            "rejected_lines": rejected,
+            "fact_lines": accepted.select("order_id", *LINE_KEY),
+        },
+        replaced={
+            "customers": customers,
+            "products": products,
+            "product_quarantine": quarantine,
+            "load_log": new_log.select(*LOG_COLUMNS),
+        },
     )
-    return LoadResult(star=new_star, log=new_log)

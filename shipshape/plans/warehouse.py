@@ -31,7 +31,7 @@ def input_fingerprint(df: DataFrame) -> str:
 
 
 # Bumped whenever the stored layout of a star changes, so older builds are not reused.
-STAR_FORMAT = 2
+STAR_FORMAT = 3
 
 
 def star_location(spark: SparkSession, source_dir: str, fingerprint: str) -> str:

@@ -38,6 +38,15 @@ def stamp(df: DataFrame, at: _dt.datetime) -> DataFrame:
     return df.withColumn("created_at", F.lit(at).cast("timestamp_ntz"))
 
 
+def _write_table(df: DataFrame, name: str, path: str, stamped_at: _dt.datetime | None) -> None:
+    if stamped_at is not None and name in TABLE_ORDER:
+        df = stamp(df, stamped_at)
+    writer = df.write.mode("error")
+    if name == "orders":
+        writer = writer.partitionBy("year_month")
+    writer.parquet(path)
+
+
 def write_star(star: Star, target: str, profile: str = "checked",
                created_at: _dt.datetime | None = None,
                extra: dict[str, DataFrame] | None = None) -> str:
@@ -48,70 +57,117 @@ def write_star(star: Star, target: str, profile: str = "checked",
     """
     at = created_at or load_timestamp()
     snap = f"{target.rstrip('/')}/{new_snapshot_name()}"
-    stamped = PROFILES[profile].load_timestamp
-    for name in TABLE_ORDER:
-        df = star.tables()[name]
-        if stamped:
-            df = stamp(df, at)
-        writer = df.write.mode("error")
-        if name == "orders":
-            writer = writer.partitionBy("year_month")
-        writer.parquet(f"{snap}/{name}")
-    star.rejected_lines.write.mode("error").parquet(f"{snap}/rejected_lines")
-    star.product_quarantine.write.mode("error").parquet(f"{snap}/product_quarantine")
-    star.fact_lines.write.mode("error").parquet(f"{snap}/fact_lines")
-    for name, df in (extra or {}).items():
-        df.write.mode("error").parquet(f"{snap}/{name}")
-    set_current(star.customers.sparkSession, target, snap)
+    stamped = at if PROFILES[profile].load_timestamp else None
+    tables = {**star.tables(), "rejected_lines": star.rejected_lines,
+              "product_quarantine": star.product_quarantine, "fact_lines": star.fact_lines,
+              **(extra or {})}
+    manifest = []
+    for name, df in tables.items():
+        _write_table(df, name, f"{snap}/{name}", stamped)
+        manifest.append((name, f"{snap}/{name}"))
+    set_current(star.customers.sparkSession, target, manifest)
+    return snap
+
+
+def append_star(spark: SparkSession, target: str, appended: dict[str, DataFrame],
+                replaced: dict[str, DataFrame], profile: str = "checked",
+                created_at: _dt.datetime | None = None) -> str:
+    """Make a new current snapshot that adds rows to some tables and replaces others.
+
+    Appended tables keep every folder of the current snapshot and gain one new
+    folder; replaced tables get one new folder. Earlier folders are never
+    rewritten, so a load costs the size of what it adds plus the replaced tables.
+    """
+    old = read_manifest(spark, target)
+    if old is None:
+        raise FileNotFoundError(f"no star written below {target}")
+    at = created_at or load_timestamp()
+    snap = f"{target.rstrip('/')}/{new_snapshot_name()}"
+    stamped = at if PROFILES[profile].load_timestamp else None
+    manifest = [(name, path) for name, path in old if name not in replaced]
+    for name, df in {**appended, **replaced}.items():
+        if name in appended and df.limit(1).count() == 0:
+            continue
+        _write_table(df, name, f"{snap}/{name}", stamped)
+        manifest.append((name, f"{snap}/{name}"))
+    set_current(spark, target, manifest)
     return snap
 
 
-def set_current(spark: SparkSession, target: str, snap: str) -> None:
-    pointer = spark.createDataFrame([(snap,)], "snapshot string")
+def adopt(spark: SparkSession, source: str, target: str) -> None:
+    """Start the star below ``target`` from the current snapshot below ``source``.
+
+    Only the manifest is copied: both stars read the same folders, which are never
+    rewritten, until ``target`` appends or replaces tables of its own.
+    """
+    manifest = read_manifest(spark, source)
+    if manifest is None:
+        raise FileNotFoundError(f"no star written below {source}")
+    set_current(spark, target, manifest)
+
+
+def set_current(spark: SparkSession, target: str, manifest: list[tuple[str, str]]) -> None:
+    """Replace the pointer: the folders that make up each table of the current snapshot."""
+    pointer = spark.createDataFrame(manifest, "table_name string, path string")
     pointer.coalesce(1).write.mode("overwrite").parquet(f"{target.rstrip('/')}/{_POINTER}")
 
 
-def current_snapshot(spark: SparkSession, target: str) -> str | None:
+def read_manifest(spark: SparkSession, target: str) -> list[tuple[str, str]] | None:
     try:
-        row = spark.read.parquet(f"{target.rstrip('/')}/{_POINTER}").first()
+        rows = spark.read.parquet(f"{target.rstrip('/')}/{_POINTER}").collect()
     except Exception:
         return None
-    return row[0] if row else None
+    return [(r["table_name"], r["path"]) for r in rows] or None
+
+
+def current_snapshot(spark: SparkSession, target: str) -> list[tuple[str, str]] | None:
+    """The current snapshot's manifest below ``target``, or None when none is written."""
+    return read_manifest(spark, target)
+
 
+def _folders(manifest: list[tuple[str, str]], name: str) -> list[str]:
+    return sorted(path for table, path in manifest if table == name)
 
-def _read(spark: SparkSession, path: str, name: str) -> DataFrame:
-    df = spark.read.parquet(path)
-    schema = table_schema(name) if name in TABLE_ORDER else None
-    if schema is None:
-        return df
-    cols = [c for c in schema.fieldNames() if c in df.columns]
-    return df.select(*[F.col(c).cast(schema[c].dataType) for c in cols])
+
+def _read_folders(spark: SparkSession, paths: list[str], schema=None) -> DataFrame:
+    # Each folder is its own partitioned table (the fact is split by month), so the
+    # folders are read one by one and unioned rather than passed as one path list.
+    parts = [(spark.read.schema(schema) if schema is not None else spark.read).parquet(p) for p in paths]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _read(spark: SparkSession, paths: list[str], name: str) -> DataFrame:
+    if name in TABLE_ORDER:
+        schema = table_schema(name)
+        df = _read_folders(spark, paths, schema)
+        return df.select(*[F.col(c).cast(schema[c].dataType) for c in schema.fieldNames()])
+    return _read_folders(spark, paths)
 
 
 def read_star(spark: SparkSession, target: str) -> Star:
     """The current star below ``target``; raises when none has been written."""
-    snap = current_snapshot(spark, target)
-    if snap is None:
+    manifest = read_manifest(spark, target)
+    if manifest is None:
         raise FileNotFoundError(f"no star written below {target}")
-    tables = {name: _read(spark, f"{snap}/{name}", name) for name in TABLE_ORDER + _EXTRA}
+    tables = {name: _read(spark, _folders(manifest, name), name) for name in TABLE_ORDER + _EXTRA}
     return Star(**{k: (v.drop("created_at") if k in TABLE_ORDER else v) for k, v in tables.items()})
 
 
 def read_snapshot_table(spark: SparkSession, target: str, name: str) -> DataFrame | None:
     """An extra table of the current snapshot below ``target``, or None when absent."""
-    snap = current_snapshot(spark, target)
-    if snap is None:
-        return None
-    try:
-        return spark.read.parquet(f"{snap}/{name}")
-    except Exception:
-        return None
+    manifest = read_manifest(spark, target)
+    folders = _folders(manifest or [], name)
+    return _read_folders(spark, folders) if folders else None
 
 
 def read_star_stamped(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     """The current star's tables including their created_at column."""
-    snap = current_snapshot(spark, target)
-    return {name: spark.read.parquet(f"{snap}/{name}") for name in TABLE_ORDER}
+    manifest = read_manifest(spark, target) or []
+    return {name: _read_folders(spark, _folders(manifest, name), table_schema(name))
+            for name in TABLE_ORDER}
 
 
 def create_star_tables(spark: SparkSession, target: str, profile: str = "checked") -> DataFrame:
@@ -136,6 +192,7 @@ def create_star_tables(spark: SparkSession, target: str, profile: str = "checked
         T.StructField("src_line", T.LongType()), T.StructField("reason", T.StringType()),
     ])).write.mode("error").parquet(f"{snap}/rejected_lines")
     spark.createDataFrame([(profile,)], "profile string").write.mode("error").parquet(f"{snap}/_profile")
-    set_current(spark, target, snap)
+    manifest = [(name, f"{snap}/{name}") for name in TABLE_ORDER + ["rejected_lines", "_profile"]]
+    set_current(spark, target, manifest)
     return spark.createDataFrame(
         rows, "table_name string, position int, column_name string, data_type string, nullable boolean")
