@@ -65,5 +65,5 @@ def test_nightly_refresh_reports_final_star(spark, sf_dir):
     assert report[("tables", "orders")] == str(merged.orders.count())
     assert report[("tables", "customers")] == str(merged.customers.count())
     assert ("business", "total_revenue") in report and ("delivery", "on_time_pct") in report
-    again = {(r["section"], r["name"]): r["value"] for r in jobs.nightly_refresh(spark, sf_dir).collect()}
-    assert again == report
+    skips = sum(int(v) for (section, _), v in report.items() if section == "skips")
+    assert skips == merged.rejected_lines.count()
