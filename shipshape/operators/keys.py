@@ -8,14 +8,15 @@ offset; that table is bounded by the number of ranges, so broadcasting it is saf
 
 The numbered ranges are checkpointed to reliable storage before the counts are
 taken, so the counts and the local numbers always come from the same
-materialized partitioning, and lineage is cut for executor loss.
+materialized partitioning, and lineage is cut for executor loss. The counts are
+one row per range and are collected once; their running sums are broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipshape.session import checkpoint, range_partitions
@@ -25,14 +26,15 @@ _LOCAL = "_local"
 _OFFSET = "_offset"
 
 
-def assign_dense_ids(df: DataFrame, order: Sequence[Column | str], id_col: str,
-                     partitions: int | None = None) -> DataFrame:
-    """Add ``id_col`` numbering the rows 1..N in ``order`` (which must be unique).
+def assign_dense_ids_counted(df: DataFrame, order: Sequence[Column | str], id_col: str,
+                             partitions: int | None = None) -> tuple[DataFrame, int]:
+    """``assign_dense_ids`` plus the number of rows numbered.
 
-    ``order`` holds column names (ascending) or sort expressions such as
-    ``F.desc_nulls_last("x")``.
+    The per-range counts (one row per range, so bounded by the partition count)
+    are collected once; their running sums become a small broadcast table.
     """
-    n = partitions or range_partitions(df.sparkSession)
+    spark = df.sparkSession
+    n = partitions or range_partitions(spark)
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
@@ -42,12 +44,25 @@ def assign_dense_ids(df: DataFrame, order: Sequence[Column | str], id_col: str,
                     - F.shiftleft(F.col(_BUCKET).cast("bigint"), 33))
     )
     ranged = checkpoint(ranged)
-    counts = ranged.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per range: a small aggregate, so a single-partition window is fine here.
-    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET))
-    return (
-        ranged.join(F.broadcast(offsets), _BUCKET)
+    counts = sorted((r[0], r[1]) for r in ranged.groupBy(_BUCKET).count().collect())
+    offsets, total = [], 0
+    for bucket, rows in counts:
+        offsets.append((bucket, total))
+        total += rows
+    table = spark.createDataFrame(offsets, f"{_BUCKET} int, {_OFFSET} bigint")
+    numbered = (
+        ranged.join(F.broadcast(table), _BUCKET)
         .withColumn(id_col, F.col(_OFFSET) + F.col(_LOCAL) + 1)
         .drop(_BUCKET, _LOCAL, _OFFSET)
     )
+    return numbered, total
+
+
+def assign_dense_ids(df: DataFrame, order: Sequence[Column | str], id_col: str,
+                     partitions: int | None = None) -> DataFrame:
+    """Add ``id_col`` numbering the rows 1..N in ``order`` (which must be unique).
+
+    ``order`` holds column names (ascending) or sort expressions such as
+    ``F.desc_nulls_last("x")``.
+    """
+    return assign_dense_ids_counted(df, order, id_col, partitions)[0]

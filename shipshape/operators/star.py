@@ -38,7 +38,7 @@ from shipshape.functions.cleaning import (
 from shipshape.functions.dates import year_month
 from shipshape.operators.dedupe import distinct_rows, first_present
 from shipshape.operators.joins import lookup_join
-from shipshape.operators.keys import assign_dense_ids
+from shipshape.operators.keys import assign_dense_ids, assign_dense_ids_counted
 from shipshape.schema import (
     CUSTOMERS_SCHEMA,
     EXPORT_COLUMNS,
@@ -176,10 +176,16 @@ def customer_candidates(staging: DataFrame) -> DataFrame:
     )
 
 
+def build_customers_counted(staging: DataFrame) -> tuple[DataFrame, int]:
+    """Customer dimension numbered 1..N by ascending source id, and N."""
+    numbered, rows = assign_dense_ids_counted(customer_candidates(staging), ["source_customer_id"],
+                                              "customer_id")
+    return numbered.select(*CUSTOMERS_SCHEMA.fieldNames()), rows
+
+
 def build_customers(staging: DataFrame) -> DataFrame:
     """Customer dimension numbered 1..N by ascending source id."""
-    numbered = assign_dense_ids(customer_candidates(staging), ["source_customer_id"], "customer_id")
-    return numbered.select(*CUSTOMERS_SCHEMA.fieldNames())
+    return build_customers_counted(staging)[0]
 
 
 # -- products --------------------------------------------------------------------------
@@ -207,6 +213,17 @@ def product_candidates(staging: DataFrame) -> DataFrame:
     )
 
 
+def split_products_counted(candidates: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """(listed products numbered by name, quarantined candidates, number listed)."""
+    rules = product_rules()
+    bad = breaks_any(rules)
+    reason = F.when(F.coalesce(rules[0][1], F.lit(False)), F.lit(rules[0][0])) \
+        .otherwise(F.lit(rules[1][0]))
+    listed, rows = assign_dense_ids_counted(candidates.where(~bad), ["product_name"], "product_id")
+    quarantined = candidates.where(bad).withColumn("reason", reason)
+    return listed.select(*PRODUCTS_SCHEMA.fieldNames()), quarantined, rows
+
+
 def split_products(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(listed products numbered by name, quarantined candidates with their reason)."""
     rules = product_rules()
@@ -252,13 +269,14 @@ def order_reason() -> Column:
     )
 
 
-def fact_candidates(staging: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def fact_candidates(staging: DataFrame, customers: DataFrame, products: DataFrame,
+                    customer_rows: int | None = None, product_rows: int | None = None) -> DataFrame:
     """Every distinct line with its surrogate keys and the reason it is refused, if any."""
     lines = line_fields(distinct_rows(staging, LINE_KEY))
     product_keys = products.select(F.col("product_name").alias("product_key"), "product_id")
     customer_keys = customers.select("source_customer_id", "customer_id")
-    joined = lookup_join(lines, product_keys, "product_key")
-    joined = lookup_join(joined, customer_keys, "source_customer_id")
+    joined = lookup_join(lines, product_keys, "product_key", lookup_rows=product_rows)
+    joined = lookup_join(joined, customer_keys, "source_customer_id", lookup_rows=customer_rows)
     return joined.withColumn("reason", order_reason())
 
 
@@ -318,10 +336,11 @@ def build_star(staging: DataFrame) -> Star:
     the fact and shipping tables keep; quarantined rows take their raw fields from
     the candidates.
     """
-    customers = build_customers(staging)
-    products, product_quarantine = split_products(checkpoint(product_candidates(staging)))
+    customers, customer_rows = build_customers_counted(staging)
+    products, product_quarantine, product_rows = split_products_counted(
+        checkpoint(product_candidates(staging)))
 
-    candidates = checkpoint(fact_candidates(staging, customers, products))
+    candidates = checkpoint(fact_candidates(staging, customers, products, customer_rows, product_rows))
     narrow = candidates.where(F.col("reason").isNull()).select(
         *LINE_KEY, *_PARSED, *["raw_" + c for c in _CARRIED_RAW])
     accepted = assign_dense_ids(narrow, LINE_KEY, "order_id")
