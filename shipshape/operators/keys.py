@@ -66,3 +66,28 @@ def assign_dense_ids(df: DataFrame, order: Sequence[Column | str], id_col: str,
     ``F.desc_nulls_last("x")``.
     """
     return assign_dense_ids_counted(df, order, id_col, partitions)[0]
+
+
+def dense_ids_in_place(df: DataFrame, id_col: str) -> tuple[DataFrame, int]:
+    """Number the rows of ``df`` 1..N in their present partition order, without a shuffle.
+
+    ``df`` must come from ``assign_dense_ids`` output through narrow steps only
+    (projections, filters, broadcast joins), so that its partitions are still the
+    checkpointed ranges in ascending order with rows sorted inside each. Numbering
+    a filtered subset this way (shipping rows of numbered facts, say) follows the
+    same order as the first numbering, at the cost of one count per range.
+    """
+    spark = df.sparkSession
+    local = (df.withColumn(_BUCKET, F.spark_partition_id())
+             .withColumn(_LOCAL, F.monotonically_increasing_id()
+                         - F.shiftleft(F.col(_BUCKET).cast("bigint"), 33)))
+    counts = sorted((r[0], r[1]) for r in local.groupBy(_BUCKET).count().collect())
+    offsets, total = [], 0
+    for bucket, rows in counts:
+        offsets.append((bucket, total))
+        total += rows
+    table = spark.createDataFrame(offsets, f"{_BUCKET} int, {_OFFSET} bigint")
+    numbered = (local.join(F.broadcast(table), _BUCKET)
+                .withColumn(id_col, F.col(_OFFSET) + F.col(_LOCAL) + 1)
+                .drop(_BUCKET, _LOCAL, _OFFSET))
+    return numbered, total

@@ -38,7 +38,7 @@ from shipshape.functions.cleaning import (
 from shipshape.functions.dates import year_month
 from shipshape.operators.dedupe import distinct_rows, first_present
 from shipshape.operators.joins import lookup_join
-from shipshape.operators.keys import assign_dense_ids, assign_dense_ids_counted
+from shipshape.operators.keys import assign_dense_ids, assign_dense_ids_counted, dense_ids_in_place
 from shipshape.schema import (
     CUSTOMERS_SCHEMA,
     EXPORT_COLUMNS,
@@ -345,9 +345,11 @@ def build_star(staging: DataFrame) -> Star:
         *LINE_KEY, *_PARSED, *["raw_" + c for c in _CARRIED_RAW])
     accepted = assign_dense_ids(narrow, LINE_KEY, "order_id")
 
+    # Shipping ids follow order ids, which follow the ranges the facts were numbered
+    # in, so the shipping rows are numbered in place without another shuffle.
     ship = shipping_candidates(accepted)
     ship_bad = breaks_any(shipping_rules())
-    shipping = assign_dense_ids(ship.where(~ship_bad), ["order_id"], "shipping_id")
+    shipping, _ = dense_ids_in_place(ship.where(~ship_bad), "shipping_id")
 
     refused = candidates.where(F.col("reason").isNotNull())
     ship_errors = ship.where(ship_bad).select(*LINE_KEY).join(candidates, LINE_KEY)

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shipshape.operators.dedupe import first_present
-from shipshape.operators.keys import assign_dense_ids
+from shipshape.operators.keys import assign_dense_ids, dense_ids_in_place
 from shipshape.operators.ranking import tiles
 
 
@@ -45,3 +45,13 @@ def test_first_present_takes_each_column_independently(spark):
     df = spark.createDataFrame(rows, "key string, src_file string, src_line bigint, p string, q string")
     got = {r["key"]: (r["p"], r["q"]) for r in first_present(df, ["key"], ["p", "q"], ["src_file", "src_line"]).collect()}
     assert got == {"k": ("early", "x"), "j": (None, None)}
+
+
+def test_in_place_numbering_of_a_subset(spark):
+    rows = [(i, i % 3 == 0) for i in range(1, 301)]
+    df = spark.createDataFrame(rows, "k bigint, keep boolean").repartition(4)
+    numbered = assign_dense_ids(df, ["k"], "id", 5)
+    subset, total = dense_ids_in_place(numbered.where("keep"), "sub_id")
+    got = sorted((r["k"], r["sub_id"]) for r in subset.collect())
+    assert total == 100
+    assert got == [(k, n) for n, k in enumerate(range(3, 301, 3), start=1)]
