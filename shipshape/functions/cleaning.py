@@ -132,8 +132,3 @@ def read_double(c: Column | str) -> Column:
         return F.expr(double_sql(ident(c)))
     t = trim_space(present(c))
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-
-
-def is_unreadable_number(c: Column | str) -> Column:
-    """True when the field is present but does not read as a number."""
-    return ~is_missing(c) & read_decimal(c).isNull()

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from shipshape.functions.cleaning import present, product_key, read_double, read_integer, read_money
 from shipshape.operators.dedupe import first_present
 from shipshape.operators.joins import lookup_join
-from shipshape.operators.keys import assign_dense_ids
+from shipshape.operators.keys import assign_dense_ids, dense_ids_in_place
 from shipshape.operators.star import (
     CUSTOMER_ATTRS,
     CUSTOMER_TEXT,
@@ -196,12 +196,11 @@ def load_files(star: Star, drops: DataFrame, log: DataFrame | None) -> LoadResul
     order_base = _max_id(star.orders, "order_id")
     accepted = assign_dense_ids(candidates.where(F.col("reason").isNull()), [SEQ, "src_line"], "_rank") \
         .withColumn("order_id", F.col("_rank") + F.lit(order_base)).drop("_rank", "reason")
-    accepted = checkpoint(accepted)
-    ship = shipping_candidates(accepted).join(accepted.select(*LINE_KEY, SEQ), LINE_KEY)
+    ship = shipping_candidates(accepted, extra=[SEQ])
     ship_bad = breaks_any(shipping_rules())
     ship_base = _max_id(star.shipping_details, "shipping_id")
-    shipping = assign_dense_ids(ship.where(~ship_bad), ["order_id"], "_rank") \
-        .withColumn("shipping_id", F.col("_rank") + F.lit(ship_base))
+    shipping, _ = dense_ids_in_place(ship.where(~ship_bad), "_rank")
+    shipping = shipping.withColumn("shipping_id", F.col("_rank") + F.lit(ship_base))
 
     refused = candidates.where(F.col("reason").isNotNull())
     ship_errors = ship.where(ship_bad).drop(SEQ).join(

@@ -30,7 +30,6 @@ from shipshape.functions.cleaning import (
     present_sql,
     product_key_sql,
     product_key,
-    read_decimal,
     read_double,
     read_integer,
     read_money,
@@ -298,10 +297,11 @@ def orders_from(accepted: DataFrame) -> DataFrame:
     )
 
 
-def shipping_candidates(accepted: DataFrame) -> DataFrame:
-    """One shipping candidate per fact row, from the same line."""
+def shipping_candidates(accepted: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """One shipping candidate per fact row, from the same line (a projection, no shuffle)."""
     return accepted.select(
         *LINE_KEY,
+        *(extra or []),
         "order_id",
         F.col("raw_shipping_date_dateorders").alias("shipping_date"),
         F.col("raw_shipping_mode").alias("shipping_mode"),
@@ -379,8 +379,3 @@ def rejected_line_keys(rejected_lines: DataFrame) -> DataFrame:
     """The quarantine as (table_name, src_file, src_line, reason)."""
     return rejected_lines.select("table_name", *LINE_KEY, "reason")
 
-
-__all__ = [
-    "Star", "build_star", "build_customers", "customer_candidates", "product_candidates",
-    "split_products", "fact_candidates", "skip_summary", "read_decimal", "ORDERS_SCHEMA",
-]

@@ -24,17 +24,6 @@ from shipshape.functions.measures import (
 from shipshape.operators.joins import lookup_join
 from shipshape.operators.star import Star
 
-VIEW_NAMES = {
-    "v_executive_kpis": "executive_kpis",
-    "v_delivery_performance": "delivery_performance",
-    "v_product_sales": "product_sales",
-    "v_customer_analysis": "customer_analysis",
-    "v_geographic_sales": "geographic_sales",
-    "v_category_performance": "category_performance",
-    "v_order_details": "order_details",
-}
-
-
 def dated(orders: DataFrame) -> DataFrame:
     """Facts whose order date is present."""
     d = F.col("order_date")

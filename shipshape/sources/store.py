@@ -163,13 +163,6 @@ def read_snapshot_table(spark: SparkSession, target: str, name: str) -> DataFram
     return _read_folders(spark, folders) if folders else None
 
 
-def read_star_stamped(spark: SparkSession, target: str) -> dict[str, DataFrame]:
-    """The current star's tables including their created_at column."""
-    manifest = read_manifest(spark, target) or []
-    return {name: _read_folders(spark, _folders(manifest, name), table_schema(name))
-            for name in TABLE_ORDER}
-
-
 def create_star_tables(spark: SparkSession, target: str, profile: str = "checked") -> DataFrame:
     """Create the four empty typed tables under ``profile`` as a new current snapshot.
 

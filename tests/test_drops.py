@@ -6,7 +6,6 @@ import csv
 import io
 
 import pandas as pd
-import pytest
 
 from shipshape import jobs
 from shipshape.schema import EXPORT_HEADER

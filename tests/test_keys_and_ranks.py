@@ -55,3 +55,25 @@ def test_in_place_numbering_of_a_subset(spark):
     got = sorted((r["k"], r["sub_id"]) for r in subset.collect())
     assert total == 100
     assert got == [(k, n) for n, k in enumerate(range(3, 301, 3), start=1)]
+
+
+def test_lookup_join_split_path_matches_broadcast(spark):
+    from shipshape.operators.joins import lookup_join
+
+    # Made-up facts where one key holds half of all rows, plus keys the lookup lacks.
+    facts = spark.createDataFrame([(1 if i % 2 == 0 else i % 50, i) for i in range(2000)] + [(None, -1)],
+                                  "k bigint, v bigint")
+    lookup = spark.createDataFrame([(k, f"name{k}") for k in range(0, 40)], "k bigint, name string")
+    expected = sorted(map(tuple, lookup_join(facts, lookup, "k", "left").select("v", "k", "name").collect()))
+    previous = spark.conf.get("spark.shipshape.broadcastRows", None)
+    spark.conf.set("spark.shipshape.broadcastRows", "0")
+    try:
+        split = lookup_join(facts, lookup, "k", "left").select("v", "k", "name")
+        got = sorted(map(tuple, split.collect()))
+    finally:
+        if previous is None:
+            spark.conf.unset("spark.shipshape.broadcastRows")
+        else:
+            spark.conf.set("spark.shipshape.broadcastRows", previous)
+    assert got == expected
+    assert len(got) == 2001
