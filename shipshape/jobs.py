@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshape.operators import star as star_ops
-from shipshape.plans import approx, classifier, feed_merge, quality, reports, segments, summaries, views
+from shipshape.plans import approx, baskets, classifier, feed_merge, quality, reports, segments, summaries, views
 from shipshape.plans import staging_views as staging_views_mod
 from shipshape.operators import incremental, integrity
 from shipshape.sources import drops, export, landing, store
@@ -479,8 +479,20 @@ def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
             .unionByName(section("delivery", summaries.delivery_metrics(star))))
 
 
+# -- order-level questions --------------------------------------------------------------------
+
+def order_baskets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per source order number of the accepted facts."""
+    return baskets.order_baskets(staging_for(spark, source_dir), star_for(spark, source_dir))
+
+
+def shipping_mode_promise_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days past promise per shipping mode and month."""
+    return baskets.shipping_mode_promise_gap(star_for(spark, source_dir))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "annotations", "star_ops", "summaries", "views", "reports",
     "ensure_star", "staging_for", "star_for", "read_star", "approx", "quality", "integrity",
     "export", "store", "write_star", "staging_views_mod", "classifier", "segments", "drops", "landing", "drops_for", "workspace", "feed_workspace", "table_path",
-    "feed_stream", "feed_merge", "incremental", "landing_stream"}]
+    "feed_stream", "feed_merge", "incremental", "landing_stream", "baskets"}]

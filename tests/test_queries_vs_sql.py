@@ -62,6 +62,8 @@ CASES = [
     ("shipment_status_upsert", feed_sql.SHIPMENT_STATUS_UPSERT_SQL),
     ("late_report_windows", feed_sql.LATE_REPORT_WINDOWS_SQL),
     ("shipping_feed_merge", feed_sql.SHIPPING_FEED_MERGE_SQL),
+    ("order_baskets", segments_sql.ORDER_BASKETS_SQL),
+    ("shipping_mode_promise_gap", segments_sql.SHIPPING_MODE_PROMISE_GAP_SQL),
 ]
 
 
