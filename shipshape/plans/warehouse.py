@@ -9,6 +9,7 @@ a key derived from the input table's path, and reused while the input's files
 from __future__ import annotations
 
 import hashlib
+import pathlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,17 @@ def input_fingerprint(df: DataFrame) -> str:
     return f"{row['s']}-{row['n']}"
 
 
-# Bumped whenever the stored layout of a star changes, so older builds are not reused.
-STAR_FORMAT = 3
+def _library_version() -> str:
+    """Hash of this package's source, so a changed build never reuses an older star."""
+    root = pathlib.Path(__file__).resolve().parent.parent
+    digest = hashlib.sha256()
+    for path in sorted(root.rglob("*.py")):
+        digest.update(path.relative_to(root).as_posix().encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
+STAR_FORMAT = _library_version()
 
 
 def star_location(spark: SparkSession, source_dir: str, fingerprint: str) -> str:
