@@ -1,5 +1,10 @@
 """Stored star tables: create, write, read.
 
+The fact and shipping tables are bucketed by ``order_id`` with the same bucket
+count, so the fact-to-shipping join that most views make is a sort-merge join
+without a shuffle. Buckets are sized from the fact's row count; the stored
+folders are registered as bucketed catalog tables when a session first reads them.
+
 A star is written as a snapshot folder holding one Parquet table per star table
 plus the quarantine; the fact table is partitioned by ``year_month`` so month
 filters prune files. Only after every table of a snapshot is written does a small
@@ -11,6 +16,7 @@ place. Reruns over the same input write identical rows.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,9 +44,35 @@ def stamp(df: DataFrame, at: _dt.datetime) -> DataFrame:
     return df.withColumn("created_at", F.lit(at).cast("timestamp_ntz"))
 
 
-def _write_table(df: DataFrame, name: str, path: str, stamped_at: _dt.datetime | None) -> None:
+BUCKETED = ("orders", "shipping_details")
+_ROWS_PER_BUCKET = 2_000_000
+
+
+def bucket_count(spark: SparkSession, fact_rows: int) -> int:
+    """Buckets for the fact and shipping tables: about two million facts each, at most
+    the session's shuffle width (or ``spark.shipshape.factBuckets`` when set)."""
+    configured = spark.conf.get("spark.shipshape.factBuckets", None)
+    if configured:
+        return max(1, int(configured))
+    width = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(width, -(-fact_rows // _ROWS_PER_BUCKET)))
+
+
+def _write_table(df: DataFrame, name: str, path: str, stamped_at: _dt.datetime | None,
+                 buckets: int | None = None) -> None:
     if stamped_at is not None and name in TABLE_ORDER:
         df = stamp(df, stamped_at)
+    if buckets and name in BUCKETED:
+        # One task per bucket, so each bucket is one file per month folder.
+        writer = (df.repartition(buckets, "order_id").write.format("parquet").option("path", path)
+                  .bucketBy(buckets, "order_id").sortBy("order_id"))
+        if name == "orders":
+            writer = writer.partitionBy("year_month")
+        scratch = f"shipshape_write_{uuid.uuid4().hex[:12]}"
+        writer.saveAsTable(scratch)
+        # The table was only the means to write bucketed files; its data stays in place.
+        df.sparkSession.sql(f"DROP TABLE IF EXISTS {scratch}")
+        return
     writer = df.write.mode("error")
     if name == "orders":
         writer = writer.partitionBy("year_month")
@@ -61,11 +93,14 @@ def write_star(star: Star, target: str, profile: str = "checked",
     tables = {**star.tables(), "rejected_lines": star.rejected_lines,
               "product_quarantine": star.product_quarantine, "fact_lines": star.fact_lines,
               **(extra or {})}
+    spark = star.customers.sparkSession
+    buckets = bucket_count(spark, star.orders.count())
     manifest = []
     for name, df in tables.items():
-        _write_table(df, name, f"{snap}/{name}", stamped)
-        manifest.append((name, f"{snap}/{name}"))
-    set_current(star.customers.sparkSession, target, manifest)
+        b = buckets if name in BUCKETED else None
+        _write_table(df, name, f"{snap}/{name}", stamped, b)
+        manifest.append((name, f"{snap}/{name}", b))
+    set_current(spark, target, manifest)
     return snap
 
 
@@ -84,12 +119,14 @@ def append_star(spark: SparkSession, target: str, appended: dict[str, DataFrame]
     at = created_at or load_timestamp()
     snap = f"{target.rstrip('/')}/{new_snapshot_name()}"
     stamped = at if PROFILES[profile].load_timestamp else None
-    manifest = [(name, path) for name, path in old if name not in replaced]
+    manifest = [entry for entry in old if entry[0] not in replaced]
+    buckets = {entry[0]: entry[2] for entry in old}
     for name, df in {**appended, **replaced}.items():
         if name in appended and df.limit(1).count() == 0:
             continue
-        _write_table(df, name, f"{snap}/{name}", stamped)
-        manifest.append((name, f"{snap}/{name}"))
+        b = buckets.get(name) if name in BUCKETED else None
+        _write_table(df, name, f"{snap}/{name}", stamped, b)
+        manifest.append((name, f"{snap}/{name}", b))
     set_current(spark, target, manifest)
     return snap
 
@@ -106,18 +143,20 @@ def adopt(spark: SparkSession, source: str, target: str) -> None:
     set_current(spark, target, manifest)
 
 
-def set_current(spark: SparkSession, target: str, manifest: list[tuple[str, str]]) -> None:
-    """Replace the pointer: the folders that make up each table of the current snapshot."""
-    pointer = spark.createDataFrame(manifest, "table_name string, path string")
+def set_current(spark: SparkSession, target: str, manifest: list[tuple]) -> None:
+    """Replace the pointer: the folders that make up each table of the current snapshot,
+    with the bucket count of bucketed folders."""
+    rows = [(e[0], e[1], e[2] if len(e) > 2 else None) for e in manifest]
+    pointer = spark.createDataFrame(rows, "table_name string, path string, buckets int")
     pointer.coalesce(1).write.mode("overwrite").parquet(f"{target.rstrip('/')}/{_POINTER}")
 
 
-def read_manifest(spark: SparkSession, target: str) -> list[tuple[str, str]] | None:
+def read_manifest(spark: SparkSession, target: str) -> list[tuple[str, str, int | None]] | None:
     try:
         rows = spark.read.parquet(f"{target.rstrip('/')}/{_POINTER}").collect()
     except Exception:
         return None
-    return [(r["table_name"], r["path"]) for r in rows] or None
+    return [(r["table_name"], r["path"], r["buckets"]) for r in rows] or None
 
 
 def current_snapshot(spark: SparkSession, target: str) -> list[tuple[str, str]] | None:
@@ -125,26 +164,51 @@ def current_snapshot(spark: SparkSession, target: str) -> list[tuple[str, str]]
     return read_manifest(spark, target)
 
 
-def _folders(manifest: list[tuple[str, str]], name: str) -> list[str]:
-    return sorted(path for table, path in manifest if table == name)
+def _folders(manifest: list[tuple], name: str) -> list[tuple[str, int | None]]:
+    return sorted((e[1], e[2]) for e in manifest if e[0] == name)
+
+
+def _bucketed_table(spark: SparkSession, path: str, name: str, buckets: int) -> DataFrame:
+    """The bucketed folder at ``path`` as a catalog table (registered once per catalog)."""
+    table = "shipshape_" + hashlib.sha256(path.encode()).hexdigest()[:16]
+    if not spark.catalog.tableExists(table):
+        schema = table_schema(name)
+        fields = [f for f in schema.fields if f.name != "year_month"]
+        if name == "orders":
+            fields.append(schema["year_month"])
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+        parts = "PARTITIONED BY (year_month)" if name == "orders" else ""
+        location = path.replace("'", "\\'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet {parts} "
+                  f"CLUSTERED BY (order_id) SORTED BY (order_id) INTO {buckets} BUCKETS "
+                  f"LOCATION '{location}'")
+        if name == "orders":
+            spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    return spark.table(table)
 
 
-def _read_folders(spark: SparkSession, paths: list[str], schema=None) -> DataFrame:
+def _read_folders(spark: SparkSession, folders: list[tuple[str, int | None]], name: str | None = None,
+                  schema=None) -> DataFrame:
     # Each folder is its own partitioned table (the fact is split by month), so the
     # folders are read one by one and unioned rather than passed as one path list.
-    parts = [(spark.read.schema(schema) if schema is not None else spark.read).parquet(p) for p in paths]
+    parts = []
+    for path, buckets in folders:
+        if buckets and name in BUCKETED:
+            parts.append(_bucketed_table(spark, path, name, buckets))
+        else:
+            parts.append((spark.read.schema(schema) if schema is not None else spark.read).parquet(path))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
 
-def _read(spark: SparkSession, paths: list[str], name: str) -> DataFrame:
+def _read(spark: SparkSession, folders: list[tuple[str, int | None]], name: str) -> DataFrame:
     if name in TABLE_ORDER:
         schema = table_schema(name)
-        df = _read_folders(spark, paths, schema)
+        df = _read_folders(spark, folders, name, schema)
         return df.select(*[F.col(c).cast(schema[c].dataType) for c in schema.fieldNames()])
-    return _read_folders(spark, paths)
+    return _read_folders(spark, folders)
 
 
 def read_star(spark: SparkSession, target: str) -> Star:
@@ -185,7 +249,7 @@ def create_star_tables(spark: SparkSession, target: str, profile: str = "checked
         T.StructField("src_line", T.LongType()), T.StructField("reason", T.StringType()),
     ])).write.mode("error").parquet(f"{snap}/rejected_lines")
     spark.createDataFrame([(profile,)], "profile string").write.mode("error").parquet(f"{snap}/_profile")
-    manifest = [(name, f"{snap}/{name}") for name in TABLE_ORDER + ["rejected_lines", "_profile"]]
+    manifest = [(name, f"{snap}/{name}", None) for name in TABLE_ORDER + ["rejected_lines", "_profile"]]
     set_current(spark, target, manifest)
     return spark.createDataFrame(
         rows, "table_name string, position int, column_name string, data_type string, nullable boolean")
