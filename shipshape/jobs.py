@@ -491,6 +491,17 @@ def shipping_mode_promise_gap(spark: SparkSession, source_dir: str) -> DataFrame
     return baskets.shipping_mode_promise_gap(star_for(spark, source_dir))
 
 
+
+def customer_recency_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buying customers silent for more than 90 days before the latest order day."""
+    return baskets.customer_recency_alerts(star_for(spark, source_dir))
+
+
+def drop_file_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivered file, the export columns its header lacks and the names it adds."""
+    return drops.header_drift(drops_for(spark, source_dir))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "annotations", "star_ops", "summaries", "views", "reports",
     "ensure_star", "staging_for", "star_for", "read_star", "approx", "quality", "integrity",

@@ -49,3 +49,15 @@ def shipping_mode_promise_gap(star: Star) -> DataFrame:
         ratio2(F.sum(delay), F.count(delay)).alias("mean_delay_days"),
         pct2(count_where(delay > 0), F.count(delay)).alias("beyond_promise_pct"),
     )
+
+
+def customer_recency_alerts(star: Star, days: int = 90) -> DataFrame:
+    """Buying customers whose last order is more than ``days`` before the latest order day."""
+    from shipshape.operators.ranking import attach_totals
+
+    buyers = views.customer_analysis(star).where(F.col("last_order_day").isNotNull())
+    latest = buyers.agg(F.max("last_order_day").alias("_latest"))
+    gap = F.datediff("_latest", "last_order_day")
+    return attach_totals(buyers, latest).where(gap > days).select(
+        "customer_id", "customer_name", "customer_segment", "last_order_day",
+        gap.cast("int").alias("days_since_last_order"), "total_orders", "total_spent")

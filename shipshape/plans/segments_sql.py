@@ -35,3 +35,11 @@ SELECT shipping_mode, year_month, count(*) AS shipments,
        {pct2('count(*) FILTER (WHERE delay_days > 0)', 'count(delay_days)')} AS beyond_promise_pct
 FROM d GROUP BY shipping_mode, year_month
 """
+
+CUSTOMER_RECENCY_ALERTS_SQL = _BASE + """
+, m AS (SELECT max(last_order_day) AS latest FROM ca)
+SELECT customer_id, customer_name, customer_segment, last_order_day,
+       CAST(date_diff('day', last_order_day, (SELECT latest FROM m)) AS INTEGER) AS days_since_last_order,
+       total_orders, total_spent
+FROM ca WHERE last_order_day IS NOT NULL AND date_diff('day', last_order_day, (SELECT latest FROM m)) > 90
+"""

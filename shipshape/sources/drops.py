@@ -98,3 +98,28 @@ def quarantined(records: DataFrame) -> DataFrame:
 
 def drop_file_quarantine(drops: DataFrame) -> DataFrame:
     return quarantined(drop_records(drops))
+
+
+def header_drift(drops: DataFrame) -> DataFrame:
+    """Per delivered file: export columns its header lacks and header names it adds.
+
+    Reads only each file's first record, so it checks a feed before a load.
+    """
+    known = F.array(*[F.lit(h) for h, _ in EXPORT_HEADER])
+    headers = drops.select("path", "content").mapInPandas(_parse_headers, "path string, header array<string>")
+    return headers.select(
+        "path",
+        F.size("header").alias("header_count"),
+        F.array_except(known, F.col("header")).alias("missing_columns"),
+        F.array_except(F.col("header"), known).alias("unknown_columns"),
+    )
+
+
+def _parse_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        headers = []
+        for content in batch["content"]:
+            text = bytes(content).decode("latin-1")
+            first = next(csv.reader(io.StringIO(text, newline="")), [])
+            headers.append(first)
+        yield pd.DataFrame({"path": list(batch["path"]), "header": headers})

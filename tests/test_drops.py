@@ -67,3 +67,15 @@ def test_append_staging_keeps_duplicates(spark, sf_dir):
     assert appended.count() == base + drops
     again = jobs.append_staging(spark, sf_dir)
     assert again.count() == base + drops
+
+
+def test_header_drift_against_brute_force(spark, sf_dir):
+    from shipshape.sources.drops import header_drift
+
+    got = {r["path"]: (set(r["missing_columns"]), set(r["unknown_columns"]))
+           for r in header_drift(spark.read.parquet(f"{sf_dir}/order_drops.parquet")).collect()}
+    known = [h for h, _ in EXPORT_HEADER]
+    table = pd.read_parquet(f"{sf_dir}/order_drops.parquet")
+    for path, content in zip(table["path"], table["content"]):
+        header = next(csv.reader(io.StringIO(bytes(content).decode("latin-1"), newline="")))
+        assert got[path] == (set(known) - set(header), set(header) - set(known))

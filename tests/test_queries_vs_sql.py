@@ -64,6 +64,7 @@ CASES = [
     ("shipping_feed_merge", feed_sql.SHIPPING_FEED_MERGE_SQL),
     ("order_baskets", segments_sql.ORDER_BASKETS_SQL),
     ("shipping_mode_promise_gap", segments_sql.SHIPPING_MODE_PROMISE_GAP_SQL),
+    ("customer_recency_alerts", segments_sql.CUSTOMER_RECENCY_ALERTS_SQL),
 ]
 
 
