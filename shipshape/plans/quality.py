@@ -50,24 +50,39 @@ _RANGE_RULES = {
 }
 
 
+def _mask(flags: list[Column]) -> Column:
+    """Pack up to 63 boolean flags into one long, flag i in bit i."""
+    out = F.lit(0).cast("bigint")
+    for i, flag in enumerate(flags):
+        out = out + F.when(flag, F.lit(1 << i).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    return out
+
+
+def _bit(mask: str, i: int) -> Column:
+    return F.shiftright(F.col(mask), i).bitwiseAND(F.lit(1)) == 1
+
+
 def staging_quality_report(staging: DataFrame) -> DataFrame:
-    """Per export column: lines, missing, unreadable numbers and out-of-range values."""
-    lines = distinct_rows(staging, LINE_KEY)
+    """Per export column: lines, missing, unreadable numbers and out-of-range values.
+
+    Each row's flags are packed into three 64-bit masks before lines are made
+    distinct, so the deduplicating shuffle moves a line key and three numbers
+    instead of 53 text fields.
+    """
+    missing = [is_missing(c) for c in EXPORT_COLUMNS]
+    unreadable = [(~is_missing(c) & read_decimal(c).isNull()) if c in NUMERIC_EXPORT_COLUMNS
+                  else F.lit(False) for c in EXPORT_COLUMNS]
+    out_of_range = [F.coalesce(_RANGE_RULES[c](c), F.lit(False)) if c in _RANGE_RULES else F.lit(False)
+                    for c in EXPORT_COLUMNS]
+    flagged = staging.select(*LINE_KEY, _mask(missing).alias("_m"), _mask(unreadable).alias("_u"),
+                             _mask(out_of_range).alias("_r"))
+    lines = distinct_rows(flagged, LINE_KEY)
     aggs = [F.count(F.lit(1)).alias("_total")]
-    for c in EXPORT_COLUMNS:
-        aggs.append(count_where(is_missing(c)).alias(f"{c}__m"))
-        if c in NUMERIC_EXPORT_COLUMNS:
-            aggs.append(count_where(~is_missing(c) & read_decimal(c).isNull()).alias(f"{c}__u"))
-        if c in _RANGE_RULES:
-            aggs.append(count_where(F.coalesce(_RANGE_RULES[c](c), F.lit(False))).alias(f"{c}__r"))
+    for i, c in enumerate(EXPORT_COLUMNS):
+        aggs += [count_where(_bit("_m", i)).alias(f"{c}__m"), count_where(_bit("_u", i)).alias(f"{c}__u"),
+                 count_where(_bit("_r", i)).alias(f"{c}__r")]
     wide = lines.agg(*aggs)
-    zero = F.lit(0).cast("bigint")
-    rows = [
-        (c, [F.col(f"{c}__m"),
-             F.col(f"{c}__u") if c in NUMERIC_EXPORT_COLUMNS else zero,
-             F.col(f"{c}__r") if c in _RANGE_RULES else zero])
-        for c in EXPORT_COLUMNS
-    ]
+    rows = [(c, [F.col(f"{c}__m"), F.col(f"{c}__u"), F.col(f"{c}__r")]) for c in EXPORT_COLUMNS]
     out = wide.select("_total", _stack(rows, ["column_name", "missing", "unreadable", "out_of_range"]).alias("r"))
     return out.select("r.column_name", F.col("_total").alias("total"), "r.missing", "r.unreadable",
                       "r.out_of_range")

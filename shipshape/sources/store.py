@@ -220,6 +220,35 @@ def read_star(spark: SparkSession, target: str) -> Star:
     return Star(**{k: (v.drop("created_at") if k in TABLE_ORDER else v) for k, v in tables.items()})
 
 
+def compact_star(spark: SparkSession, target: str) -> list[str]:
+    """Rewrite every table made of several folders as one folder in a new snapshot.
+
+    Rows keep their load timestamps. The fact and shipping tables are rewritten
+    together with one bucket count, so they stay co-located. Returns the tables
+    compacted; earlier snapshots stay readable.
+    """
+    manifest = read_manifest(spark, target)
+    if manifest is None:
+        raise FileNotFoundError(f"no star written below {target}")
+    names = sorted({e[0] for e in manifest})
+    split = [n for n in names if len(_folders(manifest, n)) > 1]
+    if any(n in BUCKETED for n in split):
+        split = sorted(set(split) | set(BUCKETED))
+    if not split:
+        return []
+    snap = f"{target.rstrip('/')}/{new_snapshot_name()}"
+    tables = {n: _read_folders(spark, _folders(manifest, n), n,
+                               table_schema(n) if n in TABLE_ORDER else None) for n in split}
+    buckets = bucket_count(spark, tables["orders"].count()) if "orders" in tables else None
+    kept = [e for e in manifest if e[0] not in split]
+    for name, df in tables.items():
+        b = buckets if name in BUCKETED else None
+        _write_table(df, name, f"{snap}/{name}", None, b)
+        kept.append((name, f"{snap}/{name}", b))
+    set_current(spark, target, kept)
+    return split
+
+
 def read_snapshot_table(spark: SparkSession, target: str, name: str) -> DataFrame | None:
     """An extra table of the current snapshot below ``target``, or None when absent."""
     manifest = read_manifest(spark, target)

@@ -67,3 +67,22 @@ def test_nightly_refresh_reports_final_star(spark, sf_dir):
     assert ("business", "total_revenue") in report and ("delivery", "on_time_pct") in report
     skips = sum(int(v) for (section, _), v in report.items() if section == "skips")
     assert skips == merged.rejected_lines.count()
+
+
+def test_compaction_keeps_rows_and_restores_one_folder(spark, sf_dir, tmp_path):
+    from shipshape.sources.store import adopt, compact_star, read_manifest
+
+    jobs.incremental_star_load(spark, sf_dir)
+    source = f"{workspace(spark, sf_dir)}/incremental"
+    target = str(tmp_path / "compacted")
+    adopt(spark, source, target)
+    before = read_star(spark, target)
+    expected = {name: rows_of(df) for name, df in before.tables().items()}
+    compacted = compact_star(spark, target)
+    assert "orders" in compacted and "shipping_details" in compacted
+    manifest = read_manifest(spark, target)
+    for name in ("orders", "shipping_details", "fact_lines"):
+        assert len([e for e in manifest if e[0] == name]) == 1
+    after = read_star(spark, target)
+    assert {name: rows_of(df) for name, df in after.tables().items()} == expected
+    assert compact_star(spark, target) == []
