@@ -46,7 +46,7 @@ from shipshape.schema import (
     PRODUCTS_SCHEMA,
     SHIPPING_SCHEMA,
 )
-from shipshape.session import checkpoint
+from shipshape.session import broadcast_row_limit, checkpoint, range_partitions
 
 CUSTOMER_TEXT = [
     "customer_fname", "customer_lname", "customer_email", "customer_segment",
@@ -327,29 +327,55 @@ _PARSED = ["source_customer_id", "customer_id", "product_id", "_item_id", "_orde
            "_quantity", "_sales", "_discount", "_profit"]
 
 
+def _ranged_candidates(staging: DataFrame, products: DataFrame) -> DataFrame:
+    """Distinct lines in file-order ranges, with product keys and reasons, checkpointed.
+
+    Lines are range-partitioned on (src_file, src_line) once: that partitioning
+    also serves the deduplication (no second exchange), and after sorting within
+    ranges the checkpoint holds the lines in file order, so facts can be numbered
+    in place. The product lookup is a broadcast join, which keeps the partitioning.
+    Every readable customer id is in the customer table, so 'no_customer' is
+    decided from the id alone and the customer key is joined after numbering.
+    """
+    ranged = staging.repartitionByRange(range_partitions(staging.sparkSession), *LINE_KEY)
+    lines = line_fields(distinct_rows(ranged, LINE_KEY))
+    product_keys = products.select(F.col("product_name").alias("product_key"), "product_id")
+    joined = lines.join(F.broadcast(product_keys), "product_key", "left") \
+        .withColumn("customer_id", F.when(F.col("source_customer_id").isNotNull(), F.lit(0)))
+    joined = joined.withColumn("reason", order_reason()).drop("customer_id")
+    return checkpoint(joined.sortWithinPartitions(*LINE_KEY))
+
+
 def build_star(staging: DataFrame) -> Star:
     """Build the four star tables and the quarantine from the staged export.
 
     Materialized steps: the numbered dimensions, the candidate lines (every
     distinct line with its keys and reason, read by the fact, the shipping table
-    and the quarantine) and the numbered facts. Numbering carries only the columns
-    the fact and shipping tables keep; quarantined rows take their raw fields from
-    the candidates.
+    and the quarantine) and, when the product lookup cannot be broadcast, the
+    numbered facts. Quarantined rows take their raw fields from the candidates.
     """
     customers, customer_rows = build_customers_counted(staging)
     products, product_quarantine, product_rows = split_products_counted(
         checkpoint(product_candidates(staging)))
+    customer_keys = customers.select("source_customer_id", "customer_id")
 
-    candidates = checkpoint(fact_candidates(staging, customers, products, customer_rows, product_rows))
-    narrow = candidates.where(F.col("reason").isNull()).select(
-        *LINE_KEY, *_PARSED, *["raw_" + c for c in _CARRIED_RAW])
-    accepted = assign_dense_ids(narrow, LINE_KEY, "order_id")
+    if product_rows <= broadcast_row_limit(staging.sparkSession):
+        candidates = _ranged_candidates(staging, products)
+        narrow = candidates.where(F.col("reason").isNull()).select(
+            *LINE_KEY, *[c for c in _PARSED if c != "customer_id"], *["raw_" + c for c in _CARRIED_RAW])
+        numbered, _ = dense_ids_in_place(narrow, "order_id")
+    else:
+        candidates = checkpoint(fact_candidates(staging, customers, products, customer_rows, product_rows))
+        narrow = candidates.where(F.col("reason").isNull()).select(
+            *LINE_KEY, *[c for c in _PARSED if c != "customer_id"], *["raw_" + c for c in _CARRIED_RAW])
+        numbered = assign_dense_ids(narrow, LINE_KEY, "order_id")
 
     # Shipping ids follow order ids, which follow the ranges the facts were numbered
     # in, so the shipping rows are numbered in place without another shuffle.
-    ship = shipping_candidates(accepted)
+    ship = shipping_candidates(numbered)
     ship_bad = breaks_any(shipping_rules())
     shipping, _ = dense_ids_in_place(ship.where(~ship_bad), "shipping_id")
+    accepted = lookup_join(numbered, customer_keys, "source_customer_id", lookup_rows=customer_rows)
 
     refused = candidates.where(F.col("reason").isNotNull())
     ship_errors = ship.where(ship_bad).select(*LINE_KEY).join(candidates, LINE_KEY)
@@ -365,7 +391,7 @@ def build_star(staging: DataFrame) -> Star:
         shipping_details=shipping.select(*SHIPPING_SCHEMA.fieldNames()),
         rejected_lines=rejected,
         product_quarantine=product_quarantine,
-        fact_lines=accepted.select("order_id", *LINE_KEY),
+        fact_lines=numbered.select("order_id", *LINE_KEY),
     )
 
 

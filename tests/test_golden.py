@@ -100,3 +100,22 @@ def test_views(star):
     assert set(customers) == {1, 2}
     assert customers[2]["last_order_date"] == "9/9/2015 1:00"
     assert customers[2]["last_order_day"] == dt.date(2018, 1, 31)
+
+
+def test_same_star_without_broadcast_lookups(spark, star):
+    """Dimensions above the broadcast limit take the shuffle path and give the same star."""
+    previous = spark.conf.get("spark.shipshape.broadcastRows", None)
+    spark.conf.set("spark.shipshape.broadcastRows", "0")
+    try:
+        other = build_star(staging(spark))
+        pairs = [(star.orders, other.orders), (star.shipping_details, other.shipping_details),
+                 (star.customers, other.customers), (star.products, other.products)]
+        for a, b in pairs:
+            assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+        assert (sorted(map(tuple, star.rejected_lines.select("table_name", "src_line", "reason").collect()))
+                == sorted(map(tuple, other.rejected_lines.select("table_name", "src_line", "reason").collect())))
+    finally:
+        if previous is None:
+            spark.conf.unset("spark.shipshape.broadcastRows")
+        else:
+            spark.conf.set("spark.shipshape.broadcastRows", previous)
