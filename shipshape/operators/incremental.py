@@ -71,14 +71,19 @@ def _max_id(df: DataFrame, col: str) -> int:
     return df.agg(F.max(col)).first()[0] or 0
 
 
-def plan_files(drops: DataFrame, log: DataFrame | None) -> DataFrame:
+def new_records(drops: DataFrame, log: DataFrame | None) -> DataFrame:
+    """Export-shaped records of every delivered file not in the log, parsed once."""
+    files = drops if log is None else drops.join(log.select("path"), "path", "left_anti")
+    return checkpoint(aligned(drop_records(files)))
+
+
+def plan_files(drops: DataFrame, log: DataFrame | None, records: DataFrame) -> DataFrame:
     """Files not in the log, in load order (``_seq``), with record counts and status."""
     files = drops.select("path", F.col("modified_at").cast("timestamp_ntz").alias("modified_at"),
                          F.sha2("content", 256).alias("content_hash"), "content")
     if log is not None:
         files = files.join(log.select("path"), "path", "left_anti")
-    records = drop_records(files)
-    counts = aligned(records).groupBy("path").agg(F.count(F.lit(1)).alias("records"))
+    counts = records.groupBy("path").agg(F.count(F.lit(1)).alias("records"))
     files = files.drop("content").join(counts, "path", "left") \
         .withColumn("records", F.coalesce("records", F.lit(0)).cast("bigint"))
     files = assign_dense_ids(files, ["modified_at", "path"], SEQ)
@@ -99,11 +104,11 @@ def plan_files(drops: DataFrame, log: DataFrame | None) -> DataFrame:
     return planned.withColumn("status", status).drop("_first", "_loaded_before")
 
 
-def new_lines(drops: DataFrame, planned: DataFrame) -> DataFrame:
+def new_lines(drops: DataFrame, planned: DataFrame, records: DataFrame) -> DataFrame:
     """Staging-shaped rows of the loaded files, with each file's load sequence."""
     loaded = planned.where(F.col("status") == "loaded").select("path", SEQ)
-    files = drops.join(loaded.select("path"), "path", "left_semi")
-    rows = as_staging(aligned(drop_records(files)), files)
+    files = drops.select("path", "modified_at").join(loaded.select("path"), "path", "left_semi")
+    rows = as_staging(records.join(loaded.select("path"), "path", "left_semi"), files)
     return rows.join(loaded, F.col("src_file") == F.col("path")).drop("path")
 
 
@@ -178,8 +183,9 @@ def _merge_products(products: DataFrame, quarantine: DataFrame,
 
 def load_files(star: Star, drops: DataFrame, log: DataFrame | None) -> LoadResult:
     """Apply every delivered file not yet in ``log`` to ``star``."""
-    planned = checkpoint(plan_files(drops, log))
-    lines = checkpoint(new_lines(drops, planned))
+    records = new_records(drops, log)
+    planned = checkpoint(plan_files(drops, log, records))
+    lines = checkpoint(new_lines(drops, planned, records))
 
     customers, customers_added = _merge_customers(star.customers, lines)
     customers = checkpoint(customers)
