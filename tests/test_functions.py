@@ -115,3 +115,29 @@ def test_no_python_in_cleaning_plans(spark):
     df = one_column(spark, ["1"]).select(read_money("v"), year_month(F.col("v")))
     plan = plan_text(df)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_ratio2_matches_exact_decimal_rounding(spark):
+    import decimal
+    import random
+    from decimal import ROUND_HALF_UP
+
+    rng = random.Random(7)
+    rows = []
+    for _ in range(400):
+        n = Decimal(rng.randint(-10**12, 10**12)) / 100
+        d = Decimal(rng.choice([rng.randint(-10**6, 10**6), rng.randint(-10**12, 10**12)])) / 100
+        rows.append((n, d))
+    rows += [(Decimal("0.05"), Decimal("1.00")), (Decimal("-0.05"), Decimal("2.00")), (Decimal("1.00"), Decimal("0.00"))]
+    df = spark.createDataFrame(rows, "n decimal(28,2), d decimal(28,2)")
+    got = [r[0] for r in df.select(ratio2("n", "d")).collect()]
+    for (n, d), value in zip(rows, got):
+        if d == 0:
+            assert value is None
+            continue
+        with decimal.localcontext() as ctx:
+            ctx.prec = 60
+            exact = (abs(n) / abs(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        if (n < 0) != (d < 0):
+            exact = -exact
+        assert value == exact, (n, d, value, exact)
