@@ -25,11 +25,23 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.01, fraction: float = 0.0
     return counts.where(F.col("_n") >= F.lit(total * share)).select(key)
 
 
+# Row counts of lookup sides already counted in this process, by plan. A stale count
+# could only change the choice between broadcast and shuffle, never the result.
+_COUNTED: dict[int, int] = {}
+
+
+def lookup_size(lookup: DataFrame) -> int:
+    key = lookup.semanticHash()
+    if key not in _COUNTED:
+        _COUNTED[key] = lookup.count()
+    return _COUNTED[key]
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left",
                 lookup_rows: int | None = None) -> DataFrame:
     """Join ``facts`` to ``lookup`` (unique on ``key``), broadcasting it only when small."""
     limit = broadcast_row_limit(facts.sparkSession)
-    rows = lookup.count() if lookup_rows is None else lookup_rows
+    rows = lookup_size(lookup) if lookup_rows is None else lookup_rows
     if rows <= limit:
         return facts.join(F.broadcast(lookup), key, how)
     hot = F.broadcast(hot_keys(facts, key))
