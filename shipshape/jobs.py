@@ -442,12 +442,12 @@ def streaming_monthly_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
         return read_star(spark, target)
 
     stream = feed_stream.read_feed_stream(spark, source_dir, "order_drops.parquet")
-    landing_stream.scorecard_stream(spark, stream, load, views.executive_kpis,
+    landing_stream.scorecard_stream(spark, stream, load, target, f"{folder}/partials",
                                     f"{folder}/scorecard", f"{folder}/checkpoint")
     if store.current_snapshot(spark, target) is None:
         load(drops_for(spark, source_dir).limit(0))
-        views.executive_kpis(read_star(spark, target)).write.mode("overwrite") \
-            .parquet(f"{folder}/scorecard")
+        partials = landing_stream.refresh_partials(spark, target, f"{folder}/partials")
+        views.scorecard(partials).write.mode("overwrite").parquet(f"{folder}/scorecard")
     return spark.read.parquet(f"{folder}/scorecard").orderBy(F.asc_nulls_last("year_month"))
 
 

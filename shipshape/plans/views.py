@@ -57,14 +57,31 @@ def _per_customer(joined: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def executive_kpis(star: Star) -> DataFrame:
-    """Monthly scorecard: orders, customers, units, revenue, profit, average, margin, delivery."""
-    facts = dated(star.orders).select("order_id", "customer_id", "year_month", "order_quantity",
-                                      "sales", "profit_per_order")
-    ship = star.shipping_details.select("order_id", "late_delivery_risk")
-    partial = _per_customer(with_shipping(facts, ship), ["year_month"])
+def monthly_partials(orders: DataFrame, shipping: DataFrame) -> DataFrame:
+    """Scorecard partial sums per (year_month, customer_id) for dated facts.
+
+    Facts of different loads are disjoint, so partials of separate loads add up;
+    regrouping them by (year_month, customer_id) before ``scorecard`` merges them.
+    """
+    facts = dated(orders).select("order_id", "customer_id", "year_month", "order_quantity",
+                                 "sales", "profit_per_order")
+    ship = shipping.select("order_id", "late_delivery_risk")
+    return _per_customer(with_shipping(facts, ship), ["year_month"])
+
+
+PARTIAL_SUMS = ["_orders", "_units", "_sales", "_sales_n", "_profit", "_late", "_on_time", "_rows"]
+
+
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """One partial row per (year_month, customer_id) from partials of several loads."""
+    return partials.groupBy("year_month", "customer_id").agg(
+        *[F.sum(c).alias(c) for c in PARTIAL_SUMS])
+
+
+def scorecard(partials: DataFrame) -> DataFrame:
+    """The monthly scorecard from partial sums with one row per (year_month, customer_id)."""
     return (
-        partial.groupBy("year_month")
+        partials.groupBy("year_month")
         .agg(
             F.sum("_orders").alias("total_orders"),
             F.count("customer_id").alias("unique_customers"),
@@ -80,6 +97,11 @@ def executive_kpis(star: Star) -> DataFrame:
     )
 
 
+def executive_kpis(star: Star) -> DataFrame:
+    """Monthly scorecard: orders, customers, units, revenue, profit, average, margin, delivery."""
+    return scorecard(monthly_partials(star.orders, star.shipping_details))
+
+
 def delivery_performance(star: Star) -> DataFrame:
     """One row per shipped fact with geography, shipping fields, delay and late label."""
     facts = star.orders.select("order_id", "order_date", "market", "order_region",

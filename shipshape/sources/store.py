@@ -249,6 +249,17 @@ def compact_star(spark: SparkSession, target: str) -> list[str]:
     return split
 
 
+def table_folders(spark: SparkSession, target: str, name: str) -> list[tuple[str, int | None]]:
+    """The folders (with bucket counts) that make up a table of the current snapshot."""
+    return _folders(read_manifest(spark, target) or [], name)
+
+
+def read_table_folders(spark: SparkSession, folders: list[tuple[str, int | None]], name: str) -> DataFrame:
+    """Some folders of a star table, read as that table (without its load timestamp)."""
+    df = _read(spark, folders, name)
+    return df.drop("created_at") if name in TABLE_ORDER else df
+
+
 def read_snapshot_table(spark: SparkSession, target: str, name: str) -> DataFrame | None:
     """An extra table of the current snapshot below ``target``, or None when absent."""
     manifest = read_manifest(spark, target)

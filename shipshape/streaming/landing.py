@@ -1,11 +1,14 @@
 """Keep the monthly scorecard current while delivered files arrive in the landing folder.
 
 The landing folder is read as a file stream. Each micro-batch of new files is
-loaded into the star with the incremental rules (duplicates skipped, ids kept),
-then the scorecard is recomputed from the new star and stored. The stream's
-checkpoint records which files were seen, and the star's load log records which
-were loaded, so a restart resumes with the next unseen file and a replayed batch
-loads nothing twice.
+loaded into the star with the incremental rules (duplicates skipped, ids kept).
+The scorecard is kept as partial sums per (month, customer): after a load, only
+the fact folders not yet covered are aggregated and appended as a new partials
+folder, and the scorecard is recomputed from the partials, not from the facts.
+The partials' manifest lists the fact folders it covers and is replaced only
+after the new folder is written, so a replayed batch adds nothing twice; the
+stream's checkpoint and the star's load log make a restart resume with the next
+unseen file.
 """
 
 from __future__ import annotations
@@ -15,17 +18,45 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shipshape.operators.star import Star
+from shipshape.plans import views
+from shipshape.sources import store
+
+
+def refresh_partials(spark: SparkSession, star_target: str, partials_target: str) -> DataFrame:
+    """Cover every fact folder of the star with partial sums; returns the merged partials."""
+    manifest = store.read_manifest(spark, partials_target) or []
+    covered = {path for name, path, _ in manifest if name == "covered"}
+    orders = store.table_folders(spark, star_target, "orders")
+    shipping = store.table_folders(spark, star_target, "shipping_details")
+    new_orders = [f for f in orders if f[0] not in covered]
+    if new_orders:
+        # Shipping rows are written by the same load as their facts, so the facts
+        # of uncovered folders find their shipping rows in uncovered folders.
+        new_ship = [f for f in shipping if f[0] not in covered] or shipping
+        delta = views.monthly_partials(store.read_table_folders(spark, new_orders, "orders"),
+                                       store.read_table_folders(spark, new_ship, "shipping_details"))
+        folder = f"{partials_target.rstrip('/')}/{store.new_snapshot_name()}"
+        delta.write.mode("error").parquet(folder)
+        manifest = manifest + [("partials", folder, None)] \
+            + [("covered", path, None) for path, _ in new_orders] \
+            + [("covered", path, None) for path, _ in shipping if path not in covered]
+        store.set_current(spark, partials_target, manifest)
+    parts = [spark.read.parquet(path) for name, path, _ in manifest if name == "partials"]
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merged.unionByName(part)
+    return views.merge_partials(merged)
 
 
 def scorecard_stream(spark: SparkSession, drops_stream: DataFrame,
-                     load: Callable[[DataFrame], Star],
-                     scorecard: Callable[[Star], DataFrame],
+                     load: Callable[[DataFrame], Star], star_target: str, partials_target: str,
                      output: str, checkpoint: str) -> None:
     """Run the stream to the end of the available files, storing the scorecard after each batch."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        star = load(batch)
-        scorecard(star).write.mode("overwrite").parquet(output)
+        load(batch)
+        partials = refresh_partials(spark, star_target, partials_target)
+        views.scorecard(partials).write.mode("overwrite").parquet(output)
 
     query = (drops_stream.writeStream.foreachBatch(apply)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
