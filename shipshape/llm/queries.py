@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipshape.llm import chat, language, mixing, near_duplicates, packing, repeated_text, token_files
+from shipshape.llm import chat, language, licenses, mixing, near_duplicates, packing, repeated_text, token_files
 from shipshape.llm.tables import new_folder, read_table
 from shipshape.llm.tokens import BYTE_BPE, WORD_BPE, tokenizer_path
 
@@ -20,6 +20,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_path(BYTE_BPE))
 
 
+def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licences the documents mention, and where."""
+    return licenses.scan(read_table(spark, folder, "documents"))
+
+
 def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What documents lose when passages of earlier documents are removed."""
     cleaned = repeated_text.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
