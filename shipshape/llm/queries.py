@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipshape.llm import chat, language, licenses, mixing, near_duplicates, packing, repeated_text, token_files
+from shipshape.llm import (
+    chat,
+    language,
+    licenses,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    repeated_text,
+    token_files,
+)
 from shipshape.llm.tables import new_folder, read_table
 from shipshape.llm.tokens import BYTE_BPE, WORD_BPE, tokenizer_path
 
@@ -32,6 +42,15 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
+#: One vector in so many is searched for.
+SEARCHED = 100
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % SEARCHED == 0)
+
+
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as token files in document order and check every document read back."""
     files = token_files.write_token_files(read_table(spark, folder, "documents"), new_folder(spark, "tokens"),
