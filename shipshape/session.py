@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -9,17 +12,25 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs keep their intermediate tables and stream checkpoints below it, so it must
-    be reliable storage visible to every executor. Raises when it is not set.
+    be reliable storage visible to every executor. A session that runs in one local
+    process gets a temporary folder when none is set; any other session raises.
     """
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = context.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        path = spark.conf.get("spark.checkpoint.dir", None)
+        if not path:
+            if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+                raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+            path = tempfile.mkdtemp(prefix="shipshape-work-")
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder below the checkpoint folder for this library's stored tables."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    shared = checkpoint_dir(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None) or shared
     return "/".join([root.rstrip("/"), "shipshape", *parts])
 
 
