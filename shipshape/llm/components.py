@@ -20,22 +20,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .where("a <> b").distinct(), "edges")
-    before = None
     while True:
         # Larger neighbours of every node go to the smallest node around it.
         both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.where("a <> b").distinct()
         # Smaller neighbours, and the node itself, go to the smallest of them.
         lowest = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(lowest, "a").select(F.explode(F.array(F.col("b"), F.col("a"))).alias("a"),
-                                               F.col("m").alias("b")).where("a <> b").distinct()
-        new = stored(small, "edges")
-        mark = new.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        edges = new
-        if mark == before:
+        small = large.join(lowest, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
+        edges = stored(small.where("a <> b").distinct(), "edges")
+        # Stars are left when no node has two links down, or links both down and up.
+        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).union(
+            edges.select("b", F.lit(0), F.lit(1)))
+        links = ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+        if not links.where("down + up > 1").limit(1).count():
             break
-        before = mark
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select(F.col("b"), F.col("b")).distinct())

@@ -41,7 +41,7 @@ LEAF = 50
 #: A node that keeps this share of its parent holds similar documents.
 DENSE = 0.5
 #: Documents of one confirming task, and documents that all blocks of a cluster share.
-BLOCK = 400
+BLOCK = 1000
 COMMON = 8
 
 
@@ -135,22 +135,49 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: int = 0) -> Iterator[pa
         yield pa.Table.from_batches(held)
 
 
-def _compare_leaves(leaves: DataFrame, least_alike: float) -> DataFrame:
-    """Pairs of each small node's documents that share enough minwise tokens."""
+def least_alike(similarity: float) -> float:
+    """The share of equal tokens to ask for: four standard deviations below ``similarity``."""
+    return similarity - 4 * (similarity * (1 - similarity) / TOKENS) ** 0.5
+
+
+class _Groups:
+    """Union-find over document ids; the smallest id names a group."""
+
+    def __init__(self):
+        self.above: dict[int, int] = {}
+
+    def of(self, x: int) -> int:
+        root = x
+        while (up := self.above.get(root, root)) != root:
+            root = up
+        while x != root:
+            self.above[x], x = root, self.above[x]
+        return root
+
+    def join(self, x: int, y: int) -> None:
+        x, y = sorted((self.of(x), self.of(y)))
+        if x != y:
+            self.above[y] = x
+
+
+def _compare_leaves(leaves: DataFrame, share: float) -> DataFrame:
+    """Links (a, b) that connect each small node's documents with ``share`` of their tokens alike."""
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
             node = table.column("node").to_numpy()
             doc = table.column("doc").to_numpy()
             tokens = np.frombuffer(b"".join(table.column("tokens").to_pylist()), np.uint32).reshape(-1, TOKENS)
-            pairs: set[tuple[int, int]] = set()
+            groups = _Groups()
             for k in range(1, LEAF):
                 at = np.flatnonzero(node[k:] == node[:-k])
                 if not len(at):
                     break
                 for part in np.array_split(at, len(at) // 20_000 + 1):
-                    alike = (tokens[part] == tokens[part + k]).sum(axis=1) >= least_alike * TOKENS
-                    pairs.update(zip(doc[part[alike]].tolist(), doc[part[alike] + k].tolist(), strict=True))
-            a, b = zip(*pairs, strict=True) if pairs else ((), ())
+                    alike = (tokens[part] == tokens[part + k]).sum(axis=1) >= share * TOKENS
+                    for x, y in zip(doc[part[alike]].tolist(), doc[part[alike] + k].tolist(), strict=True):
+                        groups.join(x, y)
+            a = list(groups.above)
+            b = [groups.of(x) for x in a]
             yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
     return (leaves.select("node", "doc", "tokens").repartition("node").sortWithinPartitions("node")
@@ -159,15 +186,13 @@ def _compare_leaves(leaves: DataFrame, least_alike: float) -> DataFrame:
 
 def candidate_clusters(sets: DataFrame, similarity: float) -> DataFrame:
     """Clusters (node, component) of ``sets`` (doc, tokens) that the trees bring together."""
-    # Four standard deviations of the estimate below the limit.
-    least_alike = similarity - 4 * (similarity * (1 - similarity) / TOKENS) ** 0.5
     everything = sets.count()
     roots = sets.select("doc", "tokens", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(TREES).cast("long"))).alias("node"))
     level, found = _branch(roots, F.lit(everything)), None
     while True:
         level = stored(level.join(sets, "doc"), "tree-level")
         dense = (F.col("size") > LEAF) & (F.col("size") >= F.col("above") * DENSE)
-        pairs = _compare_leaves(level.where(F.col("size") <= LEAF), least_alike)
+        pairs = _compare_leaves(level.where(F.col("size") <= LEAF), least_alike(similarity))
         heads = level.where(dense).groupBy("node").agg(F.min("doc").alias("b"))
         kept = level.where(dense).select("node", F.col("doc").alias("a")).join(heads, "node").select("a", "b")
         found = pairs.union(kept) if found is None else found.union(pairs).union(kept)
@@ -177,30 +202,12 @@ def candidate_clusters(sets: DataFrame, similarity: float) -> DataFrame:
         level = _branch(large, F.col("size"))
 
 
-class _Groups:
-    """Union-find over document ids; the smallest id names a group."""
-
-    def __init__(self):
-        self.above: dict[int, int] = {}
-
-    def of(self, x: int) -> int:
-        root = x
-        while (up := self.above.get(root, root)) != root:
-            root = up
-        while x != root:
-            self.above[x], x = root, self.above[x]
-        return root
-
-    def join(self, x: int, y: int) -> None:
-        x, y = sorted((self.of(x), self.of(y)))
-        self.above[y] = x
-
-
 def _confirm(rows: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) between the documents of each block that connect what is linked there.
 
     ``rows`` has block, doc, label (a group it is known to belong to) and text. All
-    pairs are compared on their full sets unless links found before connect them.
+    pairs alike in enough tokens are compared on their full sets, unless links found
+    before connect them.
     """
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
@@ -220,25 +227,18 @@ def _confirm(rows: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _links(part: pa.Table, codes: WordCodes, words: int, percent: int) -> list[tuple[int, int]]:
-    groups, members, links = _Groups(), {}, []
-    for doc, label, text in zip(*(part.column(c).to_pylist() for c in ("doc", "label", "text")), strict=True):
-        own = shingle_codes(text, codes, words)
-        home = groups.of(label)
-        for other in list(members):
-            if other == home or other not in members:
-                continue
-            for theirs in reversed(members[other]):
-                if 100 * min(len(own), len(theirs)) < percent * max(len(own), len(theirs)):
-                    continue
-                shared = len(np.intersect1d(own, theirs, assume_unique=True))
-                if 100 * shared >= percent * (len(own) + len(theirs) - shared):
-                    links.append((doc, other))
-                    groups.join(home, other)
-                    merged = members.pop(home, []) + members.pop(other)
-                    home = groups.of(home)
-                    members[home] = merged
-                    break
-        members.setdefault(home, []).append(own)
+    docs, labels, texts = (part.column(c).to_pylist() for c in ("doc", "label", "text"))
+    sets = [shingle_codes(text, codes, words) for text in texts]
+    tokens = np.frombuffer(b"".join(map(minwise_tokens, sets)), np.uint32).reshape(-1, TOKENS)
+    groups, links = _Groups(), []
+    for i, own in enumerate(sets):
+        alike = (tokens[:i] == tokens[i]).sum(axis=1) >= least_alike(percent / 100) * TOKENS
+        for j in np.flatnonzero(alike).tolist():
+            if groups.of(labels[i]) != groups.of(labels[j]):
+                shared = len(np.intersect1d(own, sets[j], assume_unique=True))
+                if 100 * shared >= percent * (len(own) + len(sets[j]) - shared):
+                    links.append((docs[i], docs[j]))
+                    groups.join(labels[i], labels[j])
     return links
 
 
@@ -299,7 +299,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
 
     sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string"))
-    grouped = stored(texts.join(clusters.join(sizes, "component"), texts["doc"] == clusters["node"]).select(
+    # The clusters grow with the corpus, so they are never broadcast to the texts.
+    grouped = stored(texts.join(clusters.join(sizes, "component").hint("merge"), texts["doc"] == clusters["node"]).select(
         F.col("component").alias("cluster"), "blocks", "doc", "text"), "clustered")
     links = _confirm(grouped.where("blocks = 1").select(F.col("cluster").alias("block"), "doc",
                                                         F.col("doc").alias("label"), "text"), words, percent)
