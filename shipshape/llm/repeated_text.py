@@ -80,20 +80,22 @@ def _pieces(ids: np.ndarray, texts: list[str], codes: WordCodes) -> dict[str, np
 
     data = edges.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :CODE].tobytes()
     ends = (begins + sizes) * CODE
-    packed = [None if done else data[a:b] for done, a, b in
-              zip(settled.tolist(), (begins * CODE).tolist(), ends.tolist(), strict=True)]
     offset = place - first_word[owner]
+    origin = np.rec.fromarrays([ids[owner[source]], offset[source], sizes], dtype=_ORIGIN).tobytes()
+    size = _ORIGIN.itemsize
+    packed = [origin[k * size:k * size + size] if done else data[a:b] for k, (done, a, b) in
+              enumerate(zip(settled.tolist(), (begins * CODE).tolist(), ends.tolist(), strict=True))]
+    spot = offset << 16 | np.array(tags)[owner]
     return {
         # Settled pieces only pass through, so they spread by document instead of by anchor.
         "anchor": np.where(settled, scramble(ids[owner].astype(np.uint64)), anchors).view(np.int64),
-        "doc_id": ids[owner], "tag": np.array(tags)[owner].astype(np.int32), "start": offset.astype(np.int32),
-        "windows": sizes.astype(np.int32), "edges": packed,
-        "source_id": np.where(settled, ids[owner[source]], 0),
-        "source_start": np.where(settled, offset[source], 0).astype(np.int32)}
+        "doc_id": ids[owner], "spot": np.where(settled, ~spot, spot), "edges": packed}
 
 
-_PIECES = ("anchor long, doc_id long, tag int, start int, windows int, edges binary, source_id long, "
-           "source_start int")
+#: What a settled piece carries instead of its edges: source document, start there, windows.
+_ORIGIN = np.dtype([("source_id", "<i8"), ("source_start", "<i4"), ("windows", "<i4")])
+#: A spot is a piece's first word and its text's tag, complemented once the piece is settled.
+_PIECES = "anchor long, doc_id long, spot long, edges binary"
 _REPEATS = "doc_id long, tag int, start int, windows int, source_id long, source_start int"
 
 
@@ -108,41 +110,43 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, texts in in_slices(batch.column(1).to_pylist(), 8_000_000):
             found = _pieces(ids[first:first + len(texts)], texts, codes)
             if found:
-                yield pa.record_batch([pa.array(found[c], pa.binary()) if c == "edges" else pa.array(found[c])
+                yield pa.record_batch([pa.array(found[c], pa.binary() if c == "edges" else pa.int64())
                                        for c in _names(_PIECES)], names=_names(_PIECES))
 
 
 def _match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated windows of pieces sorted by anchor and document: the first to show an edge is its source."""
     anchor, first = None, {}
-    names = _names(_REPEATS)
     for batch in batches:
-        anchors = batch.column(0).to_numpy()
-        settled = batch.column(5).is_null().to_numpy(zero_copy_only=False)
+        anchors, doc_id, spots = (batch.column(k).to_numpy() for k in range(3))
+        settled = spots < 0
         again = anchors[1:] == anchors[:-1]
         alone = ~(np.append(again, True) | np.insert(again, 0, len(anchors) > 0 and anchors[0] == anchor))
         at = np.flatnonzero(~(alone | settled))
         rows = []
-        part = batch.take(pa.array(at))
-        for key, doc, tag, start, edges in zip(*(part.column(k).to_pylist() for k in (0, 1, 2, 3, 5)), strict=True):
+        for key, doc, spot, edges in zip(anchors[at].tolist(), doc_id[at].tolist(), spots[at].tolist(),
+                                         batch.column(3).take(pa.array(at)).to_pylist(), strict=True):
             if key != anchor:
                 anchor, first = key, {}
             last = None
             for k in range(0, len(edges), CODE):
-                place = start + k // CODE
+                place = (spot >> 16) + k // CODE
                 source, where = first.setdefault(edges[k:k + CODE], (doc, place))
                 if source >= doc:
                     last = None
                 elif last and last[4] == source and last[5] + last[3] == where:
                     last[3] += 1
                 else:
-                    last = [doc, tag, place, 1, source, where]
+                    last = [doc, spot & 0xFFFF, place, 1, source, where]
                     rows.append(last)
-        known = batch.filter(pa.array(settled)).select(names)
-        yield known
-        if rows:
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), known.schema.types,
-                                                                 strict=True)], names=names)
+        origin = np.frombuffer(b"".join(batch.column(3).filter(pa.array(settled)).to_pylist()), _ORIGIN)
+        spot = ~spots[settled]
+        known = [doc_id[settled], spot & 0xFFFF, spot >> 16, origin["windows"], origin["source_id"],
+                 origin["source_start"]]
+        found = zip(*rows, strict=True) if rows else [[]] * len(known)
+        yield pa.record_batch([pa.array(np.concatenate([a, np.array(b, dtype=np.int64)]).astype(t))
+                               for a, b, t in zip(known, found, ("i8", "i4", "i4", "i4", "i8", "i4"), strict=True)],
+                              names=_names(_REPEATS))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -153,7 +157,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     source_id and source_start. The source is the smallest doc_id that has the window.
     """
     pieces = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_cut, _PIECES)
-    met = pieces.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(_match, _REPEATS)
+    met = pieces.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "spot").mapInArrow(_match, _REPEATS)
     # Pieces on one diagonal of a document and its source that touch are one path.
     path = Window.partitionBy("doc_id", "tag", "source_id", F.col("start") - F.col("source_start")).orderBy("start")
     breaks = F.coalesce(F.lag(F.col("start") + F.col("windows")).over(path) != F.col("start"), F.lit(True))
