@@ -47,7 +47,11 @@ def _uniform(code: Column, part: int) -> Column:
 
 
 def _draw(word: Column, log_weight: Column, sample: Column) -> Column:
-    """How early a word is drawn in a sample, above a 32-bit code of what is drawn."""
+    """How early a word is drawn in a sample, above a 32-bit code of what is drawn.
+
+    Null for a null weight, without a condition around it, so that Spark computes the
+    shared parts once.
+    """
     first = F.xxhash64(word, sample)
     second = F.xxhash64(sample, word)
     rate = -F.ln(_uniform(first, 0) * _uniform(first, 1))  # both gamma-distributed with shape 2
@@ -73,8 +77,7 @@ def fingerprints(docs: DataFrame, keys: list[str], text: str = "text") -> DataFr
         *keys, F.col("_w.word").alias("_word"), F.ln(F.col("_w.count").cast("double")).alias("_weight"),
         F.explode(F.sequence(F.lit(0), F.lit(SAMPLES - TOGETHER), F.lit(TOGETHER))).alias("_first"))
     drawn = words.groupBy(*keys, "_first").agg(*[
-        F.min(F.when(F.col("_word").isNotNull(), _draw(F.col("_word"), F.col("_weight"), F.col("_first") + k)))
-        .alias(f"_s{k}") for k in range(TOGETHER)])
+        F.min(_draw(F.col("_word"), F.col("_weight"), F.col("_first") + k)).alias(f"_s{k}") for k in range(TOGETHER)])
     low = [F.coalesce(F.col(f"_s{k}").bitwiseAND(F.lit(0xFFFFFFFF)), F.lit(NOTHING)) for k in range(TOGETHER)]
     parts = drawn.select(*keys, F.struct("_first", F.array(*low).alias("samples")).alias("_part"))
     return parts.groupBy(*keys).agg(
