@@ -360,7 +360,7 @@ def shipment_feed_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     feed_stream.dedup_reports(
         feed_stream.read_feed_stream(spark, source_dir, "shipment_updates.parquet"),
         f"{folder}/table", f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/table")
+    return feed_stream.read_reports(spark, f"{folder}/table").select(*feed_stream.FEED_COLUMNS)
 
 
 def shipment_status_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -383,13 +383,21 @@ def late_report_windows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def shipping_feed_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge current feed states into the shipping table; the merged table is stored."""
+    """Merge current feed states into the shipping table of a working copy of the star.
+
+    The copy's next snapshot holds the merged table, so its views show the carrier's state.
+    """
     states = shipment_status_upsert(spark, source_dir)
     target = ensure_star(spark, source_dir)
     merged = feed_merge.merge_feed_states(read_star(spark, target), states)
     folder = f"{feed_workspace(spark, source_dir)}/merged_shipping"
     merged.write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+    merged = spark.read.parquet(folder)
+    copy = f"{feed_workspace(spark, source_dir)}/star"
+    store.adopt(spark, target, copy)
+    store.append_star(spark, copy, {}, {
+        "shipping_details": feed_merge.merged_shipping(read_star(spark, target), merged)})
+    return merged
 
 
 # -- incremental loads ----------------------------------------------------------------------

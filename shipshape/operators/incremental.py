@@ -46,7 +46,7 @@ from shipshape.operators.star import (
 )
 from shipshape.schema import CUSTOMERS_SCHEMA, EXPORT_COLUMNS, LINE_KEY, PRODUCTS_SCHEMA, SHIPPING_SCHEMA
 from shipshape.session import checkpoint
-from shipshape.sources.drops import aligned, drop_records
+from shipshape.sources.drops import aligned, drop_records, quarantined
 from shipshape.sources.landing import as_staging
 
 LOG_COLUMNS = ["path", "content_hash", "modified_at", "status", "records", "orders_added",
@@ -72,9 +72,9 @@ def _max_id(df: DataFrame, col: str) -> int:
 
 
 def new_records(drops: DataFrame, log: DataFrame | None) -> DataFrame:
-    """Export-shaped records of every delivered file not in the log, parsed once."""
+    """Parsed records of every delivered file not in the log, also malformed ones."""
     files = drops if log is None else drops.join(log.select("path"), "path", "left_anti")
-    return checkpoint(aligned(drop_records(files)))
+    return checkpoint(drop_records(files))
 
 
 def plan_files(drops: DataFrame, log: DataFrame | None, records: DataFrame) -> DataFrame:
@@ -183,7 +183,8 @@ def _merge_products(products: DataFrame, quarantine: DataFrame,
 
 def load_files(star: Star, drops: DataFrame, log: DataFrame | None) -> LoadResult:
     """Apply every delivered file not yet in ``log`` to ``star``."""
-    records = new_records(drops, log)
+    parsed = new_records(drops, log)
+    records = aligned(parsed)
     planned = checkpoint(plan_files(drops, log, records))
     lines = checkpoint(new_lines(drops, planned, records))
 
@@ -233,6 +234,8 @@ def load_files(star: Star, drops: DataFrame, log: DataFrame | None) -> LoadResul
             "shipping_details": shipping.select(*SHIPPING_SCHEMA.fieldNames()),
             "rejected_lines": rejected,
             "fact_lines": accepted.select("order_id", *LINE_KEY),
+            "malformed_records": quarantined(parsed).join(
+                planned.where(F.col("status") == "loaded").select("path"), "path", "left_semi"),
         },
         replaced={
             "customers": customers,

@@ -44,8 +44,14 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left"
     rows = lookup_size(lookup) if lookup_rows is None else lookup_rows
     if rows <= limit:
         return facts.join(F.broadcast(lookup), key, how)
-    hot = F.broadcast(hot_keys(facts, key))
+    # The hot keys are few and fixed once: a lazy sample could differ between its uses.
+    found = hot_keys(facts, key)
+    hot = F.broadcast(facts.sparkSession.createDataFrame(found.collect(), found.schema))
     hot_lookup = F.broadcast(lookup.join(hot, key, "left_semi"))
     hot_part = facts.join(hot, key, "left_semi").join(hot_lookup, key, how)
-    cold_part = facts.join(hot, key, "left_anti").join(lookup, key, how)
-    return hot_part.unionByName(cold_part)
+    keyed = facts.where(F.col(key).isNotNull())
+    joined = hot_part.unionByName(keyed.join(hot, key, "left_anti").join(lookup, key, how))
+    if how != "left":
+        return joined
+    # Rows without a key match nothing, so they skip the shuffle.
+    return joined.unionByName(facts.where(F.col(key).isNull()), allowMissingColumns=True)

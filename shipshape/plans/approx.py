@@ -1,8 +1,7 @@
 """Approximate answers for very large fact tables: distinct counts, quantiles, samples.
 
-Distinct customers per month use HyperLogLog++ sketches (``approx_count_distinct``),
-which merge map-side and never hold a month's customers in one place; months whose
-estimate is small are recounted exactly, which costs little because they are small.
+Distinct customers per month use theta sketches, which merge map-side, never hold a
+month's customers in one place, and are exact for months with few customers.
 Quantiles use the Greenwald-Khanna sketch of ``percentile_approx``, which returns
 actual values. The sample keeps each row independently, deciding from a hash of its
 key and a seed, so reruns pick the same rows whatever the partitioning.
@@ -17,21 +16,16 @@ from shipshape.operators.joins import lookup_join
 from shipshape.operators.star import Star
 from shipshape.plans import views
 
-EXACT_BELOW = 1000
-
-
-def approx_unique_customers_by_month(star: Star, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per month; months with a small estimate are exact."""
-    facts = star.orders.where(F.col("year_month").isNotNull()).select("year_month", "customer_id")
-    estimates = facts.groupBy("year_month").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("_est"))
-    small = estimates.where(F.col("_est") < EXACT_BELOW).select("year_month")
-    # Small months hold few customers each; at most one row per (month, customer) survives.
-    exact = (facts.join(F.broadcast(small), "year_month", "left_semi")
-             .groupBy("year_month").agg(F.countDistinct("customer_id").alias("_exact")))
-    return estimates.join(exact, "year_month", "left").select(
-        "year_month",
-        F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("unique_customers_estimate"))
+def approx_unique_customers_by_month(star: Star, log_entries: int = 15) -> DataFrame:
+    """Estimated distinct customers per month.
+
+    A sketch keeps up to 2^``log_entries`` hashed customers: months with fewer are
+    counted exactly, larger ones with a relative error of about 0.6 %.
+    """
+    facts = star.orders.where(F.col("year_month").isNotNull())
+    sketches = facts.groupBy("year_month").agg(F.theta_sketch_agg("customer_id", log_entries).alias("_s"))
+    return sketches.select(
+        "year_month", F.theta_sketch_estimate("_s").cast("double").alias("unique_customers_estimate"))
 
 
 def approx_sales_quantiles(star: Star, accuracy: int = 10000) -> DataFrame:

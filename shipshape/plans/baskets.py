@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipshape.functions.cleaning import trim_space
+from shipshape.functions.cleaning import is_missing, trim_space
 from shipshape.functions.measures import count_where, pct2, ratio2
 from shipshape.operators.dedupe import distinct_rows
 from shipshape.operators.star import Star
@@ -23,7 +23,7 @@ from shipshape.schema import LINE_KEY
 def order_baskets(staging: DataFrame, star: Star) -> DataFrame:
     """One row per source order number: lines, units, basket value, late lines, all late."""
     numbers = distinct_rows(staging.select(*LINE_KEY, "order_id"), LINE_KEY).select(
-        *LINE_KEY, trim_space("order_id").alias("source_order_id"))
+        *LINE_KEY, F.when(~is_missing("order_id"), trim_space("order_id")).alias("source_order_id"))
     facts = star.orders.select("order_id", "order_quantity", "sales")
     ship = star.shipping_details.select("order_id", "late_delivery_risk")
     lines = (star.fact_lines.join(numbers, LINE_KEY)

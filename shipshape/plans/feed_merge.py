@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shipshape.operators.keys import assign_dense_ids
 from shipshape.operators.star import SHIPPING_FIELDS, Star
+from shipshape.schema import SHIPPING_SCHEMA
 
 
 def merge_feed_states(star: Star, states: DataFrame) -> DataFrame:
@@ -28,3 +30,14 @@ def merge_feed_states(star: Star, states: DataFrame) -> DataFrame:
     fields = [F.when(from_feed, F.col(f"_f_{c}")).otherwise(F.col(f"_s_{c}")).alias(c)
               for c in SHIPPING_FIELDS]
     return joined.select("order_id", source.alias("source"), *fields)
+
+
+def merged_shipping(star: Star, merged: DataFrame) -> DataFrame:
+    """``merged`` as the star's shipping table: rows keep their ids, new ones follow on."""
+    rows = merged.where(F.col("source") != "none").join(
+        star.shipping_details.select("order_id", "shipping_id"), "order_id", "left")
+    last = star.shipping_details.agg(F.max("shipping_id")).first()[0] or 0
+    new = assign_dense_ids(rows.where(F.col("shipping_id").isNull()), ["order_id"], "_rank")
+    new = new.withColumn("shipping_id", F.col("_rank") + F.lit(last))
+    names = SHIPPING_SCHEMA.fieldNames()
+    return rows.where(F.col("shipping_id").isNotNull()).select(*names).union(new.select(*names))

@@ -106,8 +106,11 @@ def _fill_empty(points: DataFrame, centroids: list[list[float]]) -> list[list[fl
 
 
 def kmeans_fixed_point(points: DataFrame, k: int = 4, seed: int = 42,
-                       max_rounds: int = 100) -> tuple[DataFrame, list[list[float]]]:
-    """Cluster ``points`` (customer_id plus FEATURES) to a k-means fixed point."""
+                       max_rounds: int = 1000) -> tuple[DataFrame, list[list[float]]]:
+    """Cluster ``points`` (customer_id plus FEATURES) to a k-means fixed point.
+
+    Raises when the clusters have not settled after ``max_rounds`` rounds.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
@@ -125,6 +128,8 @@ def kmeans_fixed_point(points: DataFrame, k: int = 4, seed: int = 42,
         centroids = updated
         if moved == 0 and _fill_empty(points, centroids) is None:
             break
+    else:
+        raise RuntimeError(f"the clusters did not settle in {max_rounds} rounds")
     return points.select("customer_id", _nearest(centroids).cast("int").alias("cluster")), centroids
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshape.operators.star import Star, build_star
-from shipshape.session import work_dir
+from shipshape.session import file_status, work_dir
 from shipshape.sources.staging import read_staging, table_path
 from shipshape.sources.store import current_snapshot, read_star, write_star
 
@@ -80,8 +80,8 @@ def ensure_star(spark: SparkSession, source_dir: str) -> str:
     return target
 
 
-# Stars already opened in this Python process: (application id, source folder, input
-# files) -> (snapshot, star). Reopening a stored star re-reads seven table footers;
+# Stars already opened in this Python process: (application id, source folder, the input's
+# modification time, size and files) -> (snapshot, star). Reopening a stored star re-reads seven table footers;
 # reusing the DataFrames skips that for every later report of the same session.
 _OPENED: dict[tuple[str, str, tuple[str, ...]], tuple[str, Star]] = {}
 
@@ -95,7 +95,10 @@ def forget(spark: SparkSession, source_dir: str) -> None:
 
 def star_for(spark: SparkSession, source_dir: str) -> Star:
     """The stored star of ``source_dir``'s export, built once and then reused."""
-    files = tuple(sorted(spark.read.parquet(table_path(source_dir, "order_lines")).inputFiles()))
+    path = table_path(source_dir, "order_lines")
+    status = file_status(spark, path)
+    changed = f"{status.getModificationTime()}-{status.getLen()}"
+    files = (changed, *sorted(spark.read.parquet(path).inputFiles()))
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), files)
     if key in _OPENED:
         return _OPENED[key][1]

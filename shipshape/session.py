@@ -34,6 +34,20 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), "shipshape", *parts])
 
 
+def file_status(spark: SparkSession, path: str):
+    """Hadoop's status of a file or folder in any store Spark reads, or None when absent."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(where) if files.exists(where) else None
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies directly in ``folder``; empty when the folder is absent."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(x.getPath().getName() for x in files.listStatus(where)) if files.exists(where) else []
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the reliable checkpoint folder, cutting its lineage."""
     checkpoint_dir(df.sparkSession)

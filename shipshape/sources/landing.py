@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshape.schema import STAGING_SCHEMA
+from shipshape.session import child_names
 from shipshape.sources.drops import read_drop_files
 
 
@@ -26,11 +27,10 @@ def as_staging(records: DataFrame, drops: DataFrame) -> DataFrame:
 
 def append_staging(spark: SparkSession, drops: DataFrame, extension: str) -> DataFrame:
     """Append every delivered file not yet appended to the extension table; returns the extension."""
-    try:
+    fresh = drops
+    if "_SUCCESS" in child_names(spark, extension):
         done = spark.read.parquet(extension).select(F.col("src_file").alias("path")).distinct()
         fresh = drops.join(done, "path", "left_anti")
-    except Exception:
-        fresh = drops
     rows = as_staging(read_drop_files(fresh), fresh)
     rows.write.mode("append").parquet(extension)
     return spark.read.parquet(extension)

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from shipshape.operators.star import Star
 from shipshape.schema import PROFILES, TABLE_ORDER, table_schema
+from shipshape.session import child_names
 
 _POINTER = "_current"
 _EXTRA = ["rejected_lines", "product_quarantine", "fact_lines"]
@@ -45,17 +46,16 @@ def stamp(df: DataFrame, at: _dt.datetime) -> DataFrame:
 
 
 BUCKETED = ("orders", "shipping_details")
-_ROWS_PER_BUCKET = 2_000_000
+_ROWS_PER_BUCKET = 250_000
 
 
 def bucket_count(spark: SparkSession, fact_rows: int) -> int:
-    """Buckets for the fact and shipping tables: about two million facts each, at most
-    the session's shuffle width (or ``spark.shipshape.factBuckets`` when set)."""
+    """Buckets for the fact and shipping tables: about 250,000 facts each, however many
+    that takes (or ``spark.shipshape.factBuckets`` when set)."""
     configured = spark.conf.get("spark.shipshape.factBuckets", None)
     if configured:
         return max(1, int(configured))
-    width = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(width, -(-fact_rows // _ROWS_PER_BUCKET)))
+    return max(1, -(-fact_rows // _ROWS_PER_BUCKET))
 
 
 def _write_table(df: DataFrame, name: str, path: str, stamped_at: _dt.datetime | None,
@@ -144,19 +144,27 @@ def adopt(spark: SparkSession, source: str, target: str) -> None:
 
 
 def set_current(spark: SparkSession, target: str, manifest: list[tuple]) -> None:
-    """Replace the pointer: the folders that make up each table of the current snapshot,
-    with the bucket count of bucketed folders."""
+    """Add a pointer: the folders that make up each table of the current snapshot, with
+    the bucket count of bucketed folders.
+
+    Pointers are numbered and never rewritten. Readers take the newest complete one, so
+    a load that stops while writing leaves the previous snapshot current.
+    """
     rows = [(e[0], e[1], e[2] if len(e) > 2 else None) for e in manifest]
     pointer = spark.createDataFrame(rows, "table_name string, path string, buckets int")
-    pointer.coalesce(1).write.mode("overwrite").parquet(f"{target.rstrip('/')}/{_POINTER}")
+    folder = f"{target.rstrip('/')}/{_POINTER}"
+    number = max([int(n) for n in child_names(spark, folder)], default=0) + 1
+    pointer.coalesce(1).write.mode("error").parquet(f"{folder}/{number:010d}")
 
 
 def read_manifest(spark: SparkSession, target: str) -> list[tuple[str, str, int | None]] | None:
-    try:
-        rows = spark.read.parquet(f"{target.rstrip('/')}/{_POINTER}").collect()
-    except Exception:
-        return None
-    return [(r["table_name"], r["path"], r["buckets"]) for r in rows] or None
+    """The newest complete pointer's rows, or None when no snapshot was ever finished."""
+    folder = f"{target.rstrip('/')}/{_POINTER}"
+    for name in reversed(child_names(spark, folder)):
+        if "_SUCCESS" in child_names(spark, f"{folder}/{name}"):
+            rows = spark.read.parquet(f"{folder}/{name}").collect()
+            return [(r["table_name"], r["path"], r["buckets"]) for r in rows]
+    return None
 
 
 def current_snapshot(spark: SparkSession, target: str) -> list[tuple[str, str]] | None:

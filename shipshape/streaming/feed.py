@@ -4,122 +4,115 @@ The feed repeats some reports (same update_id, same content, same arrival time),
 delivers some late, and lets two reports on one line share a report time. Three
 jobs read it as a stream:
 
-* ``dedup_reports``: passes each report on once (file sink, exactly once through
-  the sink's commit log and the query checkpoint).
-* ``current_states``: keeps the newest report per order line and the number of
-  distinct reports, as a streaming aggregation whose state lives in the checkpoint.
-* ``late_windows``: daily delivered and late counts per shipping mode by event time,
-  ignoring reports more than 30 days late, with a 30-day watermark that retires old
-  windows from state.
-
-Aggregations write their changed rows per micro-batch into a log partitioned by
-batch id; rewriting a batch's partition on replay keeps the sink idempotent, and
-readers take each key's row from the latest batch (merge on read).
+* ``dedup_reports`` stores each report once. Copies share their arrival time, so a new
+  batch is compared with the stored reports of the arrival months it touches, however
+  late it comes.
+* ``current_states`` keeps the newest report and the number of reports per order line.
+* ``late_windows`` keeps daily delivered and late counts per shipping mode by event
+  time, leaving out reports that arrived more than 30 days after they were made.
+
+The last two store partial results of each batch's new reports, which readers merge.
+A batch is written to a folder of its own number, so a replay rewrites the same rows,
+and no state has to fit in memory or expire.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshape.functions.measures import pct2
+from shipshape.session import child_names, file_status
 
 SHIPPING_FIELDS = ["shipping_date", "shipping_mode", "days_for_shipping_real",
                    "days_for_shipment_scheduled", "delivery_status", "late_delivery_risk"]
 FEED_COLUMNS = ["update_id", "order_item_id", "order_id", "reported_at", "ingested_at", *SHIPPING_FIELDS]
 
 
-
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
-def event_time(c: Column | str) -> Column:
-    """A TIMESTAMP_NTZ wall-clock value as an instant on the UTC clock (for watermarks)."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.timestamp_seconds(F.timestamp_diff("SECOND", _epoch(), col))
-
-
-def wall_clock(c: Column | str) -> Column:
-    """Inverse of ``event_time``: the instant's UTC wall clock as TIMESTAMP_NTZ."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.timestamp_add("SECOND", F.unix_seconds(col), _epoch())
-
-
-def read_feed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
+def read_feed_stream(spark: SparkSession, folder: str, table: str = "*.parquet",
                      files_per_batch: int = 1) -> DataFrame:
-    """Parquet feed files arriving in ``folder`` (those matching ``file_glob``) as a stream."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """The Parquet files of ``table`` in ``folder`` as a stream.
+
+    ``table`` is a folder of part files, or a pattern of files that arrive in ``folder``.
+    """
+    status = None if "*" in table else file_status(spark, f"{folder.rstrip('/')}/{table}")
+    if status is not None and status.isDirectory():
+        folder, table = f"{folder.rstrip('/')}/{table}", "*.parquet"
+    schema = spark.read.option("pathGlobFilter", table).parquet(folder).schema
+    return (spark.readStream.schema(schema).option("pathGlobFilter", table)
             .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
 
 
-def distinct_reports(feed: DataFrame, time_col: str = "ingested_at",
-                     lateness: str = "1 hour", keep_event: bool = False) -> DataFrame:
-    """Each update_id once. Copies are identical, so ``time_col`` joins the key and a
-    watermark on it bounds the deduplication state."""
-    out = (feed.withColumn("_event", event_time(time_col))
-           .withWatermark("_event", lateness)
-           .dropDuplicates(["update_id", "_event"]))
-    return out if keep_event else out.drop("_event")
+def read_reports(spark: SparkSession, reports: str) -> DataFrame:
+    """The distinct reports stored below ``reports``, with arrival_month and batch_id."""
+    return spark.read.parquet(reports)
+
 
+def _store_new(batch: DataFrame, batch_id: int, reports: str) -> DataFrame:
+    """Store the batch's reports that no earlier batch holds; returns them."""
+    spark, folder = batch.sparkSession, f"{reports}/batch_id={batch_id}"
+    month = F.coalesce(F.date_format("ingested_at", "yyyy-MM"), F.lit("none"))
+    new = batch.select(*FEED_COLUMNS, month.alias("arrival_month")).dropDuplicates(["update_id"])
+    if any(n.startswith("batch_id=") and int(n[9:]) < batch_id for n in child_names(spark, reports)):
+        stored = read_reports(spark, reports).where(F.col("batch_id") < batch_id)
+        new = new.join(stored.select("arrival_month", "update_id"), ["arrival_month", "update_id"], "left_anti")
+    new.repartition("arrival_month").write.mode("overwrite").partitionBy("arrival_month").parquet(folder)
+    return spark.read.schema(new.schema).parquet(folder)
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+def _run(feed: DataFrame, reports: str, checkpoint: str,
+         then: Callable[[DataFrame, int], None] = lambda new, batch_id: None) -> None:
+    """Run the stream to the end of the available files, handing each batch's new reports on."""
+    query = (feed.writeStream.foreachBatch(lambda batch, i: then(_store_new(batch, i, reports), i))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def dedup_reports(feed: DataFrame, output: str, checkpoint: str) -> None:
     """Append every distinct report to the table at ``output``."""
-    _run(distinct_reports(feed).select(*FEED_COLUMNS).writeStream.format("parquet")
-         .option("path", output).outputMode("append"), checkpoint)
-
+    _run(feed, output, checkpoint)
 
-def _log_batches(log: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
-    return write
 
-
-def latest_by_key(spark: SparkSession, log: str, keys: list[str]) -> DataFrame:
-    """Each key's row from the latest batch of a batch log."""
-    df = spark.read.parquet(log)
-    values = [c for c in df.columns if c not in keys and c != "batch_id"]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+def _newest() -> Column:
+    return F.max(F.struct("reported_at", "update_id", "order_id", *SHIPPING_FIELDS))
 
 
 def current_states(feed: DataFrame, log: str, checkpoint: str) -> None:
     """Upsert, per order line, its newest report (latest reported_at, then larger update_id)."""
-    newest = F.max(F.struct("reported_at", "update_id", "order_id", *SHIPPING_FIELDS))
-    states = distinct_reports(feed).groupBy("order_item_id").agg(
-        newest.alias("_s"), F.count(F.lit(1)).alias("reports"))
-    rows = states.select("order_item_id", "_s.order_id", "_s.update_id", "_s.reported_at",
-                         *[f"_s.{c}" for c in SHIPPING_FIELDS], "reports")
-    _run(rows.writeStream.outputMode("update").foreachBatch(_log_batches(log)), checkpoint)
+    def store(new: DataFrame, batch_id: int) -> None:
+        new.groupBy("order_item_id").agg(_newest().alias("state"), F.count(F.lit(1)).alias("reports")) \
+            .write.mode("overwrite").parquet(f"{log}/states/batch_id={batch_id}")
+
+    _run(feed, f"{log}/reports", checkpoint, store)
 
 
 def read_current_states(spark: SparkSession, log: str) -> DataFrame:
-    return latest_by_key(spark, log, ["order_item_id"]).select(
-        "order_item_id", "order_id", "update_id", "reported_at", *SHIPPING_FIELDS, "reports")
+    merged = spark.read.parquet(f"{log}/states").groupBy("order_item_id").agg(
+        F.max("state").alias("_s"), F.sum("reports").alias("reports"))
+    return merged.select("order_item_id", "_s.order_id", "_s.update_id", "_s.reported_at",
+                         *[f"_s.{c}" for c in SHIPPING_FIELDS], "reports")
 
 
 def late_windows(feed: DataFrame, log: str, checkpoint: str, tolerance_days: int = 30) -> None:
     """Daily delivered and late counts per shipping mode, by report time."""
-    # One watermark per query: report time, which copies share as well.
-    reports = distinct_reports(feed, "reported_at", f"{tolerance_days} days", keep_event=True)
     on_time = F.timestamp_diff("SECOND", F.col("reported_at"), F.col("ingested_at")) \
         <= F.lit(tolerance_days * 86400)
-    delivered = reports.where(on_time & F.col("days_for_shipping_real").isNotNull())
-    counts = delivered.groupBy(F.window("_event", "1 day").alias("_w"), "shipping_mode").agg(
-        F.count(F.lit(1)).alias("delivered"),
-        F.count(F.when(F.col("late_delivery_risk") == 1, F.lit(1))).alias("late"))
-    rows = counts.select(wall_clock("_w.start").alias("window_start"), "shipping_mode",
-                         "delivered", "late")
-    _run(rows.writeStream.outputMode("update").foreachBatch(_log_batches(log)), checkpoint)
+
+    def store(new: DataFrame, batch_id: int) -> None:
+        delivered = new.where(on_time & F.col("days_for_shipping_real").isNotNull())
+        delivered.groupBy(F.date_trunc("day", "reported_at").cast("timestamp_ntz").alias("window_start"),
+                          "shipping_mode").agg(
+            F.count(F.lit(1)).alias("delivered"),
+            F.count(F.when(F.col("late_delivery_risk") == 1, F.lit(1))).alias("late")) \
+            .write.mode("overwrite").parquet(f"{log}/windows/batch_id={batch_id}")
+
+    _run(feed, f"{log}/reports", checkpoint, store)
 
 
 def read_late_windows(spark: SparkSession, log: str) -> DataFrame:
-    latest = latest_by_key(spark, log, ["window_start", "shipping_mode"])
-    return latest.select("window_start", "shipping_mode", "delivered", "late",
+    merged = spark.read.parquet(f"{log}/windows").groupBy("window_start", "shipping_mode").agg(
+        F.sum("delivered").alias("delivered"), F.sum("late").alias("late"))
+    return merged.select("window_start", "shipping_mode", "delivered", "late",
                          pct2("late", "delivered").alias("late_rate_pct"))

@@ -28,6 +28,9 @@ def refresh_partials(spark: SparkSession, star_target: str, partials_target: str
     covered = {path for name, path, _ in manifest if name == "covered"}
     orders = store.table_folders(spark, star_target, "orders")
     shipping = store.table_folders(spark, star_target, "shipping_details")
+    if covered - {path for path, _ in orders + shipping}:
+        # Compaction moved covered rows to new folders: start over from the folders there are.
+        manifest, covered = [], set()
     new_orders = [f for f in orders if f[0] not in covered]
     if new_orders:
         # Shipping rows are written by the same load as their facts, so the facts

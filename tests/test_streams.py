@@ -20,3 +20,18 @@ def test_each_report_once(spark, sf_dir):
     assert reports.count() == reports.select("update_id").distinct().count()
     feed = spark.read.parquet(f"{sf_dir}/shipment_updates.parquet")
     assert reports.count() == feed.select("update_id").distinct().count()
+
+
+FEED_JOBS = ["shipment_feed_dedup", "shipment_status_upsert", "late_report_windows", "shipping_feed_merge"]
+
+
+@pytest.mark.parametrize("name", FEED_JOBS)
+def test_part_files_in_any_order_lose_nothing(spark, sf_dir, tmp_path, name):
+    # The same feed in four part files, the newest reports first.
+    for table in ("order_lines", "order_drops"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{sf_dir}/{table}.parquet")
+    feed = spark.read.parquet(f"{sf_dir}/shipment_updates.parquet")
+    feed.repartitionByRange(4, feed["ingested_at"].desc()).write.parquet(f"{tmp_path}/shipment_updates.parquet")
+    whole = getattr(jobs, name)(spark, sf_dir)
+    parts = getattr(jobs, name)(spark, str(tmp_path))
+    assert rows_of(parts.select(*whole.columns)) == rows_of(whole)
