@@ -264,7 +264,18 @@ def delete_customers(star: star_ops.Star, customer_ids: DataFrame, target: str)
 
     Returns one row per table with rows before, deleted and after.
     """
-    after = integrity.cascade_delete_customers(star, customer_ids)
+    return _store_deletion(star, integrity.cascade_delete_customers(star, customer_ids), target)
+
+
+def delete_products(star: star_ops.Star, product_ids: DataFrame, target: str) -> DataFrame:
+    """Write a snapshot of ``star`` without the given products and everything depending on them.
+
+    Returns one row per table with rows before, deleted and after.
+    """
+    return _store_deletion(star, integrity.cascade_delete_products(star, product_ids), target)
+
+
+def _store_deletion(star: star_ops.Star, after: star_ops.Star, target: str) -> DataFrame:
     write_star(after, target)
     stored = read_star(star.customers.sparkSession, target)
     before = summaries.table_counts(star).withColumnRenamed("row_count", "rows_before")

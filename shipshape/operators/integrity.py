@@ -2,7 +2,7 @@
 
 Parquet tables do not enforce foreign keys or uniqueness, so these rules run as
 jobs: anti-joins find orphans, semi/anti-joins cascade a deletion down the
-customer -> order -> shipping chain, and grouped minima decide which customer keeps
+customer or product -> order -> shipping chain, and grouped minima decide which customer keeps
 a shared e-mail address. Grouping by e-mail folds a heavily shared address (such as
 a masked one) in the map-side partial aggregate, and the join back to customers
 splits such hot addresses off before shuffling.
@@ -10,6 +10,8 @@ splits such hot addresses off before shuffling.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,14 +52,26 @@ def cascade_delete_customers(star: Star, customer_ids: DataFrame) -> Star:
     surviving rows keep their ids.
     """
     doomed = customer_ids.select("customer_id").distinct()
-    customers = star.customers.join(doomed, "customer_id", "left_anti")
-    orders = star.orders.join(doomed, "customer_id", "left_anti")
-    kept_orders = orders.select("order_id")
-    shipping = star.shipping_details.join(kept_orders, "order_id", "left_semi")
-    fact_lines = star.fact_lines.join(kept_orders, "order_id", "left_semi")
-    return Star(customers=customers, products=star.products, orders=orders,
-                shipping_details=shipping, rejected_lines=star.rejected_lines,
-                product_quarantine=star.product_quarantine, fact_lines=fact_lines)
+    return _with_orders(star, star.orders.join(doomed, "customer_id", "left_anti"),
+                        customers=star.customers.join(doomed, "customer_id", "left_anti"))
+
+
+def cascade_delete_products(star: Star, product_ids: DataFrame) -> Star:
+    """The star without the given products, their orders and those orders' shipping rows.
+
+    ``product_ids`` holds a ``product_id`` column. Customers are never removed and
+    surviving rows keep their ids.
+    """
+    doomed = product_ids.select("product_id").distinct()
+    return _with_orders(star, star.orders.join(doomed, "product_id", "left_anti"),
+                        products=star.products.join(doomed, "product_id", "left_anti"))
+
+
+def _with_orders(star: Star, orders: DataFrame, **dimensions: DataFrame) -> Star:
+    """``star`` with other ``dimensions`` and only ``orders``, whose dependent rows stay."""
+    kept = orders.select("order_id")
+    return replace(star, orders=orders, shipping_details=star.shipping_details.join(kept, "order_id", "left_semi"),
+                   fact_lines=star.fact_lines.join(kept, "order_id", "left_semi"), **dimensions)
 
 
 def unique_email_customers(customers: DataFrame) -> DataFrame:

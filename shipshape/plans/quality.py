@@ -76,7 +76,8 @@ def staging_quality_report(staging: DataFrame) -> DataFrame:
 def duplicate_lines_report(staging: DataFrame) -> DataFrame:
     """Order item ids delivered more than once, with copies, positions, files and agreement."""
     key = trim_space(F.col("order_item_id"))
-    content = F.struct(*[F.col(c) for c in EXPORT_COLUMNS])
+    # JSON leaves nulls out, so a missing field and an empty one differ in the digest.
+    content = F.sha2(F.to_json(F.struct(*EXPORT_COLUMNS)), 256)
     grouped = (
         staging.where(~is_missing("order_item_id"))
         .select(key.alias("order_item_id"), *LINE_KEY, content.alias("_content"))
@@ -91,7 +92,7 @@ def duplicate_lines_report(staging: DataFrame) -> DataFrame:
     )
     return grouped.where(F.col("copies") > 1).select(
         "order_item_id", "copies", "positions", "files",
-        F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"),
+        (F.col("_lo") == F.col("_hi")).alias("identical"),
     )
 
 

@@ -46,6 +46,18 @@ def test_cascade_delete_leaves_a_consistent_snapshot(spark, sf_dir):
         assert row["rows_after"] == row["rows_before"] - row["rows_deleted"]
 
 
+def test_deleting_products_removes_their_orders_and_shipping(spark, sf_dir):
+    star = star_for(spark, sf_dir)
+    doomed = star.products.where(F.col("product_id") <= 2).select("product_id")
+    target = tempfile.mkdtemp(prefix="cascade-")
+    report = {r["table_name"]: r["rows_deleted"] for r in jobs.delete_products(star, doomed, target).collect()}
+    sold = star.orders.where(F.col("product_id") <= 2).select("order_id")
+    assert report == {
+        "customers": 0, "products": 2, "orders": sold.count(),
+        "shipping_details": star.shipping_details.join(sold, "order_id", "left_semi").count()}
+    assert integrity.find_orphans(read_star(spark, target)).count() == 0
+
+
 def test_unique_email_profile(spark, sf_dir):
     rows = jobs.unique_email_customers(spark, sf_dir).collect()
     accepted = sorted((r["source_customer_id"], r["customer_id"]) for r in rows if r["accepted"])
