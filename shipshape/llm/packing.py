@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipshape.llm.tokens import WordEncoder, in_slices
+from shipshape.llm.tokens import WordEncoder, in_slices, word_encoder
 
 #: Costs of a cut, in padded positions.
 SENTENCE_CUT = 2
@@ -143,7 +143,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end_id:
     names = [c.split()[0] for c in PIECES.split(", ")]
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer, keeps_space=True)
+        encoder = word_encoder(tokenizer, keeps_space=True)
         packer = _Packer(length, _sentence_ends(encoder, end_id), TaskContext.get().partitionId() << 33)
         end = np.array([end_id], dtype="<u4")
 

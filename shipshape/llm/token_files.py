@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshape.llm.tables import stored
-from shipshape.llm.tokens import WordEncoder, in_slices
+from shipshape.llm.tokens import in_slices, word_encoder
 from shipshape.session import range_partitions
 
 SKIPPABLE_DOCUMENTS = 0x184D2A50
@@ -110,7 +110,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         encoder = end = writer = None
         for batch in batches:
             if writer is None:
-                encoder = WordEncoder(tokenizer, keeps_space=False)
+                encoder = word_encoder(tokenizer, keeps_space=False)
                 end = np.array([end_id], dtype="<u4").tobytes()
                 files, root = pafs.FileSystem.from_uri(folder)
                 files.create_dir(root, recursive=True)

@@ -12,6 +12,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterable
+from functools import lru_cache
 
 import numpy as np
 
@@ -21,6 +22,13 @@ WORD_BPE = "word_bpe_49k.json"
 #: How byte-level BPE splits a text into words.
 BYTE_BPE_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Words whose characters word BPE neither composes nor drops, and how it splits them in lower case.
+_PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+_PLAIN_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|\n|[^a-zß-öø-ÿ0-9\n]+")
+
+#: Marks the end of a word to merge; no plain word holds it.
+WORD_END = "\0"
+
 #: A single space between two visible characters: byte-level BPE never merges across it.
 _SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -37,19 +45,22 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def _byte_merger(tokenizer):
-    """A faster merger of single words over the tokenizer's own vocabulary.
+def _merger(tokenizer, words: str):
+    """A faster merger of single words over the tokenizer's own vocabulary; ``words`` is their pattern.
 
-    The ids of a byte-level vocabulary are in merge order, so its ids are the ranks.
+    The ids of both vocabularies are in merge order, so the ids are the ranks. Word BPE
+    has tokens of their own for the ends of words, which ``WORD_END`` stands for: bytes
+    followed by it have the lowest ranks, so they merge before anything else does.
     """
     import tiktoken
 
     letters = _byte_alphabet()
-    ranks = {bytes(letters[c] for c in token): i
-             for token, i in tokenizer.get_vocab(with_added_tokens=False).items()
-             if all(c in letters for c in token)}
-    ranks.pop(b"<|endoftext|>", None)
-    return tiktoken.Encoding("words", pat_str=BYTE_BPE_WORDS, mergeable_ranks=ranks, special_tokens={})
+    ranks = {}
+    for token, i in tokenizer.get_vocab(with_added_tokens=False).items():
+        body = token.removesuffix("</w>")
+        if token not in ("<|startoftext|>", "<|endoftext|>") and all(c in letters for c in body):
+            ranks[bytes(letters[c] for c in body) + WORD_END.encode() * (body != token)] = i
+    return tiktoken.Encoding("words", pat_str=words, mergeable_ranks=ranks, special_tokens={})
 
 
 class WordEncoder:
@@ -68,7 +79,8 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.keeps_space = keeps_space
-        self.merger = _byte_merger(self.tokenizer) if keeps_space else None
+        self.merger = _merger(self.tokenizer, BYTE_BPE_WORDS if keeps_space else f"[^{WORD_END}]+{WORD_END}")
+        self.line_break = None if keeps_space else self.merger.encode_single_token(f"\n{WORD_END}")
         self.memory = memory
         self.known: dict[str, bytes | None] = {}
         self.heads: dict[str, bytes] = {}
@@ -84,10 +96,7 @@ class WordEncoder:
             self.heads.clear()
         new = set().union(*texts).difference(self.known)
         if not self.keeps_space:
-            self.known[""] = b""
-            new.discard("")
-            words = list(new)
-            self.known.update(zip(words, self._whole(words), strict=True))
+            self._learn_parted(new)
             return
         # Next to other white space a space may merge with it; None marks such words.
         plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
@@ -95,6 +104,20 @@ class WordEncoder:
         merge = self.merger.encode_ordinary
         self.known.update((w, array("I", merge(" " + w)).tobytes()) for w in plain)
 
+    def _learn_parted(self, new: set[str]) -> None:
+        """Learn words that word BPE splits further."""
+        self.known[""] = b""
+        new.discard("")
+        plain = [w for w in new if _PLAIN.fullmatch(w)]
+        other = list(new.difference(plain))
+        self.known.update(zip(other, self._whole(other), strict=True))
+        # All words are merged in one call, line breaks between them.
+        parts = _PLAIN_PARTS.findall("".join(f"{w}\n" for w in plain).lower())
+        ids = np.array(self.merger.encode_ordinary("".join(f"{p}{WORD_END}" for p in parts)), dtype="<u4")
+        ends = np.flatnonzero(ids == self.line_break) * 4
+        data = ids.tobytes()
+        self.known.update((w, data[a:b]) for w, a, b in zip(plain, [0, *(ends + 4).tolist()], ends.tolist(), strict=False))
+
     def _head(self, word: str) -> bytes:
         if word not in self.heads:
             self.heads[word] = self._whole([word])[0]
@@ -124,6 +147,12 @@ class WordEncoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str, keeps_space: bool) -> WordEncoder:
+    """The process's encoder for a tokenizer file; later tasks go on with the words it knows."""
+    return WordEncoder(path, keeps_space)
+
+
 def in_slices(texts: list[str | None], characters: int = 2_000_000) -> Iterable[tuple[int, list[str]]]:
     """(first index, texts) slices of about ``characters`` each; null texts become empty."""
     start, held, size = 0, [], 0

@@ -66,6 +66,7 @@ def test_word_by_word_ids_equal_whole_texts(rows, name, keeps_space):
     encoder = WordEncoder(tokenizer_path(name), keeps_space, memory=50)
     rng = np.random.default_rng(0)
     texts = [r[1] or "" for r in rows] + ["".join(rng.choice(list(" \n\tab'1.é\x85　"), 30)) for _ in range(300)]
+    texts += ["".join(rng.choice(list("AeRSt'd!?9ßÀ× \0"), 40)) for _ in range(300)]
     whole = [np.array(x.ids, dtype="<u4").tobytes()
              for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert encoder.encode(texts) == whole
