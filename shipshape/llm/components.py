@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from shipshape.llm.tables import stored
 
 
+def _join_hubs(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Join ``nodes`` to ``edges`` by ``a``, where one node may have most of the edges.
+
+    ``nodes`` comes from a grouping by ``a``. Joining by a second key as well makes Spark
+    shuffle both sides for the join alone, and only then can it split a hub's edges.
+    """
+    again = F.xxhash64("a").alias("_a")
+    return edges.select("*", again).join(nodes.select("*", again), ["a", "_a"]).drop("_a")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node each node of ``edges`` (a long, b long) can reach.
 
@@ -24,10 +34,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Larger neighbours of every node go to the smallest node around it.
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = _join_hubs(both.where("b > a"), least).select(F.col("b").alias("a"), F.col("m").alias("b"))
         # Smaller neighbours, and the node itself, go to the smallest of them.
         lowest = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(lowest, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
+        small = _join_hubs(large, lowest).select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
         edges = stored(small.where("a <> b").distinct(), "edges")
         # Stars are left when no node has two links down, or links both down and up.
         ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).union(
