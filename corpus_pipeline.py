@@ -20,8 +20,15 @@ from shipshape.llm.tokens import BYTE_BPE, tokenizer_path
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognisable language, and name it where it is missing."""
-    labelled = identify(docs, fit(labelled_sample(docs)))
+    """Drop documents without a recognisable language, and name it where it is missing.
+
+    Where no document names its language there is none to learn: documents with a letter
+    stay, and their language stays missing.
+    """
+    model = fit(labelled_sample(docs))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    labelled = identify(docs, model)
     return labelled.where(F.col("lang_pred") != UNKNOWN).withColumn(
         "lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 

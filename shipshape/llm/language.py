@@ -170,9 +170,9 @@ def fit(texts: list[tuple[str, str]], epochs: int = 4, batch: int = 64, seed: in
 def labelled_sample(docs: DataFrame, rows: int = 400, seed: int = 1) -> list[tuple[str, str]]:
     """At most ``rows`` (language, text) pairs of every language of ``docs`` (lang, text).
 
-    Chosen by a hash of the text, so runs agree.
+    Chosen by a hash of the text, so runs agree. ``und`` names no language.
     """
-    named = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
+    named = docs.where((F.col("lang") != UNKNOWN) & F.col("text").isNotNull()).select("lang", "text")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(seed), "text"), "text"))
     sample = named.withColumn("_place", place).where(F.col("_place") <= rows)
     return sorted((r["lang"], r["text"]) for r in sample.select("lang", "text").toLocalIterator())
