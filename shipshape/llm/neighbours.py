@@ -1,10 +1,11 @@
 """Approximate nearest neighbours by a forest of random-projection trees.
 
 Every tree splits the space at hyperplanes halfway between two random vectors of a
-bounded sample. A query descends all trees with one priority queue: the branch whose
-hyperplane is least far on the wrong side comes next, whichever tree it belongs to,
-until enough sampled vectors lie in the leaves reached. Every vector of the table that
-falls into one of these leaves is then compared exactly.
+bounded sample, which holds a vector once however often the table repeats it. A query
+descends all trees with one priority queue: the branch whose hyperplane is least far on
+the wrong side comes next, whichever tree it belongs to, until enough sampled vectors
+lie in the leaves reached. Every vector of the table that falls into one of these leaves
+is then compared exactly.
 
 Queries go in blocks of a fixed size to all partitions of the vectors; a partition
 returns only its best candidates of each query, so vectors are never shuffled.
@@ -50,7 +51,7 @@ class Tree:
 
 
 def grow(sample: np.ndarray, leaf: int, rng: np.random.Generator) -> Tree:
-    """A tree whose leaves hold at most ``leaf`` vectors of the sample, or equal ones."""
+    """A tree whose leaves hold at most ``leaf`` of the distinct vectors, or ones that no plane parts well."""
     normals, offsets, children, sizes = [], [], [], []
     waiting = [(np.arange(len(sample)), None)]
     while waiting:
@@ -180,7 +181,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, trees: int = 12, l
     """The ``k`` nearest other vectors, by Euclidean distance, of each row where ``queries`` holds.
 
     ``vectors`` has vec_id and embedding (equally long arrays). The trees grow on at
-    most about ``sample_rows`` vectors chosen by a hash of their id; every vector is
+    most about ``sample_rows`` distinct vectors chosen by a hash; every vector is
     searched. ``searched`` is the share of the sample that the leaves reached by a
     query hold, which trades time for recall. Returns query_id, rank (from 1), vec_id
     and score, the distance in double precision, ties by smaller vec_id. Vectors that
@@ -190,18 +191,20 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, trees: int = 12, l
     spark = vectors.sparkSession
     usable = vectors.select(F.col("vec_id").cast("long"), F.col("embedding"), F.coalesce(queries, F.lit(False))
                             .alias("_asked")).where(F.col("vec_id").isNotNull() & _usable(F.col("embedding")))
-    count, asked = usable.agg(F.count(F.lit(1)), F.count(F.when(F.col("_asked"), 1))).first()
+    count, asked = usable.agg(F.approx_count_distinct(F.xxhash64("embedding")),
+                              F.count(F.when(F.col("_asked"), 1))).first()
     if not asked:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    part = lambda salt: F.pmod(F.xxhash64(F.lit(salt), "vec_id"), F.lit(1 << 30)) / float(1 << 30)
-    sample = usable.where(part(seed) < sample_rows / count).select("embedding").toPandas()["embedding"]
-    points = np.array(sample.tolist() or [[0.0]], dtype=np.float32)
+    part = lambda salt, of: F.pmod(F.xxhash64(F.lit(salt), of), F.lit(1 << 30)) / float(1 << 30)
+    # Copies of one vector would fill leaves that cannot be split and use up the search.
+    sample = usable.where(part(seed, "embedding") < sample_rows / count).select("embedding").distinct().toPandas()
+    points = np.unique(np.array(sample["embedding"].tolist() or [[0.0]], dtype=np.float32), axis=0)
     rng = np.random.default_rng(seed)
     forest = [grow(points, leaf, rng) for _ in range(trees)]
     blocks = -(-asked // block)
     found = None
     for b in range(blocks):
-        inside = (part(seed + 1) >= b / blocks) & (part(seed + 1) < (b + 1) / blocks)
+        inside = (part(seed + 1, "vec_id") >= b / blocks) & (part(seed + 1, "vec_id") < (b + 1) / blocks)
         rows = usable.where(F.col("_asked") & inside).select("vec_id", "embedding").distinct().toPandas()
         if len(rows):
             some = _search_block(usable.select("vec_id", "embedding"), forest, rows["vec_id"].to_numpy(),
