@@ -6,11 +6,15 @@ to the next. Forward-backward turns both into a probability of every language fo
 every word, so texts that switch languages are labelled piece by piece. A document's
 language is the one with the largest mean probability.
 
+Text in scripts without spaces is cut into short pieces that each count as a word, and so
+are words too long for their features to cover every letter.
+
 Word lists, feature weights and transitions are learned from labelled documents.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -28,6 +32,8 @@ UNKNOWN = "und"
 #: Size of the hashed feature space, and features of a word at most.
 FEATURES = 1 << 15
 PER_WORD = 24
+#: Letters of a word whose features all fit: six affixes, a word list and a trigram for each letter.
+LONGEST = PER_WORD - 7
 #: The chain restarts after so many words, which bounds memory for any text length.
 CHAIN = 256
 
@@ -36,9 +42,25 @@ def _hashed(name: str) -> int:
     return 1 + crc32(name.encode("utf-8", "surrogatepass")) % (FEATURES - 1)
 
 
+#: Up to four characters of scripts without spaces between words: Thai to Burmese, Khmer, Japanese, Chinese.
+_UNSPACED = re.compile(
+    "[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]{1,4}")
+
+
+def _pieces(word: str) -> list[str]:
+    letters = "".join(filter(str.isalpha, word))
+    return [letters[k:k + LONGEST] for k in range(0, len(letters), LONGEST)]
+
+
 def words_of(text: str) -> list[str]:
-    """The lower-case words of a text that hold a letter."""
-    return [w for w in text.lower().split() if w[0].isalpha() or any(map(str.isalpha, w))]
+    """The lower-case words of a text that hold a letter, long runs of letters in pieces."""
+    text = text.lower()
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \g<0> ", text)
+    words = text.split()
+    if max(map(len, words), default=0) > LONGEST:
+        words = [p for w in words for p in (_pieces(w) if len(w) > LONGEST else (w,))]
+    return [w for w in words if w[0].isalpha() or any(map(str.isalpha, w))]
 
 
 def word_features(word: str, lists: dict[str, tuple[str, ...]]) -> list[int]:

@@ -174,3 +174,19 @@ def test_languages_of_held_out_and_switched_texts(spark):
     untrained = language.identify(table, language.fit([]))
     assert {r["lang_pred"] for r in untrained.collect()} == {"und"}
     assert language.identify(table.where(F.lit(False)), model).count() == 0
+
+
+def test_every_letter_of_text_without_spaces_counts():
+    # Made-up texts: random letters of each script, without any meaning.
+    rng = np.random.default_rng(5)
+    make = lambda letters, n: "".join(rng.choice(list(letters), n))
+    han, thai, latin = "的一是不了人我在有他", "กขคงจชซญดต", "abcdefghij"
+    spaced = lambda n: " ".join(make(latin, 5) for _ in range(n))
+    model = language.fit([(lang, text) for _ in range(30) for lang, text in (
+        ("en", spaced(60)), ("th", make(thai, 300)), ("zh", make(han, 300)))])
+    shares, _ = language.Labeller(model).shares([
+        make(han, 20) + make(thai, 200) + make(han, 3), spaced(20) + " " + make(han, 100)])
+    assert shares[0].argmax() == 1 and shares[0][1] > 0.8
+    assert 0.4 < shares[1][2] < 0.7
+    assert "".join(language.words_of("x" * 50 + "-" + "y" * 50)) == "x" * 50 + "y" * 50
+    assert all(len(w) <= language.LONGEST for w in language.words_of("xy" * 50))
