@@ -19,7 +19,7 @@ class Rule(NamedTuple):
     confidence: float
 
 
-#: Label, a word of its name, its name, its SPDX identifier in words.
+#: Label, a word of its name, its name, its SPDX identifier in words. Names without a common word have a row each.
 LICENSES = (
     ("mit", "mit", "mit licen[cs]e", "mit"),
     ("mit-0", "mit", "mit no attribution", "mit 0"),
@@ -37,10 +37,12 @@ LICENSES = (
     ("agpl-3.0", "affero", "(gnu )?affero general public licen[cs]e( version)? v?3( 0)?", "agpl 3 0( only| or later)?"),
     ("agpl", "affero", "(gnu )?affero general public licen[cs]e", "agpl"),
     ("gfdl", "documentation", "gnu free documentation licen[cs]e", "gfdl 1 [123]( only| or later)?"),
-    ("bsd-2-clause", "bsd", "(bsd 2 clause|simplified bsd|freebsd) licen[cs]e", "bsd 2 clause"),
+    ("bsd-2-clause", "bsd", "(bsd 2 clause|simplified bsd) licen[cs]e", "bsd 2 clause"),
+    ("bsd-2-clause", "freebsd", "freebsd licen[cs]e", "bsd 2 clause"),
     ("bsd-3-clause", "bsd", "(bsd 3 clause|new bsd|revised bsd|modified bsd) licen[cs]e", "bsd 3 clause"),
     ("bsd-4-clause", "bsd", "(bsd 4 clause|original bsd) licen[cs]e", "bsd 4 clause"),
-    ("0bsd", "bsd", "(zero clause bsd|bsd zero clause|0bsd)( licen[cs]e)?", "0bsd"),
+    ("0bsd", "bsd", "(zero clause bsd|bsd zero clause)( licen[cs]e)?", "0bsd"),
+    ("0bsd", "0bsd", "0bsd( licen[cs]e)?", "0bsd"),
     ("bsd", "bsd", "bsd( style)? licen[cs]e", "bsd"),
     ("isc", "isc", "isc licen[cs]e", "isc"),
     ("mpl-1.1", "mozilla", "mozilla public licen[cs]e( version)? v?1 1", "mpl 1 1"),
@@ -139,4 +141,4 @@ def rules() -> list[Rule]:
             Rule(label, 2, word, f"(licen[cs]ed|released|distributed|available) under( the)?( terms of the)? {name}", 0.9),
             Rule(label, 3, word, name, 0.7),
         ]
-    return found
+    return list(dict.fromkeys(found))

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shipshape.llm import language, licenses, mixing, weighted_fingerprints
+from shipshape.llm import language, license_rules, licenses, mixing, weighted_fingerprints
 from shipshape.llm.near_duplicates import near_duplicates
 from shipshape.llm.packing import choose_cuts, pack_documents
 from shipshape.llm.repeated_text import remove_repeats
@@ -142,6 +142,31 @@ def test_inner_detections_are_suppressed(spark):
     assert [x["label"] for x in row["found"]] == ["lgpl-3.0"] and row["base_labels"] == "gpl"
 
 
+def texts_of(pattern):
+    """All texts that a signature matches, repeated characters once."""
+    if group := re.search(r"\(([^()]*)\)([?+]?)", pattern):
+        options = group[1].split("|") + [""] * (group[2] == "?")
+    elif group := re.search(r"\[([^]]*)\]\+?", pattern):
+        options = group[1].replace("-", "")
+    elif group := re.search(r"(.)\?", pattern):
+        options = [group[1], ""]
+    else:
+        return [pattern]
+    return [t for x in options for t in texts_of(pattern[:group.start()] + x + pattern[group.end():])]
+
+
+def test_every_match_of_a_rule_holds_its_keyword():
+    for rule in license_rules.rules():
+        for text in texts_of(rule.pattern):
+            assert re.fullmatch(rule.pattern, text) and f" {rule.keyword} " in f" {text} "
+
+
+def test_names_that_only_contain_bsd(spark):
+    texts = ["Under the FreeBSD License.", "0BSD", "New BSD License"]
+    found = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r["labels"] for r in found.orderBy("doc_id").collect()] == ["bsd-2-clause", "0bsd", "bsd-3-clause"]
+
+
 def test_fingerprints_estimate_similarity(spark, nothing):
     rng = np.random.default_rng(1)
     # Pairs of texts, each pair with words of its own, so that their errors are independent.
