@@ -131,17 +131,18 @@ class LanguageModel:
 
 
 def _examples(texts: list[tuple[str, str]], index: dict[str, int], rng: np.random.Generator) -> Iterator[tuple]:
-    # Pieces of documents in different languages joined to chains, so that changes are learned too.
+    # All words in pieces, two of any documents joined to a chain, so that changes are learned too.
     pieces = []
     for lang, text in texts:
-        words = words_of(text)
-        for start in range(0, len(words), 400):
-            size = int(rng.integers(8, 40))
-            pieces.append(([index[lang]] * len(words[start:start + size]), words[start:start + size]))
+        words, start = words_of(text), 0
+        while start < len(words):
+            some = words[start:start + int(rng.integers(8, 40))]
+            pieces.append(([index[lang]] * len(some), some))
+            start += len(some)
     order = rng.permutation(len(pieces))
-    for i in range(0, len(order) - 1, 2):
-        (a, x), (b, y) = pieces[order[i]], pieces[order[i + 1]]
-        yield a + b, x + y
+    for i in range(0, len(order), 2):
+        tags, words = zip(*(pieces[k] for k in order[i:i + 2]), strict=True)
+        yield sum(tags, []), sum(words, [])
 
 
 def fit(texts: list[tuple[str, str]], epochs: int = 4, batch: int = 64, seed: int = 1) -> LanguageModel:
@@ -154,7 +155,7 @@ def fit(texts: list[tuple[str, str]], epochs: int = 4, batch: int = 64, seed: in
     seen_w, seen_t = np.full_like(weights, 1e-2), np.full_like(transitions, 1e-2)
     rng = np.random.default_rng(seed)
     known: dict[str, list[int]] = {}
-    chains = [x for x in _examples(texts, index, rng) if x[0]]
+    chains = list(_examples(texts, index, rng))
     for _ in range(epochs):
         rng.shuffle(chains)
         for first in range(0, len(chains), batch):

@@ -215,3 +215,10 @@ def test_every_letter_of_text_without_spaces_counts():
     assert 0.4 < shares[1][2] < 0.7
     assert "".join(language.words_of("x" * 50 + "-" + "y" * 50)) == "x" * 50 + "y" * 50
     assert all(len(w) <= language.LONGEST for w in language.words_of("xy" * 50))
+
+
+def test_all_words_of_labelled_texts_are_learned_from():
+    texts = [("x", " ".join(f"{chr(97 + i)}a{'b' * k}" for k in range(1, 17) for _ in range(size)))
+             for i, size in enumerate((1, 9, 40))]
+    seen = Counter(w for _, words in language._examples(texts, {"x": 0}, np.random.default_rng(0)) for w in words)
+    assert seen == Counter(w for _, text in texts for w in language.words_of(text))
