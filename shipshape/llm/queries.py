@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshape.llm import (
@@ -13,7 +13,9 @@ from shipshape.llm import (
     near_duplicates,
     neighbours,
     packing,
+    periodic_runs,
     repeated_text,
+    sentence_pieces,
     token_files,
 )
 from shipshape.llm.tables import new_folder, read_table
@@ -35,11 +37,16 @@ def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
     return licenses.scan(read_table(spark, folder, "documents"))
 
 
+def _words_digest() -> Column:
+    """A digest of the words of a text with one space between them."""
+    words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "), F.lit(" "))
+    return F.sha2(words, 256)
+
+
 def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What documents lose when passages of earlier documents are removed."""
     cleaned = repeated_text.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
-    words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "), F.lit(" "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+    return cleaned.select("doc_id", "n_words", "n_removed", _words_digest().alias("kept_sha256"))
 
 
 #: One vector in so many is searched for.
@@ -82,3 +89,34 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
     records = turns.select("conv_id", "turn", F.to_json(F.struct("role", "text"),
                                                         {"ignoreNullFields": "false"}).alias("record"))
     return chat.read_back(chat.format_records(records))
+
+
+def sentence_piece_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The ids of every document's sentence pieces, and the text that they decode to, as digests.
+
+    n_bytes is how many bytes of the text the pieces cover.
+    """
+    model = tokenizer_path(sentence_pieces.PIECE_BPE)
+    encoded = sentence_pieces.encode(read_table(spark, folder, "documents"), model)
+    digests = encoded.select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.element_at("ends", -1).cast("long").alias("n_bytes"))
+    return sentence_pieces.decode(digests, model).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"), "n_bytes")
+
+
+def periodic_runs_of(docs: DataFrame) -> DataFrame:
+    """The periodic runs of ``docs`` (doc_id, text): how many, the one that repeats most often, and digests.
+
+    Of runs that repeat equally often the first one counts, then the one of the smallest period.
+    """
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    more = lambda best, run: F.when(
+        best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best)
+    most = F.reduce("runs", F.get("runs", F.lit(0)), more)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("_most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "_most.start", "_most.length", "_most.period",
+        F.expr("_most.length * 1000 div _most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), _words_digest().alias("collapsed_sha256"))
