@@ -16,6 +16,7 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, pairwise
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,9 @@ from pyspark.sql import DataFrame
 
 from shipshape.llm.tokens import in_slices
 
+if TYPE_CHECKING:
+    from sentencepiece import SentencePieceProcessor
+
 PIECE_BPE = "piece_bpe_32k.model"
 
 #: SentencePiece writes a space as this character.
@@ -98,7 +102,7 @@ class PieceEncoder:
     afresh, which changes speed only. Models need byte fallback and no pieces of the user's.
     """
 
-    def __init__(self, path: str, memory: int = 400_000):
+    def __init__(self, path: str, memory: int = 200_000):
         from sentencepiece import SentencePieceProcessor
 
         with open(path, "rb") as file:
@@ -119,7 +123,6 @@ class PieceEncoder:
         # The same model without a normaliser: fields of a message given again replace earlier ones.
         plain = bytes([2 << 0 | 16, 0, 3 << 3, 0, 4 << 3, 0, 5 << 3, 0])
         self.model = SentencePieceProcessor(model_proto=model + bytes([3 << 3 | 2, len(plain)]) + plain)
-        self.decoder = SentencePieceProcessor(model_proto=model)
         self.end = self.model.eos_id()
         across = re.compile(f"[^{SPACE.decode()}]{SPACE.decode()}|\n".encode())
         whole = self.trims or self.map.units or any(across.search(p[1]) for p in pieces)
@@ -221,6 +224,14 @@ def piece_encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
+@lru_cache(maxsize=1)
+def piece_decoder(path: str) -> SentencePieceProcessor:
+    """The process's decoder for a model file."""
+    from sentencepiece import SentencePieceProcessor
+
+    return SentencePieceProcessor(model_file=path)
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     offsets = np.concatenate([[0], np.cumsum([len(a) for a in arrays])]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(arrays), pa.int32()))
@@ -237,7 +248,7 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model)
         for batch in batches:
-            for first, texts in in_slices(batch.column(1).to_pylist()):
+            for first, texts in in_slices(batch.column(1).to_pylist(), 1_000_000):
                 ids, ends = zip(*encoder.encode(texts), strict=True)
                 yield pa.record_batch([batch.column(0).slice(first, len(texts)), _lists(ids), _lists(ends)],
                                       names=["doc_id", "ids", "ends"])
@@ -255,7 +266,7 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
     names, at = [*kept.columns, "text"], kept.columns.index("ids")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = piece_encoder(model).decoder
+        decoder = piece_decoder(model)
         for batch in batches:
             # A few documents at a time: lists of numbers take far more memory than arrays.
             texts = []
