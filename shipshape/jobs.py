@@ -9,14 +9,30 @@ streams) perform them before returning their report.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshape.operators import star as star_ops
-from shipshape.plans import approx, baskets, classifier, feed_merge, quality, reports, segments, summaries, views
+from shipshape.plans import (
+    approx,
+    associations,
+    baskets,
+    classifier,
+    drilldown,
+    feed_merge,
+    forecast,
+    history,
+    quality,
+    reports,
+    segments,
+    summaries,
+    views,
+)
 from shipshape.plans import staging_views as staging_views_mod
 from shipshape.operators import incremental, integrity
-from shipshape.sources import drops, export, landing, store
+from shipshape.sources import csv_folder, drops, export, landing, store
 from shipshape.sources.store import write_star
 from shipshape.plans.warehouse import (
     drops_for,
@@ -29,6 +45,7 @@ from shipshape.plans.warehouse import (
 from shipshape.sources.staging import table_path
 from shipshape.streaming import feed as feed_stream
 from shipshape.streaming import landing as landing_stream
+from shipshape.streaming import overdue
 from shipshape.sources.store import read_star
 
 
@@ -201,6 +218,26 @@ def measures_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.measures_drilldown(star_for(spark, source_dir))
 
 
+def dashboard_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dashboard's drill-downs; ``plans.drilldown`` answers any other request."""
+    return drilldown.dashboard_drilldown(star_for(spark, source_dir))
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers of each first month buy again, and what they have spent so far."""
+    return history.cohort_retention(star_for(spark, source_dir))
+
+
+def month_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What was known of each month at the end of every month since."""
+    return history.month_restatement(staging_for(spark, source_dir), star_for(spark, source_dir))
+
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of a customer's segment and home with the time it holds."""
+    return history.customer_history(staging_for(spark, source_dir))
+
+
 # -- quality, integrity and approximate answers -----------------------------------------
 
 def constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -285,6 +322,44 @@ def _store_deletion(star: star_ops.Star, after: star_ops.Star, target: str) -> D
         "rows_after")
 
 
+def discontinue(star: star_ops.Star, product_ids: DataFrame, target: str) -> DataFrame:
+    """Remove products as ``delete_products`` does, and show what each removal costs.
+
+    Returns product_id, product_name, orders_deleted, shipping_deleted, revenue_deleted,
+    profit_deleted and customers_lost: buyers of the product who have no order left.
+    """
+    doomed = store_ids(product_ids.select("product_id").distinct(), f"{target}/discontinued")
+    delete_products(star, doomed, target)
+    left = read_star(star.orders.sparkSession, target).orders.select("customer_id").distinct()
+    gone = star.orders.join(doomed, "product_id", "left_semi").select(
+        "order_id", "product_id", "customer_id", "sales", "profit_per_order")
+    shipped = star.shipping_details.select("order_id", F.lit(1).alias("_shipped"))
+    costs = gone.join(shipped, "order_id", "left").groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("orders_deleted"), F.count("_shipped").alias("shipping_deleted"),
+        views.total("sales").alias("revenue_deleted"), views.total("profit_per_order").alias("profit_deleted"))
+    lost = gone.select("product_id", "customer_id").distinct().join(left, "customer_id", "left_anti") \
+        .groupBy("product_id").agg(F.count(F.lit(1)).alias("_lost"))
+    none = F.lit(0).cast("long")
+    return (star.products.select("product_id", "product_name").join(doomed, "product_id")
+            .join(costs, "product_id", "left").join(lost, "product_id", "left")
+            .select("product_id", "product_name", F.coalesce("orders_deleted", none).alias("orders_deleted"),
+                    F.coalesce("shipping_deleted", none).alias("shipping_deleted"), "revenue_deleted", "profit_deleted",
+                    F.coalesce("_lost", none).alias("customers_lost")))
+
+
+def store_ids(ids: DataFrame, path: str) -> DataFrame:
+    """``ids`` written to ``path`` and read back, so that every later use sees the same ones."""
+    ids.write.mode("error").parquet(path)
+    return ids.sparkSession.read.parquet(path)
+
+
+def discontinue_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove the least profitable 30 percent of sold products from a copy of the star."""
+    star = star_for(spark, source_dir)
+    worst = reports.products_by_tier(star).where(F.col("tier") >= 8)
+    return discontinue(star, worst, f"{workspace(spark, source_dir)}/without_products/{store.new_snapshot_name()}")
+
+
 def orphans(star: star_ops.Star) -> DataFrame:
     """Broken references across the star's three foreign keys."""
     return integrity.find_orphans(star)
@@ -343,6 +418,17 @@ def late_delivery_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/scores")
 
 
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly units per category and market for the second half of 2017, from what was sold before.
+
+    The trained model, with its cut-off, and the forecasts are stored.
+    """
+    folder = f"{ensure_star(spark, source_dir)}/demand"
+    forecast.train(star_for(spark, source_dir), dt.date(2017, 7, 1)).write.mode("overwrite").parquet(f"{folder}/model")
+    forecast.forecast(spark.read.parquet(f"{folder}/model")).write.mode("overwrite").parquet(f"{folder}/forecasts")
+    return spark.read.parquet(f"{folder}/forecasts")
+
+
 # -- delivered files ----------------------------------------------------------------------
 
 def read_drop_files(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -363,6 +449,45 @@ def append_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     return staging_for(spark, source_dir).unionByName(extension)
 
 
+def load_csv_folder(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Build and store the star of a folder of CSV files; what became of every record.
+
+    Columns are matched by each file's own header. Records with more fields than their header
+    are malformed and stored as such next to the star. Returns a row per record: path,
+    record_no, outcome ('accepted', 'malformed' or why the orders table refused it), the ids
+    of its order, and whether it has a shipping row. Raises when the folder is missing.
+    """
+    files = csv_folder.read_folder(spark, folder)
+    drops.drop_records(files).write.mode("error").parquet(f"{target}/records")
+    read = spark.read.parquet(f"{target}/records")
+    arrived = files.select("path", F.col("modified_at").alias("received_at"))
+    staging = drops.aligned(read).join(arrived, "path").withColumns(
+        {"src_file": F.col("path"), "src_line": F.col("record_no") + 1}).drop("path", "record_no")
+    write_star(star_ops.build_star(staging), target, extra={"malformed_records": drops.quarantined(read)})
+    return csv_outcomes(read, read_star(spark, target))
+
+
+def csv_outcomes(records: DataFrame, star: star_ops.Star) -> DataFrame:
+    """What became of each record (path, record_no, header, fields) in the star built from them."""
+    place = [F.col("src_file").alias("path"), (F.col("src_line") - 1).alias("record_no")]
+    shipped = star.shipping_details.select("order_id", F.lit(True).alias("_shipped"))
+    accepted = star.fact_lines.select("order_id", *place).join(
+        star.orders.select("order_id", "customer_id", "product_id"), "order_id").join(shipped, "order_id", "left")
+    refused = star.rejected_lines.where("table_name = 'orders'").select(*place, "reason")
+    malformed = F.when(F.size("fields") > F.size("header"), F.lit("malformed"))
+    return (records.select("path", "record_no", malformed.alias("_malformed"))
+            .join(accepted, ["path", "record_no"], "left").join(refused, ["path", "record_no"], "left")
+            .select("path", "record_no", F.coalesce("_malformed", "reason", F.lit("accepted")).alias("outcome"),
+                    "order_id", "customer_id", "product_id", F.coalesce("_shipped", F.lit(False)).alias("shipped")))
+
+
+def import_csv_folder(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the delivered files into a new folder of CSV files and import that folder."""
+    folder = f"{workspace(spark, source_dir)}/imports/{store.new_snapshot_name()}"
+    csv_folder.write_files(drops_for(spark, source_dir), f"{folder}/files")
+    return load_csv_folder(spark, f"{folder}/files", f"{folder}/star")
+
+
 # -- carrier feed streams -------------------------------------------------------------------
 
 def shipment_feed_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -393,6 +518,16 @@ def late_report_windows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
+def overdue_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the feed and raise an alert for each order line not settled when it is due."""
+    folder = f"{feed_workspace(spark, source_dir)}/overdue"
+    star = star_for(spark, source_dir)
+    overdue.follow_overdue(
+        feed_stream.read_feed_stream(spark, source_dir, "shipment_updates.parquet"),
+        overdue.due_times(star.orders, star.shipping_details), f"{folder}/alerts", f"{folder}/checkpoint")
+    return overdue.read_alerts(spark, f"{folder}/alerts")
+
+
 def shipping_feed_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge current feed states into the shipping table of a working copy of the star.
 
@@ -505,6 +640,11 @@ def order_baskets(spark: SparkSession, source_dir: str) -> DataFrame:
     return baskets.order_baskets(staging_for(spark, source_dir), star_for(spark, source_dir))
 
 
+def bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products that sell in the same order, with confidence and lift."""
+    return associations.bought_together(staging_for(spark, source_dir), star_for(spark, source_dir))
+
+
 def shipping_mode_promise_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days past promise per shipping mode and month."""
     return baskets.shipping_mode_promise_gap(star_for(spark, source_dir))
@@ -525,4 +665,4 @@ __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "annotations", "star_ops", "summaries", "views", "reports",
     "ensure_star", "staging_for", "star_for", "read_star", "approx", "quality", "integrity",
     "export", "store", "write_star", "staging_views_mod", "classifier", "segments", "drops", "landing", "drops_for", "workspace", "feed_workspace", "table_path",
-    "feed_stream", "feed_merge", "incremental", "landing_stream", "baskets"}]
+    "feed_stream", "feed_merge", "associations", "drilldown", "forecast", "dt", "history", "csv_folder", "overdue", "incremental", "landing_stream", "baskets"}]

@@ -17,6 +17,7 @@ from shipshape.operators.joins import lookup_join
 from shipshape.operators.ranking import attach_totals, tiles
 from shipshape.operators.star import Star
 from shipshape.plans import views
+from shipshape.plans.drilldown import measure_groups
 from shipshape.plans.views import total, with_shipping
 
 SHIPPING_MODES = [
@@ -244,11 +245,15 @@ def category_month_matrix(star: Star) -> DataFrame:
         .select("category_name", "year_month", "revenue", "category_mean", "category_stddev")
 
 
+def products_by_tier(star: Star, n: int = 10) -> DataFrame:
+    """Sold products with their profit and profit tier, 1 for the most profitable ones to n."""
+    sales = views.product_sales(star).select("product_id", "total_profit")
+    return tiles(sales, [F.desc_nulls_last("total_profit"), F.asc("product_id")], n, "tier")
+
+
 def product_profit_tiers(star: Star, n: int = 10) -> DataFrame:
     """Sold products cut into n profit tiers with each tier's share of profit."""
-    sales = views.product_sales(star).select("product_id", "total_profit")
-    tiered = tiles(sales, [F.desc_nulls_last("total_profit"), F.asc("product_id")], n, "tier")
-    grouped = tiered.groupBy("tier").agg(
+    grouped = products_by_tier(star, n).groupBy("tier").agg(
         F.count(F.lit(1)).alias("products"),
         total("total_profit").alias("profit"),
         count_where(F.col("total_profit") < 0).alias("loss_making"),
@@ -327,21 +332,7 @@ def measures_drilldown(star: Star) -> DataFrame:
         "order_id", "customer_id", "market", "sales", "profit_per_order",
         F.substring("year_month", 1, 4).cast("int").alias("order_year"))
     ship = star.shipping_details.select("order_id", "late_delivery_risk", "days_for_shipping_real")
-    rows = F.count(F.lit(1))
-    grouped = with_shipping(facts, ship).rollup("market", "order_year").agg(
-        F.grouping_id("market", "order_year").alias("_gid"),
-        total("sales").alias("revenue"),
-        total("profit_per_order").alias("profit"),
-        F.countDistinct("order_id").alias("orders"),
-        F.countDistinct("customer_id").alias("customers"),
-        pct2(F.sum("profit_per_order"), F.sum("sales")).alias("margin_pct"),
-        pct2(count_where(_late() == 0), rows).alias("on_time_pct"),
-        pct2(count_where(_late() == 1), rows).alias("late_pct"),
-        ratio2(F.sum("days_for_shipping_real"), F.count("days_for_shipping_real")).alias("avg_delivery_days"),
-    )
-    level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2)
-    return grouped.select(
-        "market", "order_year", level.alias("level"), "revenue", "profit", "orders", "customers",
-        "margin_pct", "on_time_pct", "late_pct", "avg_delivery_days",
-        ratio2("revenue", "customers").alias("lifetime_value"),
-    )
+    measures = ["revenue", "profit", "orders", "customers", "margin_pct", "on_time_pct", "late_pct",
+                "avg_delivery_days", "lifetime_value"]
+    found = measure_groups(with_shipping(facts, ship), measures, ["market", "order_year"], subtotals=True)
+    return found.select("market", "order_year", "level", *measures)

@@ -6,7 +6,7 @@ import pytest
 
 from helpers import assert_same
 from shipshape import jobs
-from shipshape.plans import quality_sql, reports_sql, segments_sql, star_sql
+from shipshape.plans import history_sql, quality_sql, reports_sql, segments_sql, star_sql
 from shipshape.streaming import feed_sql
 
 CASES = [
@@ -65,6 +65,13 @@ CASES = [
     ("order_baskets", segments_sql.ORDER_BASKETS_SQL),
     ("shipping_mode_promise_gap", segments_sql.SHIPPING_MODE_PROMISE_GAP_SQL),
     ("customer_recency_alerts", segments_sql.CUSTOMER_RECENCY_ALERTS_SQL),
+    ("bought_together", history_sql.BOUGHT_TOGETHER_SQL),
+    ("dashboard_drilldown", history_sql.DASHBOARD_DRILLDOWN_SQL),
+    ("customer_history", history_sql.CUSTOMER_HISTORY_SQL),
+    ("month_restatement", history_sql.MONTH_RESTATEMENT_SQL),
+    ("cohort_retention", history_sql.COHORT_RETENTION_SQL),
+    ("overdue_shipments", history_sql.OVERDUE_SHIPMENTS_SQL),
+    ("discontinue_products", history_sql.DISCONTINUE_PRODUCTS_SQL),
 ]
 
 
