@@ -204,7 +204,7 @@ def labelled_sample(docs: DataFrame, rows: int = 400, seed: int = 1) -> list[tup
 class Labeller:
     """Applies a model to texts, remembering the scores of words it has seen."""
 
-    def __init__(self, model: LanguageModel, memory: int = 1_000_000):
+    def __init__(self, model: LanguageModel, memory: int = 300_000):
         self.model, self.memory = model, memory
         self.move = np.exp(model.transitions).astype(np.float32)
         self._forget()

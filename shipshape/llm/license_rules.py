@@ -126,7 +126,7 @@ SENTENCES = (
     ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
     ("public-domain", "domain", "(released|placed|dedicated) (in|into|to) the public domain"),
     ("cc0-1.0", "waived", "has waived all copyright and related or neighboring rights"),
-    ("creative-commons", "creativecommons", "creativecommons org licenses( [a-z]+)+"),
+    ("creative-commons", "creativecommons", "creativecommons org licenses( by( nc)?( sa| nd)?)?"),
     ("proprietary", "reserved", "all rights reserved"),
     ("proprietary", "confidential", "proprietary and confidential"),
 )

@@ -4,15 +4,16 @@ The corpus is a De Bruijn graph of words: every window of ``WINDOW`` consecutive
 is an edge between its first and its last words. A window is repeated when a document
 with a smaller id has the same edge.
 
-Edges are not sent one by one. Each window has an anchor, the least of the hashed word
-runs inside it, and neighbouring windows mostly share theirs, so a document falls into
-short unbranched pieces of edges with one anchor. Equal windows have equal anchors;
-pieces therefore meet by anchor, where each edge learns its first document and place.
-Pieces that continue each other in both documents are then compacted to long spans with
-the coordinates of their source.
-
-Pieces that repeat inside one task's documents are settled there and need no comparing,
-so a passage that very many documents share reaches its anchor once per task.
+Each window has an anchor, the least of the hashed word runs inside it, and neighbouring
+windows mostly share theirs, so a document falls into short unbranched pieces of edges
+with one anchor. Equal windows have equal anchors. The anchor therefore names the bucket
+where a piece meets all others that could repeat it, and a task sends all its pieces of one
+bucket as a single row. In the bucket each edge learns its first document and its place
+there. Pieces that continue each other in both documents are then compacted to long spans
+with the coordinates of their source.
+
+Windows that repeat inside one task's documents are settled there and need no comparing,
+so a passage that very many documents share reaches its bucket once per task.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import compress
+from functools import partial
+from itertools import compress, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,124 +31,137 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shipshape.llm.tokens import in_slices
-from shipshape.llm.words import WordCodes, run_codes, scramble, split_words
+from shipshape.llm.words import WordCodes, run_codes, split_words
+from shipshape.session import range_partitions
 
 WINDOW = 13
 #: Words of the runs that anchors are chosen from.
 ANCHOR = 5
-#: Bytes of an edge's code. Only edges with one anchor are compared, by anchor and code.
-CODE = 5
+#: Buckets for each shuffle partition; a task holds one bucket's windows at a time.
+BUCKETS = 8
 #: Stands for a null doc_id, which counts as larger than all others.
 LAST = 2**63 - 1
 
 _PIECE = re.compile(rb"[^ \t-\r]+[ \t-\r]*")
 
 
-def _pieces(ids: np.ndarray, texts: list[str], codes: WordCodes) -> dict[str, np.ndarray | list]:
-    """The anchored pieces of some documents, with those settled that repeat among them."""
-    tags, words, lengths = [], [], []
+_REPEATS = "doc_id long, tag int, start int, windows int, source_id long, source_start int"
+_SPAN = np.dtype([("doc_id", "<i8"), ("tag", "<i4"), ("start", "<i4"), ("windows", "<i4"), ("source_id", "<i8"),
+                  ("source_start", "<i4")])
+#: Rows of a bucket hold its pieces' documents, tags, starts and sizes and their windows' codes,
+#: column after column. Rows of a negative bucket hold settled spans.
+_SENT = "bucket int, pieces binary"
+_COLUMNS = (("doc_id", "<i8"), ("tag", "<i4"), ("start", "<i4"), ("size", "<i4"))
+
+
+def _first_seen(edges: np.ndarray, doc_id: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """For each window the index of the first equal one, by document and place."""
+    order = np.lexsort((start, doc_id, edges))
+    heads = np.append(True, edges[order][1:] != edges[order][:-1])[:len(order)]
+    source = np.empty(len(order), dtype=np.int64)
+    source[order] = order[heads][np.cumsum(heads) - 1]
+    return source
+
+
+def _spans(at: np.ndarray, source: np.ndarray, doc_id: np.ndarray, tag: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The windows ``at``, which repeat those at ``source``, as spans of neighbours that repeat neighbours."""
+    found = np.zeros(len(at), dtype=_SPAN)
+    for name, column in (("doc_id", doc_id[at]), ("tag", tag[at]), ("start", start[at]), ("source_id", doc_id[source]),
+                         ("source_start", start[source])):
+        found[name] = column
+    a, b = found[:-1], found[1:]
+    goes_on = (a["doc_id"] == b["doc_id"]) & (a["tag"] == b["tag"]) & (a["start"] + 1 == b["start"]) \
+        & (a["source_id"] == b["source_id"]) & (a["source_start"] + 1 == b["source_start"])
+    heads = np.flatnonzero(np.append(True, ~goes_on)[:len(found)])
+    spans = found[heads]
+    spans["windows"] = np.diff(np.append(heads, len(found)))
+    return spans
+
+
+def _pieces(ids: np.ndarray, texts: list[str], codes: WordCodes, buckets: int) -> Iterator[tuple[int, bytes]]:
+    """What some documents send to each bucket."""
+    tags, words = [], []
     for text in texts:
         data = text.encode("utf-8", "surrogatepass")
-        own = data.split()
         tags.append(zlib.crc32(data) & 0xFFFF)
-        lengths.append(len(own))
-        words.append(codes.of(own))
-    flat, lengths = np.concatenate(words), np.array(lengths)
-    if len(flat) < WINDOW:
-        return {}
-    first_word = np.concatenate([[0], np.cumsum(lengths)[:-1]])
+        words.append(codes.of(data.split()))
+    lengths = np.array([len(w) for w in words])
+    flat = np.concatenate(words)
     doc = np.repeat(np.arange(len(texts)), lengths)
-    starts = np.flatnonzero(doc[:len(flat) - WINDOW + 1] == doc[WINDOW - 1:])
+    starts = np.flatnonzero(doc[:max(0, len(flat) - WINDOW + 1)] == doc[WINDOW - 1:])
     if not len(starts):
-        return {}
+        return
     runs = run_codes(flat, ANCHOR)
     least, at = runs[starts], starts.copy()
     for k in range(1, WINDOW - ANCHOR + 1):
         other = runs[starts + k]
         lower = other < least
         least, at = np.where(lower, other, least), np.where(lower, starts + k, at)
-    edges = run_codes(flat, WINDOW)[starts]
-    begins = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (starts[1:] != starts[:-1] + 1)]))
-    sizes = np.diff(np.append(begins, len(starts)))
-    anchors, place = least[begins], starts[begins]
-    owner = doc[place]
-    whole = np.add.reduceat(scramble(edges + np.arange(len(edges), dtype=np.uint64)
-                                     - np.repeat(begins, sizes).astype(np.uint64)), begins) ^ anchors
-    order = np.lexsort((place, ids[owner], whole))
-    heads = np.concatenate([[True], whole[order][1:] != whole[order][:-1]])
-    source = np.empty(len(order), dtype=np.int64)
-    source[order] = order[heads][np.cumsum(heads) - 1]
-    settled = ids[owner] > ids[owner[source]]
-
-    data = edges.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :CODE].tobytes()
-    ends = (begins + sizes) * CODE
-    offset = place - first_word[owner]
-    origin = np.rec.fromarrays([ids[owner[source]], offset[source], sizes], dtype=_ORIGIN).tobytes()
-    size = _ORIGIN.itemsize
-    packed = [origin[k * size:k * size + size] if done else data[a:b] for k, (done, a, b) in
-              enumerate(zip(settled.tolist(), (begins * CODE).tolist(), ends.tolist(), strict=True))]
-    spot = offset << 16 | np.array(tags)[owner]
-    return {
-        # Settled pieces only pass through, so they spread by document instead of by anchor.
-        "anchor": np.where(settled, scramble(ids[owner].astype(np.uint64)), anchors).view(np.int64),
-        "doc_id": ids[owner], "spot": np.where(settled, ~spot, spot), "edges": packed}
-
-
-#: What a settled piece carries instead of its edges: source document, start there, windows.
-_ORIGIN = np.dtype([("source_id", "<i8"), ("source_start", "<i4"), ("windows", "<i4")])
-#: A spot is a piece's first word and its text's tag, complemented once the piece is settled.
-_PIECES = "anchor long, doc_id long, spot long, edges binary"
-_REPEATS = "doc_id long, tag int, start int, windows int, source_id long, source_start int"
+    edges, owner = run_codes(flat, WINDOW)[starts], doc[starts]
+    doc_id, tag, start = ids[owner], np.array(tags)[owner], starts - (np.cumsum(lengths) - lengths)[owner]
+
+    source = _first_seen(edges, doc_id, start)
+    settled = doc_id > doc_id[source]
+    known = np.flatnonzero(settled)
+    if len(known):
+        yield -1 - int(edges[known[0]] % np.uint64(buckets)), _spans(known, source[known], doc_id, tag, start).tobytes()
+
+    free = np.flatnonzero(~settled)
+    heads = np.flatnonzero(np.append(True, (at[free][1:] != at[free][:-1]) | (free[1:] != free[:-1] + 1)))
+    bucket = (least[free[heads]] % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    sizes = np.diff(np.append(heads, len(free)))[order]
+    first, bucket = free[heads][order], bucket[order]
+    ends = np.cumsum(sizes)
+    sent = edges[np.arange(ends[-1]) + np.repeat(first - (ends - sizes), sizes)]
+    columns = [a.astype(t) for a, (_, t) in zip((doc_id[first], tag[first], start[first], sizes), _COLUMNS, strict=True)]
+    cuts = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1).tolist(), len(bucket)]
+    window = np.append(0, ends)[cuts].tolist()
+    for k, (a, b) in enumerate(pairwise(cuts)):
+        yield int(bucket[a]), b"".join([(b - a).to_bytes(8, "little"), *(c[a:b].tobytes() for c in columns),
+                                        sent[window[k]:window[k + 1]].tobytes()])
 
 
 def _names(schema: str) -> list[str]:
     return [c.split()[0] for c in schema.split(", ")]
 
 
-def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     codes = WordCodes()
     for batch in batches:
         ids = batch.column(0).fill_null(LAST).to_numpy(zero_copy_only=False)
-        for first, texts in in_slices(batch.column(1).to_pylist(), 8_000_000):
-            found = _pieces(ids[first:first + len(texts)], texts, codes)
+        for first, texts in in_slices(batch.column(1).to_pylist(), 4_000_000):
+            found = list(_pieces(ids[first:first + len(texts)], texts, codes, buckets))
             if found:
-                yield pa.record_batch([pa.array(found[c], pa.binary() if c == "edges" else pa.int64())
-                                       for c in _names(_PIECES)], names=_names(_PIECES))
+                yield pa.record_batch([pa.array([f[0] for f in found], pa.int32()), pa.array([f[1] for f in found], pa.binary())],
+                                      names=_names(_SENT))
+
+
+def _compared(rows: list[bytes]) -> np.ndarray:
+    """The repeated windows of one bucket, as spans."""
+    columns: list[list[np.ndarray]] = [[] for _ in range(len(_COLUMNS) + 1)]
+    for row in rows:
+        count, at = int.from_bytes(row[:8], "little"), 8
+        for k, (_, kind) in enumerate(_COLUMNS):
+            columns[k].append(np.frombuffer(row, kind, count, at))
+            at += columns[k][-1].nbytes
+        columns[-1].append(np.frombuffer(row, "<u8", offset=at))
+    doc_id, tag, start, sizes, edges = (np.concatenate(c) for c in columns)
+    ends = np.cumsum(sizes)
+    start = np.repeat(start - (ends - sizes), sizes) + np.arange(len(edges))
+    doc_id, tag = np.repeat(doc_id, sizes), np.repeat(tag, sizes)
+    source = _first_seen(edges, doc_id, start)
+    again = np.flatnonzero(doc_id > doc_id[source])
+    return _spans(again, source[again], doc_id, tag, start)
 
 
 def _match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated windows of pieces sorted by anchor and document: the first to show an edge is its source."""
-    anchor, first = None, {}
-    for batch in batches:
-        anchors, doc_id, spots = (batch.column(k).to_numpy() for k in range(3))
-        settled = spots < 0
-        again = anchors[1:] == anchors[:-1]
-        alone = ~(np.append(again, True) | np.insert(again, 0, len(anchors) > 0 and anchors[0] == anchor))
-        at = np.flatnonzero(~(alone | settled))
-        rows = []
-        for key, doc, spot, edges in zip(anchors[at].tolist(), doc_id[at].tolist(), spots[at].tolist(),
-                                         batch.column(3).take(pa.array(at)).to_pylist(), strict=True):
-            if key != anchor:
-                anchor, first = key, {}
-            last = None
-            for k in range(0, len(edges), CODE):
-                place = (spot >> 16) + k // CODE
-                source, where = first.setdefault(edges[k:k + CODE], (doc, place))
-                if source >= doc:
-                    last = None
-                elif last and last[4] == source and last[5] + last[3] == where:
-                    last[3] += 1
-                else:
-                    last = [doc, spot & 0xFFFF, place, 1, source, where]
-                    rows.append(last)
-        origin = np.frombuffer(b"".join(batch.column(3).filter(pa.array(settled)).to_pylist()), _ORIGIN)
-        spot = ~spots[settled]
-        known = [doc_id[settled], spot & 0xFFFF, spot >> 16, origin["windows"], origin["source_id"],
-                 origin["source_start"]]
-        found = zip(*rows, strict=True) if rows else [[]] * len(known)
-        yield pa.record_batch([pa.array(np.concatenate([a, np.array(b, dtype=np.int64)]).astype(t))
-                               for a, b, t in zip(known, found, ("i8", "i4", "i4", "i4", "i8", "i4"), strict=True)],
-                              names=_names(_REPEATS))
+    """Repeated spans of rows sorted by bucket."""
+    rows = ((b, p) for batch in batches for b, p in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+    for bucket, group in groupby(rows, key=lambda r: r[0]):
+        parts = (np.frombuffer(p, _SPAN) for _, p in group) if bucket < 0 else [_compared([p for _, p in group])]
+        for spans in parts:
+            yield pa.record_batch([pa.array(spans[n].copy()) for n in _names(_REPEATS)], names=_names(_REPEATS))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -156,16 +171,19 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     start (in words), windows (how many windows start in a row) and the same span's
     source_id and source_start. The source is the smallest doc_id that has the window.
     """
-    pieces = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_cut, _PIECES)
-    met = pieces.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "spot").mapInArrow(_match, _REPEATS)
+    buckets = BUCKETS * range_partitions(docs.sparkSession)
+    pieces = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(partial(_cut, buckets), _SENT)
+    met = pieces.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_match, _REPEATS)
     # Pieces on one diagonal of a document and its source that touch are one path.
-    path = Window.partitionBy("doc_id", "tag", "source_id", F.col("start") - F.col("source_start")).orderBy("start")
-    breaks = F.coalesce(F.lag(F.col("start") + F.col("windows")).over(path) != F.col("start"), F.lit(True))
-    numbered = met.withColumn("_break", breaks.cast("int")).withColumn("_path", F.sum("_break").over(path))
-    return numbered.groupBy("doc_id", "tag", "source_id", (F.col("start") - F.col("source_start")).alias("_by"),
-                            "_path").agg(
+    by = F.col("start") - F.col("source_start")
+    path = Window.partitionBy("doc_id", "tag").orderBy("source_id", by, "start")
+    touches = lambda before: (before["source_id"] == F.col("source_id")) & (before["by"] == by) & (before["end"] == F.col("start"))
+    last = F.lag(F.struct("source_id", by.alias("by"), (F.col("start") + F.col("windows")).alias("end"))).over(path)
+    breaks = F.when(touches(last), 0).otherwise(1)
+    numbered = met.withColumn("_break", breaks).withColumn("_path", F.sum("_break").over(path))
+    return numbered.groupBy("doc_id", "tag", "_path").agg(
         F.min("start").alias("start"), F.sum("windows").cast("int").alias("windows"),
-        F.min("source_start").alias("source_start")).select(*_names(_REPEATS))
+        F.first("source_id").alias("source_id"), F.min("source_start").alias("source_start")).select(*_names(_REPEATS))
 
 
 def _tag(text: Column) -> Column:

@@ -12,7 +12,7 @@ class WordCodes(dict):
     Remembers at most ``memory`` words and then starts afresh.
     """
 
-    def __init__(self, memory: int = 1_000_000):
+    def __init__(self, memory: int = 250_000):
         super().__init__()
         self.memory = memory
 

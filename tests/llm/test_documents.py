@@ -167,6 +167,14 @@ def test_names_that_only_contain_bsd(spark):
     assert [r["labels"] for r in found.orderBy("doc_id").collect()] == ["bsd-2-clause", "0bsd", "bsd-3-clause"]
 
 
+def test_long_texts_behind_an_address(spark):
+    texts = ["see creativecommons.org/licenses for text. The code is under the Mozilla Public License.",
+             "creativecommons.org/licenses/by-sa/4.0 " + "plain words " * 100_000 + "MIT License"]
+    found = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r["labels"] for r in found.orderBy("doc_id").collect()] == ["creative-commons,mpl", "creative-commons,mit"]
+    assert not [r for r in license_rules.rules() if re.search("[+*{]", r.pattern)]
+
+
 def test_fingerprints_estimate_similarity(spark, nothing):
     rng = np.random.default_rng(1)
     # Pairs of texts, each pair with words of its own, so that their errors are independent.
