@@ -7,7 +7,7 @@ the next stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshape.llm.language import UNKNOWN, fit, identify, labelled_sample
@@ -19,18 +19,24 @@ from shipshape.llm.tables import read_table, stored
 from shipshape.llm.tokens import BYTE_BPE, tokenizer_path
 
 
+def _aside(docs: DataFrame, added: list[str]) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with its own columns named like ``added`` ones out of the way, and what restores them."""
+    names = {c: f"_own_{c}" for c in docs.columns if c in added}
+    return docs.withColumnsRenamed(names), [F.col(names.get(c, c)).alias(c) for c in docs.columns]
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a recognisable language, and name it where it is missing.
 
     Where no document names its language there is none to learn: documents with a letter
-    stay, and their language stays missing.
+    stay, and their language stays missing. Other columns are kept as they are.
     """
     model = fit(labelled_sample(docs))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    labelled = identify(docs, model)
-    return labelled.where(F.col("lang_pred") != UNKNOWN).withColumn(
-        "lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    kept, own = _aside(docs, ["lang_pred", "score", "languages"])
+    return identify(kept, model).where(F.col("lang_pred") != UNKNOWN).withColumn(
+        "lang", F.coalesce("lang", "lang_pred")).select(*own)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,19 +48,24 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove passages that earlier documents hold, and documents that nothing is left of."""
-    cleaned = remove_repeats(docs).where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Remove passages that earlier documents hold, and documents that nothing is left of.
+
+    n_chars follows the new text; other columns are kept as they are.
+    """
+    kept, own = _aside(docs, ["n_words", "n_removed"])
+    cleaned = remove_repeats(kept).where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*own)
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
     copies = mix(docs).groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"),
                                F.col("size").alias("_size")).agg(F.first("copies").alias("_copies"))
+    kept, own = _aside(docs, [*copies.columns, "_copy"])
     same = (F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
             & (word_count(F.col("text")) == F.col("_size")))
-    return docs.join(copies, same).withColumn(
-        "_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    return kept.join(copies, same).withColumn(
+        "_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies")))).select(*own)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
