@@ -26,6 +26,7 @@ from itertools import compress, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -48,10 +49,10 @@ _PIECE = re.compile(rb"[^ \t-\r]+[ \t-\r]*")
 _REPEATS = "doc_id long, tag int, start int, windows int, source_id long, source_start int"
 _SPAN = np.dtype([("doc_id", "<i8"), ("tag", "<i4"), ("start", "<i4"), ("windows", "<i4"), ("source_id", "<i8"),
                   ("source_start", "<i4")])
-#: Rows of a bucket hold its pieces' documents, tags, starts and sizes and their windows' codes,
-#: column after column. Rows of a negative bucket hold settled spans.
+#: Rows of a bucket hold its pieces' documents (as differences), tags, starts and sizes, compressed
+#: column after column, and then their windows' codes. Rows of a negative bucket hold settled spans.
 _SENT = "bucket int, pieces binary"
-_COLUMNS = (("doc_id", "<i8"), ("tag", "<i4"), ("start", "<i4"), ("size", "<i4"))
+_COLUMNS = (("doc_id", "<i8"), ("tag", "<u2"), ("start", "<i4"), ("size", "<i4"))
 
 
 def _first_seen(edges: np.ndarray, doc_id: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -114,12 +115,15 @@ def _pieces(ids: np.ndarray, texts: list[str], codes: WordCodes, buckets: int) -
     first, bucket = free[heads][order], bucket[order]
     ends = np.cumsum(sizes)
     sent = edges[np.arange(ends[-1]) + np.repeat(first - (ends - sizes), sizes)]
-    columns = [a.astype(t) for a, (_, t) in zip((doc_id[first], tag[first], start[first], sizes), _COLUMNS, strict=True)]
     cuts = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1).tolist(), len(bucket)]
+    columns = [a.astype(t) for a, (_, t) in zip((doc_id[first], tag[first], start[first], sizes), _COLUMNS, strict=True)]
+    columns[0] = np.diff(columns[0], prepend=0)
+    columns[0][cuts[:-1]] = doc_id[first][cuts[:-1]]
+    pack = zstandard.ZstdCompressor(level=1).compress
     window = np.append(0, ends)[cuts].tolist()
     for k, (a, b) in enumerate(pairwise(cuts)):
-        yield int(bucket[a]), b"".join([(b - a).to_bytes(8, "little"), *(c[a:b].tobytes() for c in columns),
-                                        sent[window[k]:window[k + 1]].tobytes()])
+        packed = pack(b"".join([c[a:b].tobytes() for c in columns]))
+        yield int(bucket[a]), b"".join([len(packed).to_bytes(8, "little"), packed, sent[window[k]:window[k + 1]].tobytes()])
 
 
 def _names(schema: str) -> list[str]:
@@ -140,12 +144,16 @@ def _cut(buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
 def _compared(rows: list[bytes]) -> np.ndarray:
     """The repeated windows of one bucket, as spans."""
     columns: list[list[np.ndarray]] = [[] for _ in range(len(_COLUMNS) + 1)]
+    unpack = zstandard.ZstdDecompressor().decompress
     for row in rows:
-        count, at = int.from_bytes(row[:8], "little"), 8
+        end = 8 + int.from_bytes(row[:8], "little")
+        packed, at = unpack(row[8:end]), 0
+        count = len(packed) // sum(np.dtype(kind).itemsize for _, kind in _COLUMNS)
         for k, (_, kind) in enumerate(_COLUMNS):
-            columns[k].append(np.frombuffer(row, kind, count, at))
+            columns[k].append(np.frombuffer(packed, kind, count, at))
             at += columns[k][-1].nbytes
-        columns[-1].append(np.frombuffer(row, "<u8", offset=at))
+        columns[0][-1] = np.cumsum(columns[0][-1])
+        columns[-1].append(np.frombuffer(row[end:], "<u8"))
     doc_id, tag, start, sizes, edges = (np.concatenate(c) for c in columns)
     ends = np.cumsum(sizes)
     start = np.repeat(start - (ends - sizes), sizes) + np.arange(len(edges))
