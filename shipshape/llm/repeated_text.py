@@ -40,6 +40,8 @@ WINDOW = 13
 ANCHOR = 5
 #: Buckets for each shuffle partition; a task holds one bucket's windows at a time.
 BUCKETS = 8
+#: Bytes of a window's code. Only windows of one bucket are compared.
+CODE = 7
 #: Stands for a null doc_id, which counts as larger than all others.
 LAST = 2**63 - 1
 
@@ -114,7 +116,7 @@ def _pieces(ids: np.ndarray, texts: list[str], codes: WordCodes, buckets: int) -
     sizes = np.diff(np.append(heads, len(free)))[order]
     first, bucket = free[heads][order], bucket[order]
     ends = np.cumsum(sizes)
-    sent = edges[np.arange(ends[-1]) + np.repeat(first - (ends - sizes), sizes)]
+    sent = edges[np.arange(ends[-1]) + np.repeat(first - (ends - sizes), sizes)].astype("<u8").view(np.uint8).reshape(-1, 8)
     cuts = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1).tolist(), len(bucket)]
     columns = [a.astype(t) for a, (_, t) in zip((doc_id[first], tag[first], start[first], sizes), _COLUMNS, strict=True)]
     columns[0] = np.diff(columns[0], prepend=0)
@@ -123,7 +125,7 @@ def _pieces(ids: np.ndarray, texts: list[str], codes: WordCodes, buckets: int) -
     window = np.append(0, ends)[cuts].tolist()
     for k, (a, b) in enumerate(pairwise(cuts)):
         packed = pack(b"".join([c[a:b].tobytes() for c in columns]))
-        yield int(bucket[a]), b"".join([len(packed).to_bytes(8, "little"), packed, sent[window[k]:window[k + 1]].tobytes()])
+        yield int(bucket[a]), b"".join([len(packed).to_bytes(8, "little"), packed, sent[window[k]:window[k + 1], :CODE].tobytes()])
 
 
 def _names(schema: str) -> list[str]:
@@ -153,7 +155,9 @@ def _compared(rows: list[bytes]) -> np.ndarray:
             columns[k].append(np.frombuffer(packed, kind, count, at))
             at += columns[k][-1].nbytes
         columns[0][-1] = np.cumsum(columns[0][-1])
-        columns[-1].append(np.frombuffer(row[end:], "<u8"))
+        codes = np.zeros(((len(row) - end) // CODE, 8), dtype=np.uint8)
+        codes[:, :CODE] = np.frombuffer(row, np.uint8, offset=end).reshape(-1, CODE)
+        columns[-1].append(codes.view("<u8")[:, 0])
     doc_id, tag, start, sizes, edges = (np.concatenate(c) for c in columns)
     ends = np.cumsum(sizes)
     start = np.repeat(start - (ends - sizes), sizes) + np.arange(len(edges))
