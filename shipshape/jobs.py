@@ -386,8 +386,11 @@ def export_views_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def staging_views(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The seven views from the staged export alone: rows and revenue of each."""
-    return staging_views_mod.staging_views_summary(staging_for(spark, source_dir))
+    """Register the seven views over the staged export alone (``stg_executive_kpis`` and so on).
+
+    Returns the rows and revenue of each.
+    """
+    return staging_views_mod.register_staging_views(staging_for(spark, source_dir))
 
 
 # -- customer segments and risk model ---------------------------------------------------
@@ -591,18 +594,16 @@ def streaming_monthly_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = f"{workspace(spark, source_dir)}/streamed"
     target = f"{folder}/star"
 
-    def load(batch: DataFrame) -> star_ops.Star:
-        load_delivered_files(spark, source_dir, target, batch)
-        return read_star(spark, target)
+    def load(files: DataFrame) -> DataFrame:
+        return load_delivered_files(spark, source_dir, target, files)
 
     stream = feed_stream.read_feed_stream(spark, source_dir, "order_drops.parquet")
     landing_stream.scorecard_stream(spark, stream, load, target, f"{folder}/partials",
                                     f"{folder}/scorecard", f"{folder}/checkpoint")
     if store.current_snapshot(spark, target) is None:
         load(drops_for(spark, source_dir).limit(0))
-        partials = landing_stream.refresh_partials(spark, target, f"{folder}/partials")
-        views.scorecard(partials).write.mode("overwrite").parquet(f"{folder}/scorecard")
-    return spark.read.parquet(f"{folder}/scorecard").orderBy(F.asc_nulls_last("year_month"))
+        landing_stream.store_scorecard(spark, 0, target, f"{folder}/partials", f"{folder}/scorecard")
+    return landing_stream.read_scorecard(spark, f"{folder}/scorecard")
 
 
 def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

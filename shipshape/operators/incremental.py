@@ -235,7 +235,7 @@ def load_files(star: Star, drops: DataFrame, log: DataFrame | None) -> LoadResul
             "rejected_lines": rejected,
             "fact_lines": accepted.select("order_id", *LINE_KEY),
             "malformed_records": quarantined(parsed).join(
-                planned.where(F.col("status") == "loaded").select("path"), "path", "left_semi"),
+                planned.where(F.col("status") != "duplicate").select("path"), "path", "left_semi"),
         },
         replaced={
             "customers": customers,

@@ -327,8 +327,12 @@ _PARSED = ["source_customer_id", "customer_id", "product_id", "_item_id", "_orde
            "_quantity", "_sales", "_discount", "_profit"]
 
 
-def _ranged_candidates(staging: DataFrame, products: DataFrame) -> DataFrame:
-    """Distinct lines in file-order ranges, with product keys and reasons, checkpointed.
+# What a line needs on its way to the fact and shipping tables.
+_NARROW = [*LINE_KEY, *_PARSED, *["raw_" + c for c in _CARRIED_RAW]]
+
+
+def _ranged_lines(staging: DataFrame, products: DataFrame) -> DataFrame:
+    """Accepted distinct lines in file-order ranges, with product keys, checkpointed.
 
     Lines are range-partitioned on (src_file, src_line) once: that partitioning
     also serves the deduplication (no second exchange), and after sorting within
@@ -341,18 +345,36 @@ def _ranged_candidates(staging: DataFrame, products: DataFrame) -> DataFrame:
     lines = line_fields(distinct_rows(ranged, LINE_KEY))
     product_keys = products.select(F.col("product_name").alias("product_key"), "product_id")
     joined = lines.join(F.broadcast(product_keys), "product_key", "left") \
-        .withColumn("customer_id", F.when(F.col("source_customer_id").isNotNull(), F.lit(0)))
-    joined = joined.withColumn("reason", order_reason()).drop("customer_id")
-    return checkpoint(joined.sortWithinPartitions(*LINE_KEY))
+        .withColumn("customer_id", F.col("source_customer_id"))
+    return checkpoint(joined.where(order_reason().isNull()).select(*_NARROW).sortWithinPartitions(*LINE_KEY))
+
+
+def refused_lines(staging: DataFrame, product_quarantine: DataFrame) -> DataFrame:
+    """Every table's refused lines with their reason and whole export row.
+
+    Whether a line is refused shows in the line itself and in the quarantined product
+    names, so only refused lines, not the whole wide export, are shuffled.
+    """
+    names = product_quarantine.select(F.col("product_name").alias("product_key"), F.lit(True).alias("_refused"))
+    lines = lookup_join(line_fields(staging), names, "product_key") \
+        .withColumn("customer_id", F.col("source_customer_id")) \
+        .withColumn("product_id", F.when(F.col("_refused").isNull(), F.col("product_key"))) \
+        .withColumn("reason", order_reason()).withColumn("order_id", F.lit(0))
+    checked = shipping_candidates(lines, extra=["reason", "received_at", *["raw_" + c for c in EXPORT_COLUMNS]])
+    refused = distinct_rows(checked.where(F.col("reason").isNotNull() | breaks_any(shipping_rules())), LINE_KEY)
+    entry = lambda table, reason: F.struct(F.lit(table).alias("table_name"), reason.alias("reason"))
+    entries = F.when(F.col("reason").isNull(), F.array(entry("shipping_details", F.lit("error")))).otherwise(
+        F.array(entry("orders", F.col("reason")), entry("shipping_details", F.lit("no_order"))))
+    return refused.withColumn("_entry", F.explode(entries)).selectExpr(
+        "_entry.table_name", *LINE_KEY, "_entry.reason", "received_at", *[f"raw_{c} AS {c}" for c in EXPORT_COLUMNS])
 
 
 def build_star(staging: DataFrame) -> Star:
     """Build the four star tables and the quarantine from the staged export.
 
-    Materialized steps: the numbered dimensions, the candidate lines (every
-    distinct line with its keys and reason, read by the fact, the shipping table
-    and the quarantine) and, when the product lookup cannot be broadcast, the
-    numbered facts. Quarantined rows take their raw fields from the candidates.
+    Materialized steps: the numbered dimensions, the accepted lines (only the fields that
+    the fact and shipping tables keep) and, when the product lookup cannot be broadcast,
+    the numbered facts. The quarantine is filtered from the export itself.
     """
     customers, customer_rows = build_customers_counted(staging)
     products, product_quarantine, product_rows = split_products_counted(
@@ -360,36 +382,24 @@ def build_star(staging: DataFrame) -> Star:
     customer_keys = customers.select("source_customer_id", "customer_id")
 
     if product_rows <= broadcast_row_limit(staging.sparkSession):
-        candidates = _ranged_candidates(staging, products)
-        narrow = candidates.where(F.col("reason").isNull()).select(
-            *LINE_KEY, *[c for c in _PARSED if c != "customer_id"], *["raw_" + c for c in _CARRIED_RAW])
-        numbered, _ = dense_ids_in_place(narrow, "order_id")
+        accepted_lines = _ranged_lines(staging, products).drop("customer_id")
+        numbered, _ = dense_ids_in_place(accepted_lines, "order_id")
     else:
-        candidates = checkpoint(fact_candidates(staging, customers, products, customer_rows, product_rows))
-        narrow = candidates.where(F.col("reason").isNull()).select(
-            *LINE_KEY, *[c for c in _PARSED if c != "customer_id"], *["raw_" + c for c in _CARRIED_RAW])
-        numbered = assign_dense_ids(narrow, LINE_KEY, "order_id")
+        candidates = fact_candidates(staging, customers, products, customer_rows, product_rows)
+        accepted_lines = checkpoint(candidates.where(F.col("reason").isNull()).select(*_NARROW)).drop("customer_id")
+        numbered = assign_dense_ids(accepted_lines, LINE_KEY, "order_id")
 
     # Shipping ids follow order ids, which follow the ranges the facts were numbered
     # in, so the shipping rows are numbered in place without another shuffle.
     ship = shipping_candidates(numbered)
-    ship_bad = breaks_any(shipping_rules())
-    shipping, _ = dense_ids_in_place(ship.where(~ship_bad), "shipping_id")
+    shipping, _ = dense_ids_in_place(ship.where(~breaks_any(shipping_rules())), "shipping_id")
     accepted = lookup_join(numbered, customer_keys, "source_customer_id", lookup_rows=customer_rows)
-
-    refused = candidates.where(F.col("reason").isNotNull())
-    ship_errors = ship.where(ship_bad).select(*LINE_KEY).join(candidates, LINE_KEY)
-    rejected = (
-        _rejected(refused, "orders", F.col("reason"))
-        .unionByName(_rejected(refused, "shipping_details", F.lit("no_order")))
-        .unionByName(_rejected(ship_errors, "shipping_details", F.lit("error")))
-    )
     return Star(
         customers=customers,
         products=products,
         orders=orders_from(accepted),
         shipping_details=shipping.select(*SHIPPING_SCHEMA.fieldNames()),
-        rejected_lines=rejected,
+        rejected_lines=refused_lines(staging, product_quarantine),
         product_quarantine=product_quarantine,
         fact_lines=numbered.select("order_id", *LINE_KEY),
     )

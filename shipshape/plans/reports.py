@@ -223,26 +223,21 @@ def top_category_trend(star: Star, k: int = 5) -> DataFrame:
 
 def category_month_matrix(star: Star) -> DataFrame:
     """Revenue of every category in every month, with its monthly mean and volatility."""
-    facts = _with_products(star, "category_name")
-    dated = facts.where(F.col("year_month").isNotNull())
-    monthly = dated.groupBy(F.col("category_name").alias("_cat"), F.col("year_month").alias("_ym")) \
-        .agg(F.sum("sales").alias("_rev"))
-    # Months and categories are small aggregates; the grid is their product, one row per cell.
-    months = dated.select("year_month").distinct() \
-        .agg(F.sort_array(F.collect_list("year_month")).alias("_months"))
-    categories = facts.select("category_name").distinct()
-    grid = attach_totals(categories, months).select(
-        "category_name", F.explode("_months").alias("year_month"))
-    filled = grid.join(monthly, grid["category_name"].eqNullSafe(monthly["_cat"])
-                       & (grid["year_month"] == monthly["_ym"]), "left") \
-        .select("category_name", "year_month",
-                F.coalesce("_rev", F.lit(0)).cast("decimal(28,2)").alias("revenue"))
-    stats = filled.groupBy(F.col("category_name").alias("_cat")).agg(
-        ratio2(F.sum("revenue"), F.count("revenue")).alias("category_mean"),
-        F.round(F.stddev_samp(F.col("revenue").cast("double")), 2).cast("decimal(28,2)").alias("category_stddev"),
-    )
-    return filled.join(stats, filled["category_name"].eqNullSafe(stats["_cat"])) \
-        .select("category_name", "year_month", "revenue", "category_mean", "category_stddev")
+    # The facts are read once; the rest works on their few monthly sums.
+    monthly = _with_products(star, "category_name").groupBy("category_name", "year_month") \
+        .agg(F.sum("sales").alias("_rev")) \
+        .withColumn("_months", F.collect_set("year_month").over(Window.partitionBy()))
+    sold = F.collect_list(F.when(F.col("year_month").isNotNull(), F.struct("year_month", "_rev")))
+    by_category = monthly.groupBy("category_name").agg(
+        F.map_from_entries(sold).alias("_sold"), F.first("_months").alias("_months"))
+    filled = by_category.withColumn("year_month", F.explode("_months")).withColumn(
+        "revenue", F.coalesce(F.col("_sold")[F.col("year_month")], F.lit(0)).cast("decimal(28,2)"))
+    own = Window.partitionBy("category_name")
+    return filled.select(
+        "category_name", "year_month", "revenue",
+        ratio2(F.sum("revenue").over(own), F.count("revenue").over(own)).alias("category_mean"),
+        F.round(F.stddev_samp(F.col("revenue").cast("double")).over(own), 2).cast("decimal(28,2)")
+        .alias("category_stddev"))
 
 
 def products_by_tier(star: Star, n: int = 10) -> DataFrame:

@@ -27,6 +27,7 @@ from shipshape.functions.measures import (
 from shipshape.operators.dedupe import distinct_rows
 from shipshape.operators.star import ORDER_TEXT, line_fields
 from shipshape.schema import LINE_KEY
+from shipshape.session import checkpoint
 
 
 def cleaned_lines(staging: DataFrame) -> DataFrame:
@@ -63,16 +64,18 @@ def cleaned_lines(staging: DataFrame) -> DataFrame:
 
 
 def staging_views(staging: DataFrame) -> dict[str, DataFrame]:
-    """The seven views over cleaned staging lines, keyed by business keys."""
-    lines = cleaned_lines(staging)
+    """The seven views over cleaned staging lines, keyed by business keys.
+
+    The lines are cleaned once and checkpointed; every view reads the result.
+    """
+    lines = checkpoint(cleaned_lines(staging))
     late = F.col("late_delivery_risk")
     rows = F.count(F.lit(1))
-    line_id = F.struct(*LINE_KEY)
     revenue = F.sum("sales").cast("decimal(28,2)")
     profit = F.sum("profit_per_order").cast("decimal(28,2)")
     return {
-        "v_executive_kpis": lines.groupBy("year_month").agg(
-            F.countDistinct(line_id).alias("total_orders"),
+        "stg_executive_kpis": lines.groupBy("year_month").agg(
+            rows.alias("total_orders"),
             F.countDistinct("source_customer_id").alias("unique_customers"),
             F.sum("order_quantity").cast("bigint").alias("total_units_sold"),
             revenue.alias("total_revenue"), profit.alias("total_profit"),
@@ -81,36 +84,36 @@ def staging_views(staging: DataFrame) -> dict[str, DataFrame]:
             count_where(late == 1).alias("late_deliveries"),
             pct2(count_where(late == 0), rows).alias("on_time_pct"),
         ).orderBy(F.asc_nulls_last("year_month")),
-        "v_delivery_performance": lines.select(
+        "stg_delivery_performance": lines.select(
             *LINE_KEY, "order_date", "market", "order_region", "order_country", "shipping_mode",
             "delivery_status", "days_for_shipping_real", "days_for_shipment_scheduled",
             delay_days("days_for_shipping_real", "days_for_shipment_scheduled").alias("delay_days"),
             "late_delivery_risk", delivery_category(late).alias("delivery_category"),
             F.col("sales").alias("order_value")),
-        "v_product_sales": lines.groupBy("product_name").agg(
+        "stg_product_sales": lines.groupBy("product_name").agg(
             rows.alias("order_count"), F.sum("order_quantity").cast("bigint").alias("total_quantity_sold"),
             revenue.alias("total_revenue"), profit.alias("total_profit"),
             ratio2(F.sum("sales"), F.count("sales")).alias("avg_sale_value"),
             pct2(F.sum("profit_per_order"), F.sum("sales")).alias("profit_margin_pct")),
-        "v_customer_analysis": lines.groupBy("source_customer_id").agg(
+        "stg_customer_analysis": lines.groupBy("source_customer_id").agg(
             rows.alias("total_orders"), F.sum("order_quantity").cast("bigint").alias("total_items"),
             revenue.alias("total_spent"),
             ratio2(F.sum("sales"), F.count("sales")).alias("avg_order_value"),
             F.max("order_date").alias("last_order_date"),
             count_where(late == 1).alias("late_deliveries"),
             F.max(order_day("order_date")).alias("last_order_day")),
-        "v_geographic_sales": lines.groupBy("market", "order_region", "order_country", "order_state").agg(
-            F.countDistinct(line_id).alias("total_orders"),
+        "stg_geographic_sales": lines.groupBy("market", "order_region", "order_country", "order_state").agg(
+            rows.alias("total_orders"),
             F.countDistinct("source_customer_id").alias("unique_customers"),
             revenue.alias("total_revenue"), profit.alias("total_profit"),
             pct2(count_where(late == 0), rows).alias("on_time_pct")),
-        "v_category_performance": lines.groupBy("year_month", "department_name", "category_name").agg(
-            F.countDistinct(line_id).alias("total_orders"),
+        "stg_category_performance": lines.groupBy("year_month", "department_name", "category_name").agg(
+            rows.alias("total_orders"),
             F.sum("order_quantity").cast("bigint").alias("units_sold"),
             revenue.alias("total_revenue"), profit.alias("total_profit"),
             pct2(F.sum("profit_per_order"), F.sum("sales")).alias("profit_margin_pct"),
         ).orderBy(F.asc_nulls_last("year_month")),
-        "v_order_details": lines.select(
+        "stg_order_details": lines.select(
             *LINE_KEY, "order_date", "year_month", "source_customer_id", "customer_name",
             "customer_segment", "customer_city", "product_name", "category_name",
             "department_name", "order_quantity", "sales", "discount", "profit_per_order", "market",
@@ -120,13 +123,14 @@ def staging_views(staging: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def staging_views_summary(staging: DataFrame) -> DataFrame:
-    """One row per staging view: its name, row count and revenue total."""
+def register_staging_views(staging: DataFrame) -> DataFrame:
+    """Register the views as temporary views ``stg_...``; returns each one's rows and revenue total."""
     parts = []
     for name, df in staging_views(staging).items():
-        value = "order_value" if name == "v_delivery_performance" else (
-            "sales" if name == "v_order_details" else
-            "total_spent" if name == "v_customer_analysis" else "total_revenue")
+        df.createOrReplaceTempView(name)
+        value = "order_value" if name == "stg_delivery_performance" else (
+            "sales" if name == "stg_order_details" else
+            "total_spent" if name == "stg_customer_analysis" else "total_revenue")
         parts.append(df.agg(F.count(F.lit(1)).alias("row_count"),
                             F.sum(value).cast("decimal(28,2)").alias("total_revenue"))
                      .select(F.lit(name).alias("view_name"), "row_count", "total_revenue"))

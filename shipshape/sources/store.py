@@ -94,7 +94,7 @@ def write_star(star: Star, target: str, profile: str = "checked",
               "product_quarantine": star.product_quarantine, "fact_lines": star.fact_lines,
               **(extra or {})}
     spark = star.customers.sparkSession
-    buckets = bucket_count(spark, star.orders.count())
+    buckets = bucket_count(spark, star.fact_lines.count())
     manifest = []
     for name, df in tables.items():
         b = buckets if name in BUCKETED else None

@@ -9,7 +9,8 @@ jobs read it as a stream:
   late it comes.
 * ``current_states`` keeps the newest report and the number of reports per order line.
 * ``late_windows`` keeps daily delivered and late counts per shipping mode by event
-  time, leaving out reports that arrived more than 30 days after they were made.
+  time, leaving out reports that arrived more than 30 days after they were made. Each
+  window is written out once it can no longer change.
 
 The last two store partial results of each batch's new reports, which readers merge.
 A batch is written to a folder of its own number, so a replay rewrites the same rows,
@@ -96,23 +97,55 @@ def read_current_states(spark: SparkSession, log: str) -> DataFrame:
 
 
 def late_windows(feed: DataFrame, log: str, checkpoint: str, tolerance_days: int = 30) -> None:
-    """Daily delivered and late counts per shipping mode, by report time."""
-    on_time = F.timestamp_diff("SECOND", F.col("reported_at"), F.col("ingested_at")) \
-        <= F.lit(tolerance_days * 86400)
+    """Daily delivered and late counts per shipping mode, by report time.
+
+    Once the newest arrival lies more than ``tolerance_days`` past a window's end, no report
+    can count for it any more, and the batch writes the window out for good (see
+    ``read_closed_windows``).
+    """
+    tolerance = F.lit(tolerance_days * 86400)
+    on_time = F.timestamp_diff("SECOND", F.col("reported_at"), F.col("ingested_at")) <= tolerance
 
     def store(new: DataFrame, batch_id: int) -> None:
+        spark, part = new.sparkSession, f"batch_id={batch_id}"
         delivered = new.where(on_time & F.col("days_for_shipping_real").isNotNull())
         delivered.groupBy(F.date_trunc("day", "reported_at").cast("timestamp_ntz").alias("window_start"),
                           "shipping_mode").agg(
             F.count(F.lit(1)).alias("delivered"),
             F.count(F.when(F.col("late_delivery_risk") == 1, F.lit(1))).alias("late")) \
-            .write.mode("overwrite").parquet(f"{log}/windows/batch_id={batch_id}")
+            .write.mode("overwrite").parquet(f"{log}/windows/{part}")
+        new.agg(F.max("ingested_at").cast("timestamp_ntz").alias("arrived")) \
+            .write.mode("overwrite").parquet(f"{log}/arrivals/{part}")
+
+        newest = spark.read.parquet(f"{log}/arrivals").where(F.col("batch_id") <= batch_id).agg(F.max("arrived"))
+        end = F.col("window_start") + F.expr("INTERVAL 1 DAY")
+        closed = _window_counts(spark, log, batch_id).where(
+            F.timestamp_diff("SECOND", end, F.lit(newest.first()[0]).cast("timestamp_ntz")) > tolerance)
+        if any(int(n[9:]) < batch_id for n in child_names(spark, f"{log}/closed") if n.startswith("batch_id=")):
+            # Only files that arrive out of order can change a written window; it is then written again.
+            written = spark.read.parquet(f"{log}/closed").where(F.col("batch_id") < batch_id).drop("batch_id")
+            closed = closed.exceptAll(written)
+        closed.write.mode("overwrite").parquet(f"{log}/closed/{part}")
 
     _run(feed, f"{log}/reports", checkpoint, store)
 
 
-def read_late_windows(spark: SparkSession, log: str) -> DataFrame:
-    merged = spark.read.parquet(f"{log}/windows").groupBy("window_start", "shipping_mode").agg(
+def _window_counts(spark: SparkSession, log: str, batch_id: int | None = None) -> DataFrame:
+    """Counts per window of all batches, or of those up to ``batch_id``."""
+    parts = spark.read.parquet(f"{log}/windows")
+    if batch_id is not None:
+        parts = parts.where(F.col("batch_id") <= batch_id)
+    merged = parts.groupBy("window_start", "shipping_mode").agg(
         F.sum("delivered").alias("delivered"), F.sum("late").alias("late"))
     return merged.select("window_start", "shipping_mode", "delivered", "late",
                          pct2("late", "delivered").alias("late_rate_pct"))
+
+
+def read_closed_windows(spark: SparkSession, log: str) -> DataFrame:
+    """The windows written out for good, with the batch that closed each."""
+    return spark.read.parquet(f"{log}/closed")
+
+
+def read_late_windows(spark: SparkSession, log: str) -> DataFrame:
+    """All windows: the closed ones, and those still open with their counts so far."""
+    return _window_counts(spark, log)

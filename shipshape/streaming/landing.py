@@ -1,7 +1,8 @@
 """Keep the monthly scorecard current while delivered files arrive in the landing folder.
 
-The landing folder is read as a file stream. Each micro-batch of new files is
-loaded into the star with the incremental rules (duplicates skipped, ids kept).
+The landing folder is read as a file stream. Each new file of a micro-batch is loaded
+into the star with the incremental rules (duplicates skipped, ids kept), and the scorecard
+after it is stored in a folder named by the number of files loaded so far.
 The scorecard is kept as partial sums per (month, customer): after a load, only
 the fact folders not yet covered are aggregated and appended as a new partials
 folder, and the scorecard is recomputed from the partials, not from the facts.
@@ -16,9 +17,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shipshape.operators.star import Star
 from shipshape.plans import views
+from shipshape.session import child_names
 from shipshape.sources import store
 
 
@@ -51,15 +53,32 @@ def refresh_partials(spark: SparkSession, star_target: str, partials_target: str
     return views.merge_partials(merged)
 
 
+def store_scorecard(spark: SparkSession, files: int, star_target: str, partials_target: str, output: str) -> None:
+    """Store the scorecard as it stands after ``files`` delivered files."""
+    partials = refresh_partials(spark, star_target, partials_target)
+    views.scorecard(partials).write.mode("overwrite").parquet(f"{output}/files={files}")
+
+
+def read_scorecard(spark: SparkSession, output: str, files: int | None = None) -> DataFrame:
+    """The newest stored scorecard, or the one after ``files`` delivered files."""
+    if files is None:
+        files = max(int(n[6:]) for n in child_names(spark, output) if n.startswith("files="))
+    return spark.read.parquet(f"{output}/files={files}").orderBy(F.asc_nulls_last("year_month"))
+
+
 def scorecard_stream(spark: SparkSession, drops_stream: DataFrame,
-                     load: Callable[[DataFrame], Star], star_target: str, partials_target: str,
+                     load: Callable[[DataFrame], DataFrame], star_target: str, partials_target: str,
                      output: str, checkpoint: str) -> None:
-    """Run the stream to the end of the available files, storing the scorecard after each batch."""
+    """Run the stream to the end of the available files, storing the scorecard after each file.
+
+    ``load`` loads the files given to it, unless it has done so before, and returns the load log.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        load(batch)
-        partials = refresh_partials(spark, star_target, partials_target)
-        views.scorecard(partials).write.mode("overwrite").parquet(output)
+        # One row per file of this micro-batch, whose size the stream's trigger limits.
+        for path, _ in batch.select("path", "modified_at").distinct().orderBy("modified_at", "path").collect():
+            loaded = load(batch.where(F.col("path") == path)).count()
+            store_scorecard(spark, loaded, star_target, partials_target, output)
 
     query = (drops_stream.writeStream.foreachBatch(apply)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

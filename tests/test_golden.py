@@ -12,6 +12,7 @@ import pytest
 
 from shipshape.operators.star import build_star, skip_summary
 from shipshape.plans import summaries, views
+from shipshape.plans.staging_views import register_staging_views
 from shipshape.schema import STAGING_SCHEMA
 
 D = Decimal
@@ -119,3 +120,19 @@ def test_same_star_without_broadcast_lookups(spark, star):
             spark.conf.unset("spark.shipshape.broadcastRows")
         else:
             spark.conf.set("spark.shipshape.broadcastRows", previous)
+
+
+def test_views_over_the_export_alone(spark):
+    found = {r["view_name"]: (r["row_count"], r["total_revenue"])
+             for r in register_staging_views(staging(spark)).collect()}
+    assert found == {
+        "stg_executive_kpis": (3, D("200.01")), "stg_delivery_performance": (5, D("200.01")),
+        "stg_product_sales": (2, D("200.01")), "stg_customer_analysis": (2, D("200.01")),
+        "stg_geographic_sales": (1, D("200.01")), "stg_category_performance": (3, D("200.01")),
+        "stg_order_details": (5, D("200.01"))}
+    assert [tuple(r) for r in spark.sql("SELECT * FROM stg_executive_kpis ORDER BY year_month").collect()] == [
+        ("2015-09", 2, 1, 2, D("100.00"), D("12.00"), D("100.00"), D("12.00"), 1, D("50.00")),
+        ("2018-01", 2, 2, 3, D("100.01"), D("0.00"), D("50.01"), D("0.00"), 0, D("50.00")),
+        ("2018-02", 1, 1, 1, D("0.00"), D("1.00"), D("0.00"), None, 0, D("100.00"))]
+    labels = spark.sql("SELECT src_line, delivery_category FROM stg_order_details").collect()
+    assert {r[0] for r in labels if r[1] != "On Time"} == {2}

@@ -9,6 +9,7 @@ from shipshape import jobs
 from shipshape.plans import views
 from shipshape.plans.warehouse import star_for, workspace
 from shipshape.sources.store import read_star
+from shipshape.streaming import landing
 
 
 def test_load_log_and_rerun(spark, sf_dir):
@@ -59,6 +60,18 @@ def test_streamed_scorecard_equals_batch(spark, sf_dir):
     assert rows_of(jobs.streaming_monthly_kpis(spark, sf_dir)) == rows_of(streamed)
 
 
+def test_scorecard_is_stored_after_each_file(spark, sf_dir):
+    jobs.streaming_monthly_kpis(spark, sf_dir)
+    stored = f"{workspace(spark, sf_dir)}/streamed/scorecard"
+    log = sorted(jobs.incremental_star_load(spark, sf_dir).join(
+        spark.read.parquet(f"{sf_dir}/order_drops.parquet").select("path", "modified_at"), "path").collect(),
+        key=lambda r: (r["modified_at"], r["path"]))
+    orders = star_for(spark, sf_dir).orders.count()
+    for files, row in enumerate(log, 1):
+        orders += row["orders_added"]
+        assert landing.read_scorecard(spark, stored, files).agg(F.sum("total_orders")).first()[0] == orders
+
+
 def test_nightly_refresh_reports_final_star(spark, sf_dir):
     report = {(r["section"], r["name"]): r["value"] for r in jobs.nightly_refresh(spark, sf_dir).collect()}
     merged = read_star(spark, f"{workspace(spark, sf_dir)}/incremental")

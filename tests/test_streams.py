@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from pyspark.sql import functions as F
+
 from helpers import rows_of
 from shipshape import jobs
+from shipshape.streaming import feed
 
 
 @pytest.mark.parametrize("name", ["shipment_feed_dedup", "shipment_status_upsert", "late_report_windows"])
@@ -35,3 +40,27 @@ def test_part_files_in_any_order_lose_nothing(spark, sf_dir, tmp_path, name):
     whole = getattr(jobs, name)(spark, sf_dir)
     parts = getattr(jobs, name)(spark, str(tmp_path))
     assert rows_of(parts.select(*whole.columns)) == rows_of(whole)
+
+
+def test_windows_are_written_once_when_nothing_can_change_them(spark, sf_dir, tmp_path):
+    reports = spark.read.parquet(f"{sf_dir}/shipment_updates.parquet")
+    half = reports.agg(F.percentile_approx(F.col("ingested_at").cast("timestamp").cast("double"), 0.5)).first()[0]
+    early = F.col("ingested_at").cast("timestamp").cast("double") <= half
+    landing, log, checkpoint = (str(tmp_path / name) for name in ("landing", "log", "checkpoint"))
+    expected = rows_of(jobs.late_report_windows(spark, sf_dir))
+
+    def follow(part):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        feed.late_windows(feed.read_feed_stream(spark, landing), log, checkpoint)
+        return feed.read_closed_windows(spark, log).drop("batch_id")
+
+    first = rows_of(follow(reports.where(early)))
+    both = rows_of(follow(reports.where(~early)))
+    assert first and len(first) < len(both) < len(expected)
+    # What was written stays, no window is written twice, and each has its final counts.
+    assert set(first) < set(both) <= set(expected)
+    assert len({row[:2] for row in both}) == len(both)
+    assert rows_of(feed.read_late_windows(spark, log)) == expected
+    newest = reports.agg(F.max("ingested_at")).first()[0]
+    still_open = [row for row in expected if row not in set(both)]
+    assert all((newest - dt.datetime.fromisoformat(row[0])).days <= 31 for row in still_open)
