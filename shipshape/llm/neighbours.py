@@ -7,8 +7,9 @@ the wrong side comes next, whichever tree it belongs to, until enough sampled ve
 lie in the leaves reached. Every vector of the table that falls into one of these leaves
 is then compared exactly.
 
-Queries go in blocks of a fixed size to all partitions of the vectors; a partition
-returns only its best candidates of each query, so vectors are never shuffled.
+Tasks search the trees for the queries. These go in blocks of a fixed size to all partitions
+of the vectors; a partition returns only its best candidates of each query, so vectors are
+never shuffled and the memory of a task doesn't depend on the size of the table.
 """
 
 from __future__ import annotations
@@ -18,9 +19,12 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 
@@ -118,21 +122,42 @@ def _best(query: np.ndarray, vec_id: np.ndarray, score: np.ndarray, k: int) -> t
     return query[place < k], vec_id[place < k], score[place < k]
 
 
-def _search_block(vectors: DataFrame, forest: list[Tree], ids: np.ndarray, queries: np.ndarray, k: int,
-                  enough: int) -> DataFrame:
-    """The ``k`` best candidates of each query in each partition of ``vectors``."""
+def _with_leaves(queries: DataFrame, forest: Broadcast, enough: int) -> DataFrame:
+    """``queries`` with the leaves that each reaches, numbered through all trees."""
+    def reach(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = _first_leaves(forest.value)
+        for batch in batches:
+            rows = _matrix(batch.column(1), forest.value[0].normals.shape[1])
+            leaves = [[int(first[t]) + leaf for t, leaf in reached_leaves(forest.value, row, enough)] for row in rows]
+            yield pa.record_batch([*batch.columns, pa.array(leaves, pa.list_(pa.int32()))],
+                                  names=["vec_id", "embedding", "leaves"])
+
+    return queries.mapInArrow(reach, T.StructType([*queries.schema.fields, T.StructField(
+        "leaves", T.ArrayType(T.IntegerType()))]))
+
+
+def _first_leaves(forest: list[Tree]) -> np.ndarray:
+    return np.cumsum([0] + [len(tree.sizes) for tree in forest])
+
+
+def _search_block(vectors: DataFrame, forest: Broadcast, block: pd.DataFrame, k: int) -> DataFrame:
+    """The ``k`` best candidates of each query of ``block`` in each partition of ``vectors``."""
     # Equal queries are searched once.
-    distinct, same = np.unique(queries, axis=0, return_inverse=True)
-    by_leaf: dict[tuple[int, int], list[int]] = {}
-    for q, query in enumerate(distinct):
-        for place in reached_leaves(forest, query, enough):
-            by_leaf.setdefault(place, []).append(q)
-    asked = {place: np.array(q) for place, q in by_leaf.items()}
-    width = queries.shape[1]
-    shared = vectors.sparkSession.sparkContext.broadcast((forest, distinct, asked, ids, same.reshape(-1)))
+    distinct, one, same = np.unique(np.array(block["embedding"].tolist(), dtype=np.float64), axis=0,
+                                    return_index=True, return_inverse=True)
+    reached = [np.asarray(block["leaves"].iloc[i], dtype=np.int64) for i in one]
+    leaf = np.concatenate(reached)
+    order = np.argsort(leaf, kind="stable")
+    asking = np.repeat(np.arange(len(one), dtype=np.int32), [len(x) for x in reached])[order]
+    # The queries that reached leaf i are asking[bounds[i]:bounds[i + 1]].
+    bounds = np.searchsorted(leaf[order], np.arange(_first_leaves(forest.value)[-1] + 1))
+    width = distinct.shape[1]
+    shared = vectors.sparkSession.sparkContext.broadcast(
+        (distinct, asking, bounds, block["vec_id"].to_numpy(), same.reshape(-1)))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees, points, wanted, names, points_of = shared.value
+        points, asking, bounds, names, points_of = shared.value
+        first = _first_leaves(forest.value)
         best = np.array([], dtype=np.int64), np.array([], dtype=np.int64), np.array([])
         for batch in batches:
             vec_id, rows = batch.column(0).to_numpy(), _matrix(batch.column(1), width)
@@ -140,26 +165,26 @@ def _search_block(vectors: DataFrame, forest: list[Tree], ids: np.ndarray, queri
             _, group = np.unique(rows, axis=0, return_inverse=True)
             vec_id, at = _first_of_equals(group.reshape(-1), vec_id, k + 1)
             rows = rows[at]
-            pairs = []
-            for t, tree in enumerate(trees):
-                leaf = tree.leaves(rows.astype(np.float32))
-                order = np.argsort(leaf, kind="stable")
-                cuts = np.flatnonzero(np.append(True, leaf[order][1:] != leaf[order][:-1]))
-                for a, b in zip(cuts, np.append(cuts[1:], len(order)), strict=True):
-                    q = wanted.get((t, int(leaf[order[a]])))
-                    if q is not None:
-                        pairs.append((np.repeat(q, b - a) * len(rows) + np.tile(order[a:b], len(q))))
-            met = np.unique(np.concatenate(pairs)) if pairs else np.array([], dtype=np.int64)
-            for part in np.array_split(met, len(met) // 100_000 + 1):
-                q, r = part // len(rows), part % len(rows)
-                score = np.sqrt(((points[q] - rows[r]) ** 2).sum(axis=1))
-                # One more than asked for, as a query's own row may be among them.
-                best = _best(*(np.concatenate(x) for x in zip(best, (q, vec_id[r], score), strict=True)), k + 1)
-        for first in range(0, len(names), 1000):
-            some = names[first:first + 1000]
-            low, high = (np.searchsorted(best[0], points_of[first:first + 1000], side=s) for s in ("left", "right"))
-            query = np.repeat(some, high - low)
-            at = np.concatenate([np.arange(a, b) for a, b in zip(low, high, strict=True)]).astype(np.int64)
+            leaves = np.array([tree.leaves(rows.astype(np.float32)) for tree in forest.value]) + first[:-1, None]
+            # Few enough rows at a time for a table of who meets whom.
+            step = max(2_000_000 // len(points), 1)
+            for low in range(0, len(rows), step):
+                met = np.zeros((min(step, len(rows) - low), len(points)), dtype=bool)
+                for r, places in enumerate(leaves[:, low:low + step].T):
+                    for place in places:
+                        met[r, asking[bounds[place]:bounds[place + 1]]] = True
+                r, q = np.nonzero(met)
+                for part in range(0, len(r), 100_000):
+                    some, query = r[part:part + 100_000] + low, q[part:part + 100_000]
+                    score = np.sqrt(((points[query] - rows[some]) ** 2).sum(axis=1))
+                    # One more than asked for, as a query's own row may be among them.
+                    best = _best(*(np.concatenate(x) for x in zip(best, (query, vec_id[some], score), strict=True)),
+                                 k + 1)
+        for low in range(0, len(names), 1000):
+            some = names[low:low + 1000]
+            left, right = (np.searchsorted(best[0], points_of[low:low + 1000], side=s) for s in ("left", "right"))
+            query = np.repeat(some, right - left)
+            at = np.concatenate([np.arange(a, b) for a, b in zip(left, right, strict=True)]).astype(np.int64)
             other = best[1][at] != query
             yield pa.record_batch([query[other], best[1][at][other], best[2][at][other]],
                                   names=["query_id", "vec_id", "score"])
@@ -177,7 +202,7 @@ def _first_of_equals(group: np.ndarray, vec_id: np.ndarray, k: int) -> tuple[np.
 
 
 def nearest(vectors: DataFrame, queries: Column, k: int = 10, trees: int = 12, leaf: int = 32,
-            sample_rows: int = 20_000, searched: float = 0.08, block: int = 20_000, seed: int = 3) -> DataFrame:
+            sample_rows: int = 20_000, searched: float = 0.08, block: int = 4_000, seed: int = 3) -> DataFrame:
     """The ``k`` nearest other vectors, by Euclidean distance, of each row where ``queries`` holds.
 
     ``vectors`` has vec_id and embedding (equally long arrays). The trees grow on at
@@ -200,16 +225,16 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, trees: int = 12, l
     sample = usable.where(part(seed, "embedding") < sample_rows / count).select("embedding").distinct().toPandas()
     points = np.unique(np.array(sample["embedding"].tolist() or [[0.0]], dtype=np.float32), axis=0)
     rng = np.random.default_rng(seed)
-    forest = [grow(points, leaf, rng) for _ in range(trees)]
+    forest = spark.sparkContext.broadcast([grow(points, leaf, rng) for _ in range(trees)])
+    enough = max(int(searched * len(points) * trees), LEAST * k)
     blocks = -(-asked // block)
     found = None
     for b in range(blocks):
         inside = (part(seed + 1, "vec_id") >= b / blocks) & (part(seed + 1, "vec_id") < (b + 1) / blocks)
-        rows = usable.where(F.col("_asked") & inside).select("vec_id", "embedding").distinct().toPandas()
+        rows = _with_leaves(usable.where(F.col("_asked") & inside).select("vec_id", "embedding"), forest, enough) \
+            .toPandas()
         if len(rows):
-            some = _search_block(usable.select("vec_id", "embedding"), forest, rows["vec_id"].to_numpy(),
-                                 np.array(rows["embedding"].tolist(), dtype=np.float64), k,
-                                 max(int(searched * len(points) * trees), LEAST * k))
+            some = _search_block(usable.select("vec_id", "embedding"), forest, rows, k)
             found = some if found is None else found.union(some)
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
