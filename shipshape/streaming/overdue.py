@@ -1,34 +1,26 @@
 """Alerts for order lines that the carrier has not reported delivered when they are due.
 
-The feed is a stateful stream with a state and a timer per order line. The line's first report
-sets the timer to the time it is due; the feed's own clock, the newest arrival so far, makes it
-go off. If no report has settled the line by then, an alert is raised, once. A report that
+Each micro-batch of the feed adds its reports, merged by order line, to a log beside the
+stream's checkpoint. The feed's own clock is the newest arrival so far. A line that has a
+report, is due by that clock and was not settled in time gets an alert, once. A report that
 settles the line later marks the alert.
 
-Both are rows appended to the stored alerts by a file sink, which writes the rows of every
-micro-batch exactly once also after a restart. ``read_alerts`` merges them.
+Both are rows appended to the stored alerts. A batch writes to folders of its own number, so
+a replay after a stop writes the same rows again. ``read_alerts`` merges them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shipshape.functions.dates import order_day
-
-#: Reports that arrive this long after the newest one still count; the feed should come in order of arrival.
-DISORDER_DAYS = 30
-_DISORDER_MS = DISORDER_DAYS * 86_400_000
+from shipshape.session import child_names
 
 #: Stands for no settling report so far, and for unknown sales.
 _NEVER, _UNKNOWN = 2**62, -1
 
 _EVENTS = "order_item_id long, order_id long, due_us long, sales_cents long, settled_us long"
-_STATE = "order_id long, due_us long, sales_cents long, settled_us long, raised boolean"
 
 
 def _micros(at: Column | str) -> Column:
@@ -58,46 +50,41 @@ def due_times(orders: DataFrame, shipping: DataFrame) -> DataFrame:
         .select("order_item_id", "_o.*")
 
 
-def _follow(key: tuple[int], reports: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Bring one order line up to date with new reports or with its timer going off."""
-    known = state.exists
-    order_id, due, sales, settled, raised = state.get if known else (None, None, None, _NEVER, False)
-    before = settled
-    for frame in reports:
-        if frame.empty:  # as when the timer goes off
-            continue
-        if order_id is None:
-            order_id, due, sales = (int(frame[c].iloc[0]) for c in ("order_id", "due_us", "sales_cents"))
-        settled = min(settled, int(frame["settled_us"].min()))
-    now = state.getCurrentWatermarkMs() + _DISORDER_MS
-    overdue = now >= due // 1000 and settled > due
-    if (overdue and not raised) or (raised and settled < before):
-        raised = True
-        yield pd.DataFrame([(key[0], order_id, due, sales, settled)],
-                           columns=["order_item_id", "order_id", "due_us", "sales_cents", "settled_us"])
-    state.update((order_id, due, sales, settled, raised))
-    if not raised and settled > due:
-        state.setTimeoutTimestamp(due // 1000 - _DISORDER_MS - 1)
+def _store_alerts(spark: SparkSession, batch_id: int, log: str, alerts: str) -> None:
+    """Store the alerts that batch ``batch_id`` raises, and those it settles."""
+    reports = spark.read.parquet(log).where(F.col("batch_id") <= batch_id)
+    now = reports.agg(F.max("arrived_us")).first()[0]
+    lines = reports.where(F.col("due_us") <= now).groupBy("order_item_id").agg(
+        *[F.first(c).alias(c) for c in ("order_id", "due_us", "sales_cents")], F.min("settled_us").alias("settled_us"))
+    raise_now = F.col("settled_us") > F.col("due_us")
+    if any(n.startswith("batch_id=") and int(n[9:]) < batch_id for n in child_names(spark, alerts)):
+        stored = spark.read.schema(_EVENTS).parquet(alerts).where(F.col("batch_id") < batch_id)
+        lines = lines.join(stored.groupBy("order_item_id").agg(F.min("settled_us").alias("_known")), "order_item_id", "left")
+        raise_now = F.when(F.col("_known").isNull(), raise_now).otherwise(F.col("settled_us") < F.col("_known"))
+    lines.where(raise_now).select("order_item_id", "order_id", "due_us", "sales_cents", "settled_us") \
+        .write.mode("overwrite").parquet(f"{alerts}/batch_id={batch_id}")
 
 
 def follow_overdue(feed: DataFrame, due: DataFrame, alerts: str, checkpoint: str) -> None:
     """Run the feed to the end of its available files, appending to the alerts stored at ``alerts``.
 
-    ``due`` holds order_item_id, order_id, due_at and sales; reports on other lines are ignored.
-    The feed's files must come in order of arrival, give or take ``DISORDER_DAYS``.
+    ``due`` holds order_item_id, order_id, due_at and sales; reports on other lines only move the clock.
     """
     settles = F.col("days_for_shipping_real").isNotNull() | F.coalesce(
         F.col("delivery_status") == "Shipping canceled", F.lit(False))
-    reports = feed.select(
-        "order_item_id", F.timestamp_micros(_micros("ingested_at")).alias("arrived"),
-        F.when(settles, _micros("ingested_at")).otherwise(_NEVER).alias("settled_us"))
     lines = due.select(
         "order_item_id", "order_id", _micros("due_at").alias("due_us"),
         F.coalesce((F.col("sales") * 100).cast("long"), F.lit(_UNKNOWN)).alias("sales_cents"))
-    followed = reports.withWatermark("arrived", f"{DISORDER_DAYS} days").join(lines, "order_item_id") \
-        .groupBy("order_item_id").applyInPandasWithState(
-            _follow, _EVENTS, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    query = (followed.writeStream.format("parquet").option("path", alerts)
+    log = f"{checkpoint}/reports"
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        arrived = _micros("ingested_at")
+        batch.groupBy("order_item_id").agg(
+            F.max(arrived).alias("arrived_us"), F.min(F.when(settles, arrived).otherwise(_NEVER)).alias("settled_us")) \
+            .join(lines, "order_item_id", "left").write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+        _store_alerts(batch.sparkSession, batch_id, log, alerts)
+
+    query = (feed.writeStream.foreachBatch(store)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 

@@ -68,6 +68,19 @@ def test_alerts_once_and_settled_after_a_restart(spark, tmp_path):
     assert {r[0]: r[1] for r in raised.collect()} == {1: 2, 2: 2, 5: 1}
 
 
+def test_reports_passed_on_very_late_still_count(spark, tmp_path):
+    due = spark.createDataFrame([(i, o, day(at), Decimal(1)) for i, o, at, _ in DUE],
+                                "order_item_id long, order_id long, due_at timestamp_ntz, sales decimal(18,2)")
+    feed = str(tmp_path / "feed")
+    for reports in ([(4, "2017-06-01", None, None)], [(1, "2017-01-02", None, None), (2, "2017-01-03", 2, None)]):
+        spark.createDataFrame([(i, day(at), d, s) for i, at, d, s in reports], FEED).coalesce(1) \
+            .write.mode("append").parquet(feed)
+        overdue.follow_overdue(spark.readStream.schema(FEED).parquet(feed), due, str(tmp_path / "alerts"),
+                               str(tmp_path / "checkpoint"))
+    found = overdue.read_alerts(spark, str(tmp_path / "alerts")).collect()
+    assert sorted(r["order_item_id"] for r in found) == [1, 4]
+
+
 def csv_file(*records: dict) -> bytes:
     """A delivered file with some of the export's columns."""
     columns = [h for h, c in EXPORT_HEADER if c in {
