@@ -33,17 +33,19 @@ FEED_COLUMNS = ["update_id", "order_item_id", "order_id", "reported_at", "ingest
 
 
 def read_feed_stream(spark: SparkSession, folder: str, table: str = "*.parquet",
-                     files_per_batch: int = 1) -> DataFrame:
+                     batch_bytes: int = 1 << 30) -> DataFrame:
     """The Parquet files of ``table`` in ``folder`` as a stream.
 
     ``table`` is a folder of part files, or a pattern of files that arrive in ``folder``.
+    A micro-batch takes the files that wait, up to ``batch_bytes`` in all: a batch has costs of
+    its own, so a feed of many small files is not read file by file.
     """
     status = None if "*" in table else file_status(spark, f"{folder.rstrip('/')}/{table}")
     if status is not None and status.isDirectory():
         folder, table = f"{folder.rstrip('/')}/{table}", "*.parquet"
     schema = spark.read.option("pathGlobFilter", table).parquet(folder).schema
     return (spark.readStream.schema(schema).option("pathGlobFilter", table)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+            .option("maxBytesPerTrigger", batch_bytes).parquet(folder))
 
 
 def read_reports(spark: SparkSession, reports: str) -> DataFrame:

@@ -64,3 +64,24 @@ def test_windows_are_written_once_when_nothing_can_change_them(spark, sf_dir, tm
     newest = reports.agg(F.max("ingested_at")).first()[0]
     still_open = [row for row in expected if row not in set(both)]
     assert all((newest - dt.datetime.fromisoformat(row[0])).days <= 31 for row in still_open)
+
+
+FOLLOWERS = {
+    "late_windows": (feed.late_windows, feed.read_late_windows, "reports"),
+}
+
+
+@pytest.mark.parametrize("name", FOLLOWERS)
+def test_small_files_share_a_batch(spark, sf_dir, tmp_path, name):
+    follow, read, reports = FOLLOWERS[name]
+    landing = str(tmp_path / "landing")
+    spark.read.parquet(f"{sf_dir}/shipment_updates.parquet").repartition(5).write.parquet(landing)
+
+    def run(log, **size):
+        follow(feed.read_feed_stream(spark, landing, **size), str(tmp_path / log), str(tmp_path / f"{log}_checkpoint"))
+        batches = [p for p in (tmp_path / log / reports).iterdir() if p.name.startswith("batch_id=")]
+        return len(batches), rows_of(read(spark, str(tmp_path / log)))
+
+    together, rows = run("together")
+    apart, same_rows = run("apart", batch_bytes=1)
+    assert (together, apart) == (1, 5) and rows == same_rows
