@@ -59,7 +59,9 @@ def _store_new(batch: DataFrame, batch_id: int, reports: str) -> DataFrame:
     month = F.coalesce(F.date_format("ingested_at", "yyyy-MM"), F.lit("none"))
     new = batch.select(*FEED_COLUMNS, month.alias("arrival_month")).dropDuplicates(["update_id"])
     if any(n.startswith("batch_id=") and int(n[9:]) < batch_id for n in child_names(spark, reports)):
-        stored = read_reports(spark, reports).where(F.col("batch_id") < batch_id)
+        # A few months at most, unless the feed is read from its start; named, they are all that is read.
+        months = [r[0] for r in new.select("arrival_month").distinct().collect()]
+        stored = read_reports(spark, reports).where((F.col("batch_id") < batch_id) & F.col("arrival_month").isin(months))
         new = new.join(stored.select("arrival_month", "update_id"), ["arrival_month", "update_id"], "left_anti")
     new.repartition("arrival_month").write.mode("overwrite").partitionBy("arrival_month").parquet(folder)
     return spark.read.schema(new.schema).parquet(folder)
