@@ -69,6 +69,7 @@ def test_windows_are_written_once_when_nothing_can_change_them(spark, sf_dir, tm
 FOLLOWERS = {
     "late_windows": (feed.late_windows, feed.read_late_windows, "reports"),
     "dedup_reports": (feed.dedup_reports, lambda spark, log: feed.read_reports(spark, log).select(*feed.FEED_COLUMNS), ""),
+    "current_states": (feed.current_states, feed.read_current_states, "reports"),
 }
 
 
