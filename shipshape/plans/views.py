@@ -9,7 +9,7 @@ to two places with halves away from zero.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shipshape.functions.dates import order_day
@@ -57,44 +57,63 @@ def _per_customer(joined: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def monthly_partials(orders: DataFrame, shipping: DataFrame) -> DataFrame:
+def monthly_partials(orders: DataFrame, shipping: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Scorecard partial sums per (year_month, customer_id) for dated facts.
 
-    Facts of different loads are disjoint, so partials of separate loads add up;
-    regrouping them by (year_month, customer_id) before ``scorecard`` merges them.
+    ``keys`` are further columns of ``orders`` to group by. Facts of different loads are
+    disjoint, so partials of separate loads add up.
     """
     facts = dated(orders).select("order_id", "customer_id", "year_month", "order_quantity",
-                                 "sales", "profit_per_order")
+                                 "sales", "profit_per_order", *keys)
     ship = shipping.select("order_id", "late_delivery_risk")
-    return _per_customer(with_shipping(facts, ship), ["year_month"])
+    return _per_customer(with_shipping(facts, ship), ["year_month", *keys])
 
 
 PARTIAL_SUMS = ["_orders", "_units", "_sales", "_sales_n", "_profit", "_late", "_on_time", "_rows"]
 
 
-def merge_partials(partials: DataFrame) -> DataFrame:
-    """One partial row per (year_month, customer_id) from partials of several loads."""
-    return partials.groupBy("year_month", "customer_id").agg(
-        *[F.sum(c).alias(c) for c in PARTIAL_SUMS])
+def _scorecard(sums: DataFrame, keys: list[str], customers: Column) -> DataFrame:
+    return sums.groupBy(*keys).agg(
+        F.sum("_orders").alias("total_orders"),
+        customers.alias("unique_customers"),
+        F.sum("_units").cast("bigint").alias("total_units_sold"),
+        total("_sales").alias("total_revenue"),
+        total("_profit").alias("total_profit"),
+        ratio2(F.sum("_sales"), F.sum("_sales_n")).alias("avg_order_value"),
+        pct2(F.sum("_profit"), F.sum("_sales")).alias("profit_margin_pct"),
+        F.sum("_late").alias("late_deliveries"),
+        pct2(F.sum("_on_time"), F.sum("_rows")).alias("on_time_pct"),
+    )
 
 
 def scorecard(partials: DataFrame) -> DataFrame:
     """The monthly scorecard from partial sums with one row per (year_month, customer_id)."""
-    return (
-        partials.groupBy("year_month")
-        .agg(
-            F.sum("_orders").alias("total_orders"),
-            F.count("customer_id").alias("unique_customers"),
-            F.sum("_units").cast("bigint").alias("total_units_sold"),
-            total("_sales").alias("total_revenue"),
-            total("_profit").alias("total_profit"),
-            ratio2(F.sum("_sales"), F.sum("_sales_n")).alias("avg_order_value"),
-            pct2(F.sum("_profit"), F.sum("_sales")).alias("profit_margin_pct"),
-            F.sum("_late").alias("late_deliveries"),
-            pct2(F.sum("_on_time"), F.sum("_rows")).alias("on_time_pct"),
-        )
-        .orderBy(F.asc_nulls_last("year_month"))
-    )
+    return _scorecard(partials, ["year_month"], F.count("customer_id")).orderBy(F.asc_nulls_last("year_month"))
+
+
+def scorecards_by_file(partials: DataFrame, first: int, last: int) -> DataFrame:
+    """The monthly scorecard as it stood after each of the files ``first`` to ``last``.
+
+    ``partials`` are partial sums whose column files numbers the file they came with. A month's
+    customer counts from the first file that brings an order of theirs.
+    """
+    nothing = [F.lit(None).cast(partials.schema[c].dataType).alias(c) for c in PARTIAL_SUMS]
+    since = F.greatest("files", F.lit(first))
+    added = partials.groupBy("year_month", since.alias("files")).agg(
+        *[F.sum(c).alias(c) for c in PARTIAL_SUMS]).withColumn("_customers", F.lit(None).cast("long"))
+    came = partials.groupBy("year_month", "customer_id").agg(F.min(since).alias("files")) \
+        .groupBy("year_month", "files").agg(F.count("customer_id").alias("_customers")) \
+        .select("year_month", "files", *nothing, "_customers")
+    every = partials.select("year_month").distinct().select(
+        "year_month", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("files"),
+        *nothing, F.lit(None).cast("long").alias("_customers"))
+    sums = [*PARTIAL_SUMS, "_customers"]
+    steps = added.unionByName(came).unionByName(every).groupBy("year_month", "files").agg(
+        *[F.sum(c).alias(c) for c in sums])
+    # A month has one row per file.
+    so_far = Window.partitionBy("year_month").orderBy("files").rowsBetween(Window.unboundedPreceding, 0)
+    running = steps.select("year_month", "files", *[F.sum(c).over(so_far).alias(c) for c in sums])
+    return _scorecard(running.where(F.col("_rows").isNotNull()), ["files", "year_month"], F.sum("_customers"))
 
 
 def executive_kpis(star: Star) -> DataFrame:

@@ -10,6 +10,7 @@ from shipshape.plans import views
 from shipshape.plans.warehouse import star_for, workspace
 from shipshape.sources.store import read_star
 from shipshape.streaming import landing
+from shipshape.streaming.feed import read_feed_stream
 
 
 def test_load_log_and_rerun(spark, sf_dir):
@@ -72,6 +73,18 @@ def test_scorecard_is_stored_after_each_file(spark, sf_dir):
         assert landing.read_scorecard(spark, stored, files).agg(F.sum("total_orders")).first()[0] == orders
 
 
+def test_files_of_a_batch_are_loaded_together(spark, sf_dir, tmp_path):
+    loads = []
+
+    def load(files):
+        loads.append(files.count())
+        return jobs.load_delivered_files(spark, sf_dir, str(tmp_path / "star"), files)
+
+    landing.scorecard_stream(spark, read_feed_stream(spark, sf_dir, "order_drops.parquet"), load, *[
+        str(tmp_path / n) for n in ("star", "partials", "scorecard", "checkpoint")])
+    assert loads == [spark.read.parquet(f"{sf_dir}/order_drops.parquet").count()]
+
+
 def test_nightly_refresh_reports_final_star(spark, sf_dir):
     report = {(r["section"], r["name"]): r["value"] for r in jobs.nightly_refresh(spark, sf_dir).collect()}
     merged = read_star(spark, f"{workspace(spark, sf_dir)}/incremental")
