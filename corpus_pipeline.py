@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshape.llm.language import UNKNOWN, fit, identify, labelled_sample
-from shipshape.llm.mixing import mix, word_count
+from shipshape.llm.mixing import mixed
 from shipshape.llm.near_duplicates import near_duplicates
 from shipshape.llm.packing import pack_documents
 from shipshape.llm.repeated_text import remove_repeats
@@ -59,13 +59,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
-    copies = mix(docs).groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"),
-                               F.col("size").alias("_size")).agg(F.first("copies").alias("_copies"))
-    kept, own = _aside(docs, [*copies.columns, "_copy"])
-    same = (F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-            & (word_count(F.col("text")) == F.col("_size")))
-    return kept.join(copies, same).withColumn(
-        "_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies")))).select(*own)
+    return mixed(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

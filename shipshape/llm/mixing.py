@@ -124,28 +124,30 @@ def _repairs(counts: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(changes, columns=[_KEY, "size", "change", "count", "among"])
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), cap: int = 3) -> DataFrame:
-    """Choose whole copies, 0 to ``cap``, of ``docs`` (doc_id, source, text) by target.
+def _rounded(sized: DataFrame, tilts: DataFrame, cap: int) -> DataFrame:
+    # Every document's copies by its source's rate, before the repairs.
+    return sized.join(tilts, _KEY).withColumn(
+        "copies", F.when(F.col("size") > 0, _copies(cap)).otherwise(1)).drop("mean_size", "tilt")
 
-    Targets are those of ``source_targets``. Returns doc_id, source, size (words),
-    source_size, target and copies. A null text has no words; documents without words
-    keep one copy, or a second by rounding never matters as they add none. Rows that
-    repeat a document get equal copies. An empty table gives no rows. The same
-    documents always get the same copies.
-    """
-    sized = stored(docs.select("doc_id", F.col("source").cast("string").alias("source"),
-                               word_count(F.col("text")).alias("size"))
-                   .withColumn(_KEY, _source_key(F.col("source"))), "sizes")
+
+def _repaired(rounded: DataFrame, changed: DataFrame) -> DataFrame:
+    same = ((F.col(_KEY) == F.col("_changed_key")) & (F.col("size") == F.col("_changed_size"))
+            & F.col("doc_id").eqNullSafe(F.col("_changed_id")))
+    return rounded.join(changed, same, "left").withColumn(
+        "copies", (F.col("copies") + F.coalesce("_change", F.lit(0))).cast("int")).drop(*changed.columns)
+
+
+def _solved(sized: DataFrame, weights: tuple[float, ...], cap: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sources' tilts, all documents with their rounded copies, and the few that repairs change."""
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"),
                                         F.count(F.when(F.col("size") > 0, 1)).alias("_filled"))
     targets = source_targets(sizes, weights, cap).withColumn(_KEY, _source_key(F.col("source"))).withColumn(
         "mean_size", F.coalesce(F.col("source_size") / F.when(F.col("_filled") > 0, F.col("_filled")), F.lit(1.0)))
     cells = stored(sized.where("size > 0").groupBy(_KEY, "size").agg(F.count(F.lit(1)).alias("n")), "cells")
-    tilts = stored(balance(cells, targets.drop("source"), cap), "balanced")
+    tilts = stored(balance(cells, targets.drop("source"), cap), "balanced").select(
+        _KEY, "source_size", "target", "mean_size", "tilt")
 
-    rounded = sized.join(tilts.select(_KEY, "source_size", "target", "mean_size", "tilt"), _KEY).withColumn(
-        "copies", F.when(F.col("size") > 0, _copies(cap)).otherwise(1)).drop("mean_size", "tilt")
-    rounded = stored(rounded, "rounded")
+    rounded = stored(_rounded(sized, tilts, cap), "rounded")
     filled = rounded.where("size > 0")
     repairs = filled.groupBy(_KEY, "size").agg(
         F.first("target").alias("target"), F.sum("copies").alias("copies"),
@@ -165,8 +167,36 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), cap: int = 3) -
     changed = ranked.where(F.col("_place") <= F.col("count")).groupBy(
         F.col(_KEY).alias("_changed_key"), F.col("size").alias("_changed_size"), F.col("doc_id").alias("_changed_id")).agg(
         F.first("change").alias("_change"))
-    same = ((F.col(_KEY) == F.col("_changed_key")) & (F.col("size") == F.col("_changed_size"))
-            & F.col("doc_id").eqNullSafe(F.col("_changed_id")))
-    return rounded.join(changed, same, "left").select(
-        "doc_id", "source", "size", "source_size", "target",
-        (F.col("copies") + F.coalesce("_change", F.lit(0))).cast("int").alias("copies"))
+    return tilts, rounded, changed
+
+
+def _sized(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("source", F.col("source").cast("string")).withColumn(
+        "size", word_count(F.col("text"))).withColumn(_KEY, _source_key(F.col("source")))
+
+
+def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), cap: int = 3) -> DataFrame:
+    """Choose whole copies, 0 to ``cap``, of ``docs`` (doc_id, source, text) by target.
+
+    Targets are those of ``source_targets``. Returns doc_id, source, size (words),
+    source_size, target and copies. A null text has no words; documents without words
+    keep one copy, or a second by rounding never matters as they add none. Rows that
+    repeat a document get equal copies. An empty table gives no rows. The same
+    documents always get the same copies.
+    """
+    sized = stored(_sized(docs.select("doc_id", "source", "text")).drop("text"), "sizes")
+    _, rounded, changed = _solved(sized, weights, cap)
+    return _repaired(rounded, changed).select("doc_id", "source", "size", "source_size", "target", "copies")
+
+
+def mixed(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), cap: int = 3) -> DataFrame:
+    """The rows of ``docs`` as often as ``mix`` takes them, with all their columns.
+
+    A row's copies follow from its source's rate, so texts stay where they are: only the
+    sources' rates and the few repaired documents are joined to them.
+    """
+    own = F.struct(*[F.col(c) for c in docs.columns]).alias("_row")
+    rows = docs.select("doc_id", "source", "text", own)
+    tilts, _, changed = _solved(stored(_sized(rows).drop("text", "_row"), "sizes"), weights, cap)
+    taken = _repaired(_rounded(_sized(rows).drop("text"), tilts, cap), stored(changed, "repaired"))
+    return taken.select("_row", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("_row.*")

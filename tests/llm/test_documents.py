@@ -125,6 +125,16 @@ def test_mixing(docs, rows, nothing):
     assert mixing.mix(nothing).count() == 0
 
 
+def test_mixing_repeats_whole_rows_without_moving_texts(docs, nothing):
+    taken = mixing.mixed(docs)
+    copies = {r["doc_id"]: r["copies"] for r in mixing.mix(docs).collect() if r["copies"]}
+    assert taken.columns == docs.columns
+    assert {r["doc_id"]: r["count"] for r in taken.groupBy("doc_id").count().collect()} == copies
+    assert taken.exceptAll(docs.crossJoin(docs.sparkSession.range(3)).drop("id")).count() == 0
+    assert "Exchange hashpartitioning" not in taken._jdf.queryExecution().executedPlan().toString()
+    assert mixing.mixed(nothing).count() == 0
+
+
 def test_licenses(docs, rows, nothing):
     found = {r["doc_id"]: r for r in licenses.scan(docs).collect()}
     for i, text, *_ in rows:
