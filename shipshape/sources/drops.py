@@ -4,7 +4,7 @@ Each delivered file is a Latin-1 CSV with its own header, whose columns may come
 in another order, lack a column or add an unknown one. Spark's CSV reader maps
 columns by position and takes one header for all files, so files are split into
 records per file instead: a small Python helper runs the standard ``csv`` parser
-over one file's text inside ``mapInPandas`` (files are bounded, about 3,000 lines
+over one file's text inside ``applyInPandas`` (files are bounded, about 3,000 lines
 each, and are spread over all tasks). It returns the header and each record's
 fields as arrays; mapping header names to the export's columns, padding short
 records and setting aside long ones is done in Spark expressions.
@@ -51,24 +51,22 @@ def split_records(text: str) -> tuple[list[str], list[tuple[list[str], str]]]:
     return header or [], records
 
 
-def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            header, records = split_records(bytes(content).decode("latin-1"))
-            if not records:
-                continue
-            yield pd.DataFrame({
-                "path": [path] * len(records),
-                "record_no": list(range(1, len(records) + 1)),
-                "header": [header] * len(records),
-                "fields": [f for f, _ in records],
-                "raw": [r for _, r in records],
-            }, columns=["path", "record_no", "header", "fields", "raw"])
+def _parse_files(files: pd.DataFrame) -> pd.DataFrame:
+    parsed = [(path, *split_records(bytes(content).decode("latin-1")))
+              for path, content in zip(files["path"], files["content"])]
+    return pd.DataFrame(
+        [(path, number, header, fields, raw) for path, header, records in parsed
+         for number, (fields, raw) in enumerate(records, 1)],
+        columns=["path", "record_no", "header", "fields", "raw"])
 
 
 def drop_records(drops: DataFrame) -> DataFrame:
-    """One row per record after the header: path, record_no, header, fields, raw text."""
-    return drops.select("path", "content").mapInPandas(_parse_files, RECORD_SCHEMA)
+    """One row per record after the header: path, record_no, header, fields, raw text.
+
+    Files are grouped by path, so a task holds one file at a time, however many there are,
+    and files that are stored together are parsed by all tasks.
+    """
+    return drops.select("path", "content").groupBy("path").applyInPandas(_parse_files, RECORD_SCHEMA)
 
 
 def _field(header_name: str) -> Column:

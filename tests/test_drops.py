@@ -9,7 +9,7 @@ import pandas as pd
 
 from shipshape import jobs
 from shipshape.schema import EXPORT_HEADER
-from shipshape.sources.drops import drop_file_quarantine, read_drop_files, split_records
+from shipshape.sources.drops import drop_file_quarantine, drop_records, read_drop_files, split_records
 
 
 def test_split_records_quotes_and_line_ends():
@@ -79,3 +79,12 @@ def test_header_drift_against_brute_force(spark, sf_dir):
     for path, content in zip(table["path"], table["content"]):
         header = next(csv.reader(io.StringIO(bytes(content).decode("latin-1"), newline="")))
         assert got[path] == (set(known) - set(header), set(header) - set(known))
+
+
+def test_files_are_parsed_one_by_one(spark):
+    # Made-up files: two share a path, one has no records. A task never takes several files at once.
+    files = [("a.csv", "Order Id\n1\n2\n"), ("b.csv", "Order Id\n3\n"), ("b.csv", "Order Id\n4\n"), ("c.csv", "Order Id\n")]
+    records = drop_records(_drops(spark, files).coalesce(1))
+    assert "FlatMapGroupsInPandas" in records._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r["path"], r["record_no"], r["fields"][0]) for r in records.collect()) == [
+        ("a.csv", 1, "1"), ("a.csv", 2, "2"), ("b.csv", 1, "3"), ("b.csv", 1, "4")]
