@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -63,6 +63,22 @@ def _merger(tokenizer, words: str):
     return tiktoken.Encoding("words", pat_str=words, mergeable_ranks=ranks, special_tokens={})
 
 
+class _SpacedWords(dict):
+    """Packed ids of words after a space, merged when a word is first asked for.
+
+    Next to other white space a space may merge with it; None marks such words.
+    """
+
+    def __init__(self, merge: Callable[[str], list[int]]):
+        super().__init__()
+        self.merge = merge
+
+    def __missing__(self, word: str) -> bytes | None:
+        alone = word and not word[0].isspace() and not word[-1].isspace()
+        ids = self[word] = array("I", self.merge(" " + word)).tobytes() if alone else None
+        return ids
+
+
 class WordEncoder:
     """Encode texts to little-endian unsigned 32-bit ids, remembering words.
 
@@ -82,30 +98,22 @@ class WordEncoder:
         self.merger = _merger(self.tokenizer, BYTE_BPE_WORDS if keeps_space else f"[^{WORD_END}]+{WORD_END}")
         self.line_break = None if keeps_space else self.merger.encode_single_token(f"\n{WORD_END}")
         self.memory = memory
-        self.known: dict[str, bytes | None] = {}
+        self.known: dict[str, bytes | None] = _SpacedWords(self.merger.encode_ordinary) if keeps_space else {}
         self.heads: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
+    def _forget(self) -> None:
+        """Start the memories afresh once they hold enough words."""
+        for words in (self.known, self.heads):
+            if len(words) > self.memory:
+                words.clear()
+
     def _learn(self, texts: Iterable[list[str]]) -> None:
-        if len(self.known) > self.memory:
-            self.known.clear()
-        if len(self.heads) > self.memory:
-            self.heads.clear()
-        new = set().union(*texts).difference(self.known)
-        if not self.keeps_space:
-            self._learn_parted(new)
-            return
-        # Next to other white space a space may merge with it; None marks such words.
-        plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
-        self.known.update(dict.fromkeys(new))
-        merge = self.merger.encode_ordinary
-        self.known.update((w, array("I", merge(" " + w)).tobytes()) for w in plain)
-
-    def _learn_parted(self, new: set[str]) -> None:
         """Learn words that word BPE splits further."""
+        new = set().union(*texts).difference(self.known)
         self.known[""] = b""
         new.discard("")
         plain = [w for w in new if _PLAIN.fullmatch(w)]
@@ -125,12 +133,12 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed bytes, without special tokens."""
+        self._forget()
         if not self.keeps_space:
             split = [t.replace("\n", " ").split(" ") for t in texts]
             self._learn(split)
             return [b"".join(map(self.known.__getitem__, words)) for words in split]
         split = [t.split(" ") for t in texts]
-        self._learn(words[1:] for words in split)
         out = []
         for text, words in zip(texts, split, strict=True):
             ids = list(map(self.known.__getitem__, words[1:]))

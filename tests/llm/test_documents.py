@@ -72,6 +72,15 @@ def test_word_by_word_ids_equal_whole_texts(rows, name, keeps_space):
     assert encoder.encode(texts) == whole
 
 
+def test_words_are_merged_once_when_first_asked_for():
+    encoder, asked = WordEncoder(tokenizer_path(BYTE_BPE), True), []
+    merge = encoder.known.merge
+    encoder.known.merge = lambda word: asked.append(word) or merge(word)
+    texts = ["the red fox", "a red  fox", "one red\n fox"]
+    assert encoder.encode(texts) == encoder.encode(texts) == encoder._whole(texts)
+    assert sorted(asked) == [" fox", " red"]
+
+
 def test_packing(docs, rows, nothing):
     encoder = WordEncoder(tokenizer_path(BYTE_BPE), True)
     ids = {r[0]: np.append(np.frombuffer(encoder.encode([r[1] or ""])[0], "<u4"), 0).astype("<u4") for r in rows}
