@@ -70,6 +70,18 @@ def test_classifier_beats_mode_rates(spark, sf_dir):
     assert auc >= base - 0.01
 
 
+def test_classifier_joins_its_features_once(spark, sf_dir, monkeypatch):
+    plans, train = [], classifier.train_late_risk
+
+    def watched(features):
+        plans.append(features._jdf.queryExecution().optimizedPlan().toString())
+        return train(features)
+
+    monkeypatch.setattr(classifier, "train_late_risk", watched)
+    jobs.late_delivery_classifier(spark, sf_dir)
+    assert len(plans) == 1 and "Join" not in plans[0]
+
+
 def test_clusters_are_a_kmeans_fixed_point(spark, sf_dir):
     star = star_for(spark, sf_dir)
     points, _ = segments.cluster_features(star)
