@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shipshape.llm.tokens import in_slices
+from shipshape.llm.workers import frugal
 
 UNKNOWN = "und"
 #: Size of the hashed feature space, and features of a word at most.
@@ -296,4 +297,4 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                                "languages": F.create_map(F.lit(""), F.lit(0.0))}).schema
     for name in added:
         schema[name].nullable = True
-    return kept.mapInArrow(label, schema)
+    return kept.mapInArrow(frugal(label), schema)

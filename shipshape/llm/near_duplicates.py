@@ -31,6 +31,7 @@ from pyspark.sql.window import Window
 from shipshape.llm.components import connected_components
 from shipshape.llm.tables import stored
 from shipshape.llm.words import WordCodes, run_codes, split_words
+from shipshape.llm.workers import frugal
 
 #: Hash functions of a document's minwise tokens, and bytes of a token.
 TOKENS = 128
@@ -97,7 +98,7 @@ def profiles(docs: DataFrame, words: int) -> DataFrame:
                 names=names)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        describe, "doc_id long, n_shingles long, set_a long, set_b long, tokens binary")
+        frugal(describe), "doc_id long, n_shingles long, set_a long, set_b long, tokens binary")
 
 
 def _child(node: Column, branch: int) -> Column:
@@ -181,7 +182,7 @@ def _compare_leaves(leaves: DataFrame, share: float) -> DataFrame:
             yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
     return (leaves.select("node", "doc", "tokens").repartition("node").sortWithinPartitions("node")
-            .mapInArrow(compare, "a long, b long"))
+            .mapInArrow(frugal(compare), "a long, b long"))
 
 
 def candidate_clusters(sets: DataFrame, similarity: float) -> DataFrame:
@@ -223,7 +224,7 @@ def _confirm(rows: DataFrame, words: int, percent: int) -> DataFrame:
             yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
     return (rows.select("block", "doc", "label", "text").repartition("block").sortWithinPartitions("block", "doc")
-            .mapInArrow(link, "a long, b long"))
+            .mapInArrow(frugal(link), "a long, b long"))
 
 
 def _links(part: pa.Table, codes: WordCodes, words: int, percent: int) -> list[tuple[int, int]]:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipshape.llm.tokens import WordEncoder, in_slices, word_encoder
+from shipshape.llm.workers import frugal
 
 #: Costs of a cut, in padded positions.
 SENTENCE_CUT = 2
@@ -161,4 +162,4 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end_id:
                     yield rows(found)
         yield rows(list(packer.pack(last=True)))
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pack, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(frugal(pack), PIECES)

@@ -33,6 +33,7 @@ from pyspark.sql.window import Window
 
 from shipshape.llm.tokens import in_slices
 from shipshape.llm.words import WordCodes, run_codes, split_words
+from shipshape.llm.workers import frugal
 from shipshape.session import range_partitions
 
 WINDOW = 13
@@ -184,8 +185,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     source_id and source_start. The source is the smallest doc_id that has the window.
     """
     buckets = BUCKETS * range_partitions(docs.sparkSession)
-    pieces = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(partial(_cut, buckets), _SENT)
-    met = pieces.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_match, _REPEATS)
+    pieces = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(frugal(partial(_cut, buckets)), _SENT)
+    met = pieces.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(frugal(_match), _REPEATS)
     # Pieces on one diagonal of a document and its source that touch are one path.
     by = F.col("start") - F.col("source_start")
     path = Window.partitionBy("doc_id", "tag").orderBy("source_id", by, "start")
@@ -238,4 +239,4 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pa.record_batch(columns, names=[*names, "n_words", "n_removed"])
 
     schema = kept.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
-    return joined.mapInArrow(remove, schema)
+    return joined.mapInArrow(frugal(remove), schema)
