@@ -6,8 +6,9 @@ columns by position and takes one header for all files, so files are split into
 records per file instead: a small Python helper runs the standard ``csv`` parser
 over one file's text inside ``applyInPandas`` (files are bounded, about 3,000 lines
 each, and are spread over all tasks). It returns the header and each record's
-fields as arrays; mapping header names to the export's columns, padding short
-records and setting aside long ones is done in Spark expressions.
+fields as arrays, with the place of every export column in that header. Names are so
+looked up once per file; picking the columns, padding short records and setting aside
+long ones is done in Spark expressions.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import csv
 import io
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from shipshape.schema import EXPORT_HEADER
 
 RECORD_SCHEMA = ("path string, record_no bigint, header array<string>, fields array<string>, "
-                 "raw string")
+                 "raw string, places array<int>")
 
 
 def split_records(text: str) -> tuple[list[str], list[tuple[list[str], str]]]:
@@ -51,17 +53,22 @@ def split_records(text: str) -> tuple[list[str], list[tuple[list[str], str]]]:
     return header or [], records
 
 
+def _places(header: list[str]) -> np.ndarray:
+    """Where each export column stands in ``header``, from 0; -1 when it is missing."""
+    return np.array([header.index(name) if name in header else -1 for name, _ in EXPORT_HEADER], dtype=np.int32)
+
+
 def _parse_files(files: pd.DataFrame) -> pd.DataFrame:
     parsed = [(path, *split_records(bytes(content).decode("latin-1")))
               for path, content in zip(files["path"], files["content"])]
     return pd.DataFrame(
-        [(path, number, header, fields, raw) for path, header, records in parsed
-         for number, (fields, raw) in enumerate(records, 1)],
-        columns=["path", "record_no", "header", "fields", "raw"])
+        [(path, number, header, fields, raw, places) for path, header, records in parsed
+         for places in [_places(header)] for number, (fields, raw) in enumerate(records, 1)],
+        columns=["path", "record_no", "header", "fields", "raw", "places"])
 
 
 def drop_records(drops: DataFrame) -> DataFrame:
-    """One row per record after the header: path, record_no, header, fields, raw text.
+    """One row per record after the header: path, record_no, header, fields, raw text, places.
 
     Files are grouped by path, so a task holds one file at a time, however many there are,
     and files that are stored together are parsed by all tasks.
@@ -69,17 +76,17 @@ def drop_records(drops: DataFrame) -> DataFrame:
     return drops.select("path", "content").groupBy("path").applyInPandas(_parse_files, RECORD_SCHEMA)
 
 
-def _field(header_name: str) -> Column:
-    pos = F.array_position(F.col("header"), F.lit(header_name)).cast("int")
-    value = F.try_element_at(F.col("fields"), pos)
-    return F.when((pos > 0) & (value != ""), value)
+def _field(number: int) -> Column:
+    # Outside the record's fields, also at -1, there is no value.
+    value = F.get(F.col("fields"), F.get(F.col("places"), F.lit(number)))
+    return F.when(value != "", value)
 
 
 def aligned(records: DataFrame) -> DataFrame:
     """Records with no more fields than their header, as the 53 export text columns."""
     ok = records.where(F.size("fields") <= F.size("header"))
     return ok.select("path", "record_no",
-                     *[_field(header).alias(column) for header, column in EXPORT_HEADER])
+                     *[_field(number).alias(column) for number, (_, column) in enumerate(EXPORT_HEADER)])
 
 
 def read_drop_files(drops: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pandas as pd
 
 from shipshape import jobs
 from shipshape.schema import EXPORT_HEADER
-from shipshape.sources.drops import drop_file_quarantine, drop_records, read_drop_files, split_records
+from shipshape.sources.drops import aligned, drop_file_quarantine, drop_records, read_drop_files, split_records
 
 
 def test_split_records_quotes_and_line_ends():
@@ -88,3 +88,12 @@ def test_files_are_parsed_one_by_one(spark):
     assert "FlatMapGroupsInPandas" in records._jdf.queryExecution().optimizedPlan().toString()
     assert sorted((r["path"], r["record_no"], r["fields"][0]) for r in records.collect()) == [
         ("a.csv", 1, "1"), ("a.csv", 2, "2"), ("b.csv", 1, "3"), ("b.csv", 1, "4")]
+
+
+def test_header_names_are_looked_up_once_per_file(spark):
+    # Made-up file: the places come with the records, so no record is searched for its columns' names.
+    records = drop_records(_drops(spark, [("a.csv", "Extra,Order Id\nz,1\n\n")]))
+    places = dict(zip(EXPORT_HEADER, records.first()["places"], strict=True))
+    assert {column: at for (_, column), at in places.items() if at >= 0} == {"order_id": 1}
+    plan = aligned(records)._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_position" not in plan
